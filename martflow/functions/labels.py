@@ -47,4 +47,4 @@ def gender_label(gender: Column, fallback: str = GENDER_FEMALE) -> Column:
 
 def birthday_date(text: Column) -> Column:
     """A 'yyyy-MM-dd' birthday as a date; malformed or zero dates give null."""
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -46,17 +47,27 @@ def _norm(v):
     return v
 
 
+def _json_norm(v):
+    if v is None:
+        return None
+    def num(text):
+        return decimal.Decimal(text).normalize()
+
+    return json.dumps(json.loads(v, parse_float=num, parse_int=num), sort_keys=True, default=str)
+
+
 def spark_rows(df, columns=None):
     cols = columns or df.columns
     return [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
 
 
-def assert_same(spark_df, data_dir: str, sql: str, columns=None):
+def assert_same(spark_df, data_dir: str, sql: str, columns=None, json_cols=("data",)):
     cols, expected = duck(data_dir, sql)
     use = columns or cols
     idx = [cols.index(c) for c in use]
-    exp = sorted((tuple(_norm(r[i]) for i in idx) for r in expected), key=repr)
-    got = sorted((tuple(_norm(x) for x in r) for r in spark_rows(spark_df, use)), key=repr)
+    fix = [(_json_norm if c in json_cols else (lambda x: x)) for c in use]
+    exp = sorted((tuple(_norm(f(r[i])) for f, i in zip(fix, idx)) for r in expected), key=repr)
+    got = sorted((tuple(_norm(f(x)) for f, x in zip(fix, r)) for r in spark_rows(spark_df, use)), key=repr)
     if exp != got:
         missing = [r for r in exp if r not in set(got)][:5]
         extra = [r for r in got if r not in set(exp)][:5]
