@@ -504,7 +504,8 @@ v AS (
               AS DECIMAL(16,2)) AS expected_final
   FROM orders o LEFT JOIN la ON la.order_id = o.id
 )
-SELECT *, CASE WHEN o1 AND f1 THEN 'both' WHEN o1 THEN 'lines' ELSE 'final' END AS problem
+SELECT order_id, original_total_amount, lines_amount, final_total_amount, expected_final,
+       CASE WHEN o1 AND f1 THEN 'both' WHEN o1 THEN 'lines' ELSE 'final' END AS problem
 FROM (SELECT *, original_total_amount IS DISTINCT FROM lines_amount AS o1,
              final_total_amount IS DISTINCT FROM expected_final AS f1 FROM v)
 WHERE o1 OR f1
