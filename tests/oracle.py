@@ -28,6 +28,8 @@ def duck(data_dir: str, sql: str) -> list[tuple]:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
