@@ -124,8 +124,8 @@ def first_launches(counted: DataFrame) -> DataFrame:
     return counted.groupBy("dt", "mid").agg(first).select("dt", "mid", "f.*")
 
 
-def dau_rows(first: DataFrame) -> DataFrame:
-    """Flattens first launches into the daily device table layout."""
+def dau_rows(first: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattens first launches into the daily device table layout (plus `keep`)."""
     ts = F.col("ts")
     return first.select(
         "dt",
@@ -138,6 +138,7 @@ def dau_rows(first: DataFrame) -> DataFrame:
         T.epoch_ms_minute(ts).alias("min"),
         T.epoch_ms_second(ts).alias("sec"),
         "ts",
+        *keep,
     )
 
 

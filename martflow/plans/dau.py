@@ -185,3 +185,33 @@ WITH lines AS (
 )
 SELECT record_id, reason, arrival_date FROM checked WHERE reason IS NOT NULL
 """
+
+
+def log_collect_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector job over the whole log as one batch: archive, route, quarantine.
+
+    Runs the same per-batch step as the streaming collector and returns its
+    ledger: one row per record_id with the arrival day and the route taken.
+    """
+    from martflow.streaming import collector
+
+    root = fresh_dir(spark, "log_collect_route")
+    collector.collect_batch(read_table(spark, data_dir, "app_log"), root, batch_id=0)
+    return collector.ledger(spark, root)
+
+
+LOG_COLLECT_ROUTE_SQL = r"""
+WITH lines AS (SELECT DISTINCT record_id, arrival_ts, value FROM app_log),
+docs AS (
+  SELECT record_id, arrival_ts, value,
+         CASE WHEN json_valid(trim(value, ' ' || chr(9) || chr(10) || chr(13)))
+               AND json_type(trim(value, ' ' || chr(9) || chr(10) || chr(13))) = 'OBJECT'
+              THEN trim(value, ' ' || chr(9) || chr(10) || chr(13))::JSON END AS doc
+  FROM lines
+)
+SELECT record_id, CAST(timezone('UTC', arrival_ts) AS DATE) AS ingest_date,
+       CASE WHEN doc IS NULL THEN 'reject'
+            WHEN json_type(doc, '$.start') IS NOT NULL AND json_type(doc, '$.start') <> 'NULL' THEN 'start'
+            ELSE 'event' END AS route
+FROM docs
+"""

@@ -14,6 +14,7 @@ CASES = [
     (dau.late_launch_audit, dau.LATE_LAUNCH_AUDIT_SQL),
     (dau.log_reject_quarantine, dau.LOG_REJECT_QUARANTINE_SQL),
     (dau.dau_daily_job, dau.DAU_TABLE_SQL),
+    (dau.log_collect_route, dau.LOG_COLLECT_ROUTE_SQL),
 ]
 
 
