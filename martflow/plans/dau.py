@@ -127,6 +127,8 @@ SELECT dt, mid, uid, ar, ch, vc, strftime(epoch_ms(ts), '%H') AS hr,
 FROM first_launch
 """
 
+DAU_RESTART_RESUME_SQL = LAUNCHES_SQL + "SELECT dt, mid, ts FROM first_launch"
+
 DAU_TOTAL_SQL = LAUNCHES_SQL + "SELECT dt, count(*) AS dau FROM first_launch GROUP BY dt"
 
 DAU_BY_HOUR_SQL = LAUNCHES_SQL + r"""

@@ -539,6 +539,9 @@ SELECT 'line' AS side, l_id AS id, order_id, CAST(gap AS BIGINT) AS gap_seconds
 UNION ALL
 SELECT 'order', id, id, NULL FROM orders WHERE id NOT IN (SELECT o_id FROM j WHERE matched)
 """
+ORDER_LINE_WINDOW_JOIN_SQL = NEAR_TRADE_SQL + r"""
+SELECT order_id, order_detail_id, epoch_ms(line_time) - epoch_ms(create_time) AS gap_ms FROM pairs
+"""
 DWS_ORDER_WIDE_SQL = NEAR_TRADE_SQL + "SELECT * EXCLUDE (line_time, complete) FROM wide_all"
 
 _GMV = TRADE_SQL + "\n"

@@ -56,11 +56,18 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def read(self) -> DataFrame:
-        """The current row per key."""
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current row per key; with `before`, as of the batches before it.
+
+        Returns None when nothing (before that batch) has been written.
+        """
         versions = self._versions()
         if versions is None:
-            raise FileNotFoundError(f"nothing written to {self.path}")
+            if before is None:
+                raise FileNotFoundError(f"nothing written to {self.path}")
+            return None
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
         value_cols = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
         rank = [F.col(c) for c in self.order] + [F.col("batch_id")]
         if self.keep == "first":
