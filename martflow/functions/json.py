@@ -8,7 +8,7 @@ the wrong shape reads as null instead of failing the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a message before parsing.
@@ -29,6 +29,19 @@ def json_object(text: Column | str) -> Column:
     return F.when(t.startswith("{"), F.try_parse_json(t))
 
 
+def with_parsed(df: DataFrame, text_col: str = "value", name: str = "doc") -> DataFrame:
+    """Adds `name`: the VARIANT of `text_col` when it is a JSON object, parsed once.
+
+    The optimizer moves filters below projections by substituting the
+    projected expressions into the predicate; for a parse that would mean one
+    parse per predicate that reads a field.  Producing the VARIANT through a
+    one-element explode (a Generate node, below which filters on its output
+    cannot move) keeps every field read on the same, single parse.
+    """
+    parsed = F.explode(F.array(json_object(F.col(text_col))))
+    return df.select("*", parsed.alias(name))
+
+
 def field(doc: Column, path: str, type_: str = "string") -> Column:
     """Field at a JSON path cast to a Spark type; null when absent or not castable."""
     return F.try_variant_get(doc, path, type_)

@@ -39,8 +39,7 @@ TOPIC_PREFIX = "ods_"
 
 def parse_envelopes(raw: DataFrame) -> DataFrame:
     """Adds doc, table_name, type (only when JSON strings), data and env_ts."""
-    doc = J.json_object(F.col("value"))
-    parsed = raw.withColumn("doc", doc)
+    parsed = J.with_parsed(raw, "value", "doc")
     d = F.col("doc")
     table_node = J.node(d, "$.table")
     type_node = J.node(d, "$.type")
@@ -59,8 +58,7 @@ def _fast_parse(raw: DataFrame) -> DataFrame:
     `accepted` still requires the table to be a JSON string; the type is
     compared with string literals, so a non-string type never passes.
     """
-    d = J.json_object(F.col("value"))
-    return raw.withColumn("doc", d).select(
+    return J.with_parsed(raw, "value", "doc").select(
         "*",
         J.field(F.col("doc"), "$.table").alias("table_name"),
         J.field(F.col("doc"), "$.type").alias("type"),
@@ -174,6 +172,19 @@ def current_versions(rows: DataFrame, keys: Sequence[str] = ("table_name", "id")
     return rows.groupBy(*keys).agg(pick).select(*keys, "_v.*")
 
 
+def first_and_current_versions(rows: DataFrame, keys: Sequence[str] = ("table_name", "id")) -> DataFrame:
+    """Both the first and the current version of each key, from one aggregate.
+
+    Columns: the keys, `first` and `current` (structs of the other columns).
+    One shuffle serves readers of either version.
+    """
+    payload = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(
+        F.min_by(payload, _first_key()).alias("first"),
+        F.max_by(payload, _last_key()).alias("current"),
+    )
+
+
 def current_state(env: DataFrame) -> DataFrame:
     """(table_name, id, data, record_id): current row of every key of every table."""
     cur = current_versions(table_rows(env))

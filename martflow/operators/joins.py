@@ -18,11 +18,20 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+# Pass as `rows` to leave the choice to the planner: adaptive execution
+# broadcasts the side at run time only if its shuffled size is under
+# spark.sql.adaptive.autoBroadcastJoinThreshold, and otherwise keeps a
+# sort-merge join whose skewed partitions it can split.
+PLANNER = -1
+
+
 def sized(dim: DataFrame, rows: int | None = None, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The dimension with a broadcast hint when its measured size is within `limit`.
 
     `rows` is a count already known to the caller; otherwise it is measured.
     """
+    if rows == PLANNER:
+        return dim
     n = dim.count() if rows is None else rows
     return F.broadcast(dim) if n <= limit else dim
 

@@ -36,9 +36,8 @@ LAUNCH_REASONS = ("null", "unparseable", "no_common", "no_mid", "bad_ts")
 
 def parse_lines(raw: DataFrame, text_col: str = "value") -> DataFrame:
     """Adds `doc` (VARIANT of the line when it is a JSON object) and `route`."""
-    doc = J.json_object(F.col(text_col))
     return (
-        raw.withColumn("doc", doc)
+        J.with_parsed(raw, text_col, "doc")
         .withColumn(
             "route",
             F.when(F.col("doc").isNull(), ROUTE_REJECT)
@@ -83,12 +82,8 @@ def launches(raw: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> Da
     insensitive to them.
     """
     lines = launch_fields(parse_lines(raw.select("record_id", "arrival_ts", "value")))
-    ok = lines.where(
-        (F.col("route") == ROUTE_START)
-        & F.col("_has_common")
-        & (F.col("mid") != "")
-        & F.col("ts").isNotNull()
-    )
+    # A mid read through `common` implies that `common` is an object.
+    ok = lines.where((F.col("route") == ROUTE_START) & (F.col("mid") != "") & F.col("ts").isNotNull())
     limit_ms = T.day_start_ms(F.col("ts")) + F.lit(lateness_hours * T.HOUR_MS)
     return ok.select(
         "record_id",

@@ -1,8 +1,9 @@
 """Orders and order lines: typed first versions, first-order flag, enrichment.
 
-Orders and lines come from the same change stream.  Each id takes its first
-version (smallest envelope ts, then record_id); both tables are versioned in
-one aggregate, whose shuffle Spark reuses for the two branches.
+Orders, lines and users come from the same change stream.  Each order and
+line id takes its first version (smallest envelope ts, then record_id) and
+each user its current one; all three are versioned in one aggregate, whose
+shuffle Spark reuses for every branch that reads it.
 
 The first-order flag is computed without gathering a buyer's orders: an
 aggregate per user (combined map-side, so a buyer with a third of all orders
@@ -39,6 +40,20 @@ def fact_versions(env: DataFrame) -> DataFrame:
     return cdc.first_versions(rows)
 
 
+def trade_versions(env: DataFrame) -> DataFrame:
+    """First and current versions of orders, lines and users in one aggregate."""
+    rows = cdc.table_rows(env).where(F.col("table_name").isin("order_info", "order_detail", "user_info"))
+    return cdc.first_and_current_versions(rows)
+
+
+def first_of(versions: DataFrame) -> DataFrame:
+    return versions.select("table_name", "id", "first.*")
+
+
+def current_of(versions: DataFrame) -> DataFrame:
+    return versions.select("table_name", "id", "current.*")
+
+
 def typed_orders(versions: DataFrame) -> DataFrame:
     d = F.col("data")
     return versions.where(F.col("table_name") == "order_info").select(
@@ -97,9 +112,13 @@ def with_time_parts(orders: DataFrame) -> DataFrame:
     return orders.withColumn("create_date", T.instant_date(ct)).withColumn("create_hour", T.instant_hour(ct))
 
 
-def enrich_orders(flagged: DataFrame, province: DataFrame, user: DataFrame,
+def enrich_orders(typed: DataFrame, province: DataFrame, user: DataFrame,
                   province_rows: int | None = None, user_rows: int | None = None) -> DataFrame:
-    """dwd_order_info rows: time parts, province and user attributes."""
+    """dwd_order_info columns: time parts, province and user attributes.
+
+    `typed` may or may not carry if_first_order yet; the result keeps the
+    dwd_order_info columns it has, plus the enrichment.
+    """
     prov = province.select(
         F.col("id").alias("province_id"),
         F.col("name").alias("province_name"),
@@ -111,10 +130,10 @@ def enrich_orders(flagged: DataFrame, province: DataFrame, user: DataFrame,
         F.col("age_group").alias("user_age_group"),
         F.col("gender_name").alias("user_gender"),
     )
-    out = with_time_parts(flagged)
+    out = with_time_parts(typed)
     out = joins.lookup(out, prov, "province_id", province_rows)
     out = joins.lookup(out, usr, "user_id", user_rows)
-    return out.select(*DWD_ORDER_COLUMNS)
+    return out.select(*[c for c in DWD_ORDER_COLUMNS if c in out.columns])
 
 
 def enrich_lines(lines: DataFrame, sku: DataFrame, sku_rows: int | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ DEFAULT_PAGE_SALTS = 32
 
 def parse_puts(puts: DataFrame) -> DataFrame:
     """Adds `doc` (VARIANT of a body that is a JSON object, else null)."""
-    return puts.withColumn("doc", J.json_object(F.col("body")))
+    return J.with_parsed(puts, "body", "doc")
 
 
 def put_rejects(puts: DataFrame) -> DataFrame:

@@ -40,15 +40,21 @@ class TradeWarehouse:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return orders.fact_versions(self.trade_env)
+        """First and current versions of orders, lines and users: one scan, one shuffle."""
+        return orders.trade_versions(self.trade_env)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return orders.typed_orders(self.versions)
+        return orders.typed_orders(orders.first_of(self.versions))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return orders.typed_lines(self.versions)
+        return orders.typed_lines(orders.first_of(self.versions))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The user dimension (current version of each user)."""
+        return dims.user(orders.current_of(self.versions), self.as_of)
 
     @cached_property
     def firsts(self) -> DataFrame:
@@ -65,23 +71,23 @@ class TradeWarehouse:
             self.spark, env, ["base_province", "sku_info", "base_trademark", "base_category3", "spu_info"]
         )
 
-    @cached_property
-    def user_snapshot(self) -> dims.DimensionSnapshot:
-        return dims.DimensionSnapshot(self.spark, self.trade_env, ["user_info"])
-
     @cached_property
     def sku(self) -> DataFrame:
         return self.dim_snapshot.sku()
 
     @cached_property
     def dwd_orders(self) -> DataFrame:
-        return orders.enrich_orders(
-            self.flagged,
+        """Enriched orders.  Users grow with the business, so whether their join
+        broadcasts is left to adaptive execution; the first-order flag is joined
+        last, on the order id, whose partitioning the wide join then reuses."""
+        enriched = orders.enrich_orders(
+            self.orders,
             self.dim_snapshot.province(),
-            self.user_snapshot.user(self.as_of),
+            self.users,
             self.dim_snapshot.size("base_province"),
-            self.user_snapshot.size("user_info"),
+            joins.PLANNER,
         )
+        return orders.flag_first_orders(enriched, self.firsts).select(*orders.DWD_ORDER_COLUMNS)
 
     @cached_property
     def dwd_lines(self) -> DataFrame:
@@ -146,7 +152,7 @@ def user_status_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_first_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known user's first order id, 0 when none (a scalar lookup per key)."""
     w = TradeWarehouse(spark, data_dir)
-    users = w.user_snapshot.user().select(F.col("id").alias("user_id"))
+    users = w.users.select(F.col("id").alias("user_id"))
     return users.join(w.firsts, "user_id", "left").select(
         "user_id", F.coalesce("first_order_id", F.lit(0).cast("bigint")).alias("first_order_id")
     )

@@ -37,7 +37,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    return spread(reader.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a table read as fewer splits than the cluster has cores.
+
+    A small landed file can be a single row group, hence a single task that
+    would parse every message alone.  Such inputs are dealt round-robin over
+    the default parallelism; a large table (more splits than cores) is left
+    exactly as scanned, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def shared_root(spark: SparkSession) -> str:
