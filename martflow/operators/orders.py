@@ -54,6 +54,12 @@ def current_of(versions: DataFrame) -> DataFrame:
     return versions.select("table_name", "id", "current.*")
 
 
+def used_versions(versions: DataFrame) -> DataFrame:
+    """First version of orders and lines, current version of users, one row per key."""
+    pick = F.when(F.col("table_name") == "user_info", F.col("current")).otherwise(F.col("first"))
+    return versions.select("table_name", "id", pick.alias("v")).select("table_name", "id", "v.*")
+
+
 def typed_orders(versions: DataFrame) -> DataFrame:
     d = F.col("data")
     return versions.where(F.col("table_name") == "order_info").select(

@@ -23,7 +23,7 @@ from martflow.operators import cdc, dims, joins, orders, wide
 from martflow.operators.allocation import allocate
 from martflow.plans.cdc import KEYED_SQL
 from martflow.sources import sinks
-from martflow.sources.tables import fresh_dir, read_table
+from martflow.sources.tables import fresh_dir, read_table, shared_root
 
 
 class TradeWarehouse:
@@ -40,21 +40,28 @@ class TradeWarehouse:
 
     @cached_property
     def versions(self) -> DataFrame:
-        """First and current versions of orders, lines and users: one scan, one shuffle."""
-        return orders.trade_versions(self.trade_env)
+        """The version each job uses: first of orders and lines, current of users.
+
+        One scan, one parse and one shuffle of the change stream; the result
+        is checkpointed into the shared folder, so the order, line, user and
+        first-order branches all read the stored rows instead of each
+        re-parsing the stream.
+        """
+        shared_root(self.spark)
+        return orders.used_versions(orders.trade_versions(self.trade_env)).checkpoint(eager=True)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return orders.typed_orders(orders.first_of(self.versions))
+        return orders.typed_orders(self.versions)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return orders.typed_lines(orders.first_of(self.versions))
+        return orders.typed_lines(self.versions)
 
     @cached_property
     def users(self) -> DataFrame:
         """The user dimension (current version of each user)."""
-        return dims.user(orders.current_of(self.versions), self.as_of)
+        return dims.user(self.versions, self.as_of)
 
     @cached_property
     def firsts(self) -> DataFrame:
