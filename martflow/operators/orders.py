@@ -60,10 +60,11 @@ def used_versions(versions: DataFrame) -> DataFrame:
     return versions.select("table_name", "id", pick.alias("v")).select("table_name", "id", "v.*")
 
 
-def typed_orders(versions: DataFrame) -> DataFrame:
+def typed_orders(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     d = F.col("data")
     return versions.where(F.col("table_name") == "order_info").select(
         "id",
+        *keep,
         J.whole_number(d, "$.province_id").alias("province_id"),
         J.field(d, "$.order_status").alias("order_status"),
         J.whole_number(d, "$.user_id").alias("user_id"),

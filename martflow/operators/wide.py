@@ -43,9 +43,10 @@ def join_order_lines(dwd_orders: DataFrame, dwd_lines: DataFrame, tolerance_seco
     return l.join(o, cond, "inner")
 
 
-def project_wide(pairs: DataFrame) -> DataFrame:
-    """The 26 wide columns from joined (order, line) pairs, before allocation."""
+def project_wide(pairs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The wide columns from joined (order, line) pairs, before allocation (plus `keep`)."""
     return pairs.select(
+        *keep,
         F.col("l_id").alias("order_detail_id"),
         F.col("o_id").alias("order_id"),
         F.col("o_order_status").alias("order_status"),

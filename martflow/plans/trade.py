@@ -104,6 +104,12 @@ class TradeWarehouse:
         return wide.wide_rows(self.dwd_orders, self.dwd_lines, tolerance_seconds)
 
 
+def current_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Province, user and SKU dimensions as they stand, for the streaming wide job."""
+    w = TradeWarehouse(spark, data_dir)
+    return {"province": w.dim_snapshot.province(), "user": w.users, "sku": w.sku}
+
+
 def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes a result table under the shared root and returns it as stored."""
     path = f"{fresh_dir(spark, job)}/table"
