@@ -40,6 +40,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(reader.parquet(table_path(data_dir, name)))
 
 
+def scan(table: DataFrame, columns: list[str], keys: DataFrame | None = None,
+         on: str | list[str] = "id") -> DataFrame:
+    """Chosen columns of a keyed table, whole or only for the keys in `keys`.
+
+    A key list is applied as a semi join, so it may be as large as the table.
+    """
+    out = table.select(*columns)
+    if keys is not None:
+        out = out.join(keys.select(on if isinstance(on, list) else [on]).distinct(), on, "left_semi")
+    return out
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a table read as fewer splits than the cluster has cores.
 

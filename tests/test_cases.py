@@ -222,3 +222,16 @@ def test_join_tolerance(spark):
     l = spark.createDataFrame(lines, "id bigint, order_id bigint, create_time timestamp")
     pairs = wide.join_order_lines(o, l, tolerance_seconds=20).select("l_id").collect()
     assert sorted(r.l_id for r in pairs) == [10, 11]
+
+
+def test_preview_scan_and_windows(spark):
+    from martflow.operators.preview import batch_preview
+    from martflow.sources.tables import scan
+    from martflow.streaming.orders import arrival_windows
+
+    df = spark.range(0, 500).withColumn("v", F.col("id") * 2)
+    assert batch_preview(df).count() == 100
+    keys = spark.createDataFrame([(3,), (3,), (7,), (10_000,)], "id bigint")
+    assert sorted(r.v for r in scan(df, ["id", "v"], keys).collect()) == [6, 14]
+    t = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 0, 10, tzinfo=UTC),)], "arrival_ts timestamp")
+    assert arrival_windows(t).count() in (2, 3)
