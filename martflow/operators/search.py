@@ -92,16 +92,20 @@ def search(docs: DataFrame, requests: DataFrame) -> DataFrame:
     by_word = reqs.where(F.col("q").isNotNull()).join(words, F.col("q") == F.col("word")).select(
         "request_id", "doc_id", "actor_name"
     )
-    word_only = by_word.where(F.col("actor_name").isNull()).select("request_id", "doc_id")
-    word_and_actor = by_word.where(F.col("actor_name").isNotNull()).join(
-        actors, ["doc_id", "actor_name"], "left_semi"
-    ).select("request_id", "doc_id")
+    # Word matches must also have the actor when one is named: one left join
+    # on (doc, actor) checks it; a request without an actor keeps its matches.
+    hits = actors.select("doc_id", "actor_name", F.lit(True).alias("_cast"))
+    word_matches = (
+        by_word.join(hits, ["doc_id", "actor_name"], "left")
+        .where(F.col("actor_name").isNull() | F.col("_cast").isNotNull())
+        .select("request_id", "doc_id")
+    )
     actor_only = (
         reqs.where(F.col("q").isNull() & F.col("actor_name").isNotNull())
         .join(actors, "actor_name")
         .select("request_id", "doc_id")
     )
-    return word_only.unionByName(word_and_actor).unionByName(actor_only)
+    return word_matches.unionByName(actor_only)
 
 
 def highlight(title: Column, word: Column) -> Column:

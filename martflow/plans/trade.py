@@ -104,10 +104,14 @@ class TradeWarehouse:
         return wide.wide_rows(self.dwd_orders, self.dwd_lines, tolerance_seconds)
 
 
-def current_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Province, user and SKU dimensions as they stand, for the streaming wide job."""
+def current_dimensions(spark: SparkSession, data_dir: str) -> dict:
+    """Province, user and SKU dimensions as they stand (with measured sizes),
+    for the streaming wide job."""
     w = TradeWarehouse(spark, data_dir)
-    return {"province": w.dim_snapshot.province(), "user": w.users, "sku": w.sku}
+    return {
+        "province": w.dim_snapshot.province(), "user": w.users, "sku": w.sku,
+        "province_rows": w.dim_snapshot.size("base_province"), "sku_rows": w.dim_snapshot.size("sku_info"),
+    }
 
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -311,14 +315,28 @@ def _wide_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return TradeWarehouse(spark, data_dir).wide()
 
 
-def gmv_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide_all(spark, data_dir).groupBy("dt", "province_name").agg(
-        F.sum("final_detail_amount").cast(MONEY).alias("paid"),
-        F.count_distinct("order_id").alias("orders"),
+def _per_order(wide_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per order within `keys`, with its paid amount.
+
+    An order has one buyer, so grouping lines by order first leaves a
+    single distinct count (buyers) for the report, with no row expansion.
+    """
+    return wide_rows.groupBy(*keys, "order_id", "user_id").agg(F.sum("final_detail_amount").alias("paid"))
+
+
+def _orders_and_buyers(per_order: DataFrame, keys: list[str]) -> DataFrame:
+    return per_order.groupBy(*keys).agg(
+        F.sum("paid").cast(MONEY).alias("paid"),
+        F.count(F.lit(1)).alias("orders"),
         F.count_distinct("user_id").alias("buyers"),
     )
 
 
+def gmv_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    keys = ["dt", "province_name"]
+    return _orders_and_buyers(_per_order(_wide_all(spark, data_dir), keys), keys)
+
+
 def gmv_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide_all(spark, data_dir).groupBy("dt", "category3_id").agg(
         F.max("category3_name").alias("category3_name"),
@@ -337,11 +355,8 @@ def gmv_by_trademark_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide_all(spark, data_dir).groupBy("user_age_group", "user_gender").agg(
-        F.sum("final_detail_amount").cast(MONEY).alias("paid"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
-    )
+    keys = ["user_age_group", "user_gender"]
+    return _orders_and_buyers(_per_order(_wide_all(spark, data_dir), keys), keys)
 
 
 def top_skus_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

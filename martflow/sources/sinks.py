@@ -56,10 +56,22 @@ class KeyedTable:
         except AnalysisException:
             return None
 
+    def _latest_snapshot(self, before: int | None) -> int | None:
+        """The newest compaction covering only batches before `before`."""
+        try:
+            marks = self.spark.read.parquet(f"{self.path}/_snapshots")
+        except AnalysisException:
+            return None
+        if before is not None:
+            marks = marks.where(F.col("upto") < before)
+        return marks.agg(F.max("upto")).first()[0]
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current row per key; with `before`, as of the batches before it.
 
-        Returns None when nothing (before that batch) has been written.
+        Reads the newest compacted snapshot (if any) and only the batches
+        written after it.  Returns None when nothing (before that batch)
+        has been written.
         """
         versions = self._versions()
         if versions is None:
@@ -68,6 +80,14 @@ class KeyedTable:
             return None
         if before is not None:
             versions = versions.where(F.col("batch_id") < before)
+        upto = self._latest_snapshot(before)
+        if upto is not None:
+            snapshot = self.spark.read.parquet(f"{self.path}/snapshot_upto={upto}")
+            later = versions.where(F.col("batch_id") > upto)
+            versions = later.unionByName(snapshot.withColumn("batch_id", F.lit(upto)), allowMissingColumns=True)
+        return self._resolve(versions)
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
         value_cols = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
         rank = [F.col(c) for c in self.order] + [F.col("batch_id")]
         if self.keep == "first":
@@ -78,11 +98,19 @@ class KeyedTable:
             pick = F.max_by(F.struct(*value_cols), F.struct(*rank))
         return versions.groupBy(*self.keys).agg(pick.alias("_row")).select(*self.keys, "_row.*")
 
-    def compact(self, path: str) -> "KeyedTable":
-        """Writes the current rows once into a new table at `path` as batch 0."""
-        target = KeyedTable(self.spark, path, self.keys, self.order, self.keep, self.partition_by)
-        target.upsert(self.read(), batch_id=0)
-        return target
+    def compact(self, upto: int) -> None:
+        """Stores the current rows as of batch `upto` as a snapshot.
+
+        Later reads start from the newest snapshot, so their cost follows
+        the table's size, not the number of batches ever written.  Writing
+        the same snapshot again replaces it.
+        """
+        current = self.read(before=upto + 1)
+        if current is None:
+            return
+        current.write.mode("overwrite").parquet(f"{self.path}/snapshot_upto={int(upto)}")
+        mark = self.spark.createDataFrame([(int(upto),)], "upto bigint")
+        mark.write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto_{int(upto)}")
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

@@ -26,6 +26,14 @@ from martflow.sources import sinks
 
 DAY_STATE_DELAY = "48 hours"
 DAU_TABLE_KEYS = ["dt", "mid"]
+# Keyed tables are compacted into a snapshot every this many batches.
+COMPACT_EVERY = 50
+
+
+def maybe_compact(table: sinks.KeyedTable, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Snapshots a keyed table every `every` batches so reads stay bounded."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        table.compact(batch_id)
 
 
 def _writer(df: DataFrame, root: str, name: str, trigger: dict | None):
@@ -49,7 +57,9 @@ def start_daily_job(source: DataFrame, root: str, trigger: dict | None = None) -
         sinks.write_quarantine(logs.launch_rejects(batch), f"{root}/quarantine/batch_id={batch_id}")
         first = logs.first_launches(logs.counted_launches(batch))
         rows = logs.dau_rows(first, keep=("record_id",))
-        dau_table(spark, root).upsert(rows, batch_id)
+        table = dau_table(spark, root)
+        table.upsert(rows, batch_id)
+        maybe_compact(table, batch_id)
 
     return _writer(source, root, "dau_daily_job", trigger).foreachBatch(each_batch).start()
 
@@ -78,7 +88,9 @@ def start_hourly_stream(source: DataFrame, root: str, trigger: dict | None = Non
     spark = source.sparkSession
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        device_table(spark, root).upsert(changed, batch_id)
+        table = device_table(spark, root)
+        table.upsert(changed, batch_id)
+        maybe_compact(table, batch_id)
 
     state = first_launch_state(source)
     return _writer(state, root, "dau_hourly", trigger).outputMode("update").foreachBatch(each_batch).start()

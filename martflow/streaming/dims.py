@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martflow.operators import cdc, dims, joins
 from martflow.sources import sinks
+from martflow.streaming.dau import maybe_compact
 
 NAME_TABLES = {
     "base_trademark": (dims.trademark, "tm_id", "tm_name"),
@@ -40,6 +41,7 @@ def start_sku_dimension_stream(source: DataFrame, root: str, trigger: dict | Non
                 typed = project(rows).join(rows.select("id", "env_ts", "record_id"), "id")
                 store = _table(spark, root, table)
                 store.upsert(typed, batch_id)
+                maybe_compact(store, batch_id)
                 current = store.read(before=batch_id + 1)
                 names[table] = None if current is None else current
             sku = dims.sku_base(cur).join(
@@ -52,7 +54,9 @@ def start_sku_dimension_stream(source: DataFrame, root: str, trigger: dict | Non
                 src = "name" if table == "base_category3" else name_col
                 lookup = current.select(F.col("id").alias(key), F.col(src).alias(name_col))
                 sku = joins.lookup(sku, lookup, key)
-            _table(spark, root, "sku_info").upsert(sku, batch_id)
+            sku_store = _table(spark, root, "sku_info")
+            sku_store.upsert(sku, batch_id)
+            maybe_compact(sku_store, batch_id)
         finally:
             cur.unpersist()
 

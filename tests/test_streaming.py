@@ -146,3 +146,17 @@ def test_first_order_stream_remembers_buyers(spark):
     assert flags == {11: "0", 12: "1", 13: "0"}
     status = order_stream.status_table(spark, root).read().collect()
     assert [(r.user_id, r.first_order_id) for r in status] == [(1, 12)]
+
+
+def test_compaction_keeps_reads_equal(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    table = sinks.KeyedTable(spark, root, keys=["k"], order=["v"], keep="first")
+    batches = [[(1, 5), (2, 7)], [(1, 3)], [(3, 1), (2, 9)], [(2, 2)], [(1, 3), (4, 4)]]
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "k int, v int"), i)
+    plain = {b: sorted(table.read(before=b).collect()) for b in range(1, 6)}
+    table.compact(2)
+    table.compact(2)  # compacting again replaces the same snapshot
+    for b in range(1, 6):
+        assert sorted(table.read(before=b).collect()) == plain[b]
+    assert sorted(table.read().collect()) == [(1, 3), (2, 2), (3, 1), (4, 4)]
