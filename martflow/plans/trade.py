@@ -186,22 +186,26 @@ def line_sku_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current status of each order, how many versions it had, and whether deleted."""
+    """Current status of each order, how many versions it had, and whether deleted.
+
+    One aggregate over the order messages: the current accepted version, the
+    count of accepted messages and whether any delete names the order.
+    """
     w = TradeWarehouse(spark, data_dir)
-    rows = cdc.table_rows(w.trade_env).where(F.col("table_name") == "order_info")
-    cur = cdc.current_versions(rows.select("id", "record_id", "env_ts", "data"), keys=["id"])
-    counts = rows.groupBy("id").agg(F.count_distinct("record_id").alias("versions"))
-    deleted = (
-        cdc.table_rows(w.trade_env, "order_info", types=("delete",))
-        .select("id").distinct().withColumn("is_deleted", F.lit(True))
+    rows = cdc.table_rows(w.trade_env, "order_info", types=(*cdc.ROW_TYPES, "delete"))
+    kept = F.col("type") != "delete"
+    version = F.when(kept, F.struct(F.col("env_ts").isNotNull(), F.col("env_ts"), F.col("record_id")))
+    per_order = rows.groupBy("id").agg(
+        F.max_by(F.col("data"), version).alias("data"),
+        F.count_distinct(F.when(kept, F.col("record_id"))).alias("versions"),
+        F.bool_or(~kept).alias("is_deleted"),
     )
-    out = cur.join(counts, "id").join(deleted, "id", "left")
-    return out.select(
+    return per_order.where(F.col("versions") > 0).select(
         F.col("id").alias("order_id"),
         F.try_variant_get("data", "$.order_status", "string").alias("order_status"),
         T.utc_wall_clock(F.try_variant_get("data", "$.operate_time", "string")).alias("operate_time"),
         "versions",
-        F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"),
+        "is_deleted",
     )
 
 
