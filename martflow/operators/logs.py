@@ -32,9 +32,6 @@ ROUTE_START = "start"
 ROUTE_EVENT = "event"
 ROUTE_REJECT = "reject"
 
-LAUNCH_REASONS = ("null", "unparseable", "no_common", "no_mid", "bad_ts")
-
-
 def parse_lines(raw: DataFrame, text_col: str = "value") -> DataFrame:
     """Adds `doc` (VARIANT of the line when it is a JSON object) and `route`."""
     return (

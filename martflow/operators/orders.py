@@ -34,26 +34,12 @@ DWD_ORDER_COLUMNS = ORDER_COLUMNS + [
 DWD_LINE_COLUMNS = LINE_COLUMNS + ["spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"]
 
 
-def fact_versions(env: DataFrame) -> DataFrame:
-    """First version of every order and order line id."""
-    rows = cdc.table_rows(env).where(F.col("table_name").isin("order_info", "order_detail"))
-    return cdc.first_versions(rows)
-
-
 def trade_versions(env: DataFrame) -> DataFrame:
     """First and current versions of orders, lines and users in one aggregate."""
     rows = cdc.table_rows(env).where(F.col("table_name").isin("order_info", "order_detail", "user_info"))
     return cdc.first_and_current_versions(rows)
 
 
-def first_of(versions: DataFrame) -> DataFrame:
-    return versions.select("table_name", "id", "first.*")
-
-
-def current_of(versions: DataFrame) -> DataFrame:
-    return versions.select("table_name", "id", "current.*")
-
-
 def used_versions(versions: DataFrame) -> DataFrame:
     """First version of orders and lines, current version of users, one row per key."""
     pick = F.when(F.col("table_name") == "user_info", F.col("current")).otherwise(F.col("first"))

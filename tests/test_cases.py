@@ -235,3 +235,16 @@ def test_preview_scan_and_windows(spark):
     assert sorted(r.v for r in scan(df, ["id", "v"], keys).collect()) == [6, 14]
     t = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 0, 10, tzinfo=UTC),)], "arrival_ts timestamp")
     assert arrival_windows(t).count() in (2, 3)
+
+
+def test_day_boundaries_and_line_amount(spark):
+    from martflow.functions import money
+    from martflow.functions import time as T
+
+    df = spark.createDataFrame([(_ms("2025-01-01T23:59:59"), dt.date(2025, 3, 1), Decimal("19.99"), 3)],
+                               "ts bigint, d date, price decimal(16,2), qty bigint")
+    r = df.select(T.ms_to_next_midnight(F.col("ts")).alias("s"), T.previous_day(F.col("d")).alias("p"),
+                  money.line_amount(F.col("price"), F.col("qty")).alias("a"),
+                  T.epoch_ms_hour(F.col("ts")).alias("h"), T.epoch_ms_minute(F.col("ts")).alias("m"),
+                  T.epoch_ms_second(F.col("ts")).alias("sec")).first()
+    assert (r.s, r.p, r.a, r.h, r.m, r.sec) == (1, dt.date(2025, 2, 28), Decimal("59.97"), "23", "59", "59")
