@@ -61,27 +61,35 @@ def launch_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason(text_col: str = "value") -> Column:
+def checked_lines(raw: DataFrame) -> DataFrame:
+    """Every line reduced to what the launch job checks, parsed once.
+
+    Columns: record_id, arrival_ts, is_null, route, has_common, mid, uid, ar,
+    ch, vc, ts.  Narrow enough to store once and derive both the launches and
+    the rejects from, instead of parsing the log twice.
+    """
+    lines = launch_fields(parse_lines(raw.select("record_id", "arrival_ts", "value")))
+    return lines.select(
+        "record_id", "arrival_ts", F.col("value").isNull().alias("is_null"), "route",
+        F.col("_has_common").alias("has_common"), "mid", "uid", "ar", "ch", "vc", "ts",
+    )
+
+
+def reject_reason() -> Column:
     """First failing check of a launch line; null when the launch is usable."""
     return (
-        F.when(F.col(text_col).isNull(), "null")
-        .when(F.col("doc").isNull(), "unparseable")
-        .when(~F.col("_has_common"), "no_common")
+        F.when(F.col("is_null"), "null")
+        .when(F.col("route") == ROUTE_REJECT, "unparseable")
+        .when(~F.col("has_common"), "no_common")
         .when(F.col("mid").isNull() | (F.col("mid") == ""), "no_mid")
         .when(F.col("ts").isNull(), "bad_ts")
     )
 
 
-def launches(raw: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
-    """Usable launch lines with `dt` (UTC day of ts) and `late`.
-
-    Columns: record_id, arrival_ts, mid, uid, ar, ch, vc, ts, dt, late.
-    Copies of a line are still present; every aggregate downstream is
-    insensitive to them.
-    """
-    lines = launch_fields(parse_lines(raw.select("record_id", "arrival_ts", "value")))
+def launches_from(checked: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
+    """Usable launches of checked lines, with `dt` (UTC day of ts) and `late`."""
     # A mid read through `common` implies that `common` is an object.
-    ok = lines.where((F.col("route") == ROUTE_START) & (F.col("mid") != "") & F.col("ts").isNotNull())
+    ok = checked.where((F.col("route") == ROUTE_START) & (F.col("mid") != "") & F.col("ts").isNotNull())
     limit_ms = T.day_start_ms(F.col("ts")) + F.lit(lateness_hours * T.HOUR_MS)
     return ok.select(
         "record_id",
@@ -97,6 +105,16 @@ def launches(raw: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> Da
     )
 
 
+def launches(raw: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
+    """Usable launch lines with `dt` (UTC day of ts) and `late`.
+
+    Columns: record_id, arrival_ts, mid, uid, ar, ch, vc, ts, dt, late.
+    Copies of a line are still present; every aggregate downstream is
+    insensitive to them.
+    """
+    return launches_from(checked_lines(raw), lateness_hours)
+
+
 def counted_launches(raw: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:
     """Launches that count for their day (not late)."""
     return launches(raw, lateness_hours).where(~F.col("late")).drop("late")
@@ -135,14 +153,9 @@ def dau_rows(first: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def launch_rejects(raw: DataFrame) -> DataFrame:
-    """Lines the launch job cannot use, one row per record_id, with the reason.
-
-    Listed: null or unparseable lines, and launch lines (non-null `start`)
-    failing a check.  Parsed lines without a launch are events, not rejects.
-    """
-    lines = launch_fields(parse_lines(raw.select("record_id", "arrival_ts", "value")))
-    rejects = lines.where(F.col("route").isin(ROUTE_REJECT, ROUTE_START)).select(
+def rejects_from(checked: DataFrame) -> DataFrame:
+    """Rejected lines among checked lines, one row per record_id, with the reason."""
+    rejects = checked.where(F.col("route").isin(ROUTE_REJECT, ROUTE_START)).select(
         "record_id",
         reject_reason().alias("reason"),
         T.instant_date(F.col("arrival_ts")).alias("arrival_date"),
@@ -155,6 +168,15 @@ def launch_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def launch_rejects(raw: DataFrame) -> DataFrame:
+    """Lines the launch job cannot use, one row per record_id, with the reason.
+
+    Listed: null or unparseable lines, and launch lines (non-null `start`)
+    failing a check.  Parsed lines without a launch are events, not rejects.
+    """
+    return rejects_from(checked_lines(raw))
+
+
 def route_lines(raw: DataFrame) -> DataFrame:
     """Collector routing: one row per record_id with its arrival day and route.
 

@@ -32,10 +32,12 @@ def dau_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the rejects to a quarantine table and the DAU rows as a keyed
     upsert on (dt, mid) partitioned by dt, then returns the table as stored.
     """
-    raw = read_table(spark, data_dir, "app_log")
     root = fresh_dir(spark, "dau_daily_job")
-    sinks.write_quarantine(logs.launch_rejects(raw), f"{root}/quarantine")
-    rows = logs.dau_rows(logs.first_launches(logs.counted_launches(raw)))
+    # Parse the log once: rejects and launches both come from the stored checks.
+    checked = logs.checked_lines(read_table(spark, data_dir, "app_log")).checkpoint(eager=True)
+    sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine")
+    counted = logs.launches_from(checked).where(~F.col("late")).drop("late")
+    rows = logs.dau_rows(logs.first_launches(counted))
     table = sinks.KeyedTable(spark, f"{root}/dau", keys=["dt", "mid"], order=["ts"], partition_by=["dt"])
     table.upsert(rows, batch_id=0)
     return table.read().select(*DAU_COLUMNS)

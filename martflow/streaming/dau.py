@@ -54,11 +54,13 @@ def start_daily_job(source: DataFrame, root: str, trigger: dict | None = None) -
     spark = source.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_quarantine(logs.launch_rejects(batch), f"{root}/quarantine/batch_id={batch_id}")
-        first = logs.first_launches(logs.counted_launches(batch))
+        checked = logs.checked_lines(batch).persist()
+        sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine/batch_id={batch_id}")
+        first = logs.first_launches(logs.launches_from(checked).where(~F.col("late")).drop("late"))
         rows = logs.dau_rows(first, keep=("record_id",))
         table = dau_table(spark, root)
         table.upsert(rows, batch_id)
+        checked.unpersist()
         maybe_compact(table, batch_id)
 
     return _writer(source, root, "dau_daily_job", trigger).foreachBatch(each_batch).start()
