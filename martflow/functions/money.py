@@ -18,26 +18,26 @@ def to_cents(amount: Column) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
-    return (cents.cast("decimal(38,2)") / 100).cast(MONEY)
+    """Whole cents back to money; an amount too large for money is null, not an error."""
+    return (cents.cast("decimal(38,2)") / 100).try_cast(MONEY)
 
 
 def line_amount(price: Column, quantity: Column) -> Column:
-    """Price x quantity as money."""
-    return (price * quantity).cast(MONEY)
+    """Price x quantity as money (null if it does not fit)."""
+    return (price * quantity).try_cast(MONEY)
 
 
 def line_amount_cents(price: Column, quantity: Column) -> Column:
     return (to_cents(price) * quantity.cast(CENTS)).cast(CENTS)
 
 
-def _div(n: Column, d: Column) -> Column:
-    """Integer division truncating toward zero (`div`)."""
-    return F.call_function("div", n, d).cast(CENTS)
-
-
 def floor_div(n: Column, d: Column) -> Column:
-    """Floor division of whole numbers by a positive divisor."""
-    return F.when(n >= 0, _div(n, d)).otherwise(-_div(-n + d - 1, d))
+    """Floor division of whole numbers by a positive divisor, exactly.
+
+    n - pmod(n, d) is a multiple of d, so the decimal division is exact and
+    cannot overflow the way a division into a long could.
+    """
+    return ((n - F.pmod(n, d)) / d).cast(CENTS)
 
 
 def half_up_share(p: Column, a: Column, o: Column) -> Column:

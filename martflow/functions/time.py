@@ -29,8 +29,10 @@ def day_start_ms(ms: Column) -> Column:
 
 
 def epoch_ms_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(DAY_MS))) / DAY_MS).cast("int"))
+    """UTC calendar date of epoch milliseconds; null when out of the date range."""
+    days = ((ms - F.pmod(ms, F.lit(DAY_MS))) / DAY_MS).try_cast("int")
+    in_range = days.between(-719162, 2932896)  # 0001-01-01 .. 9999-12-31
+    return F.when(in_range, F.date_from_unix_date(days))
 
 
 def epoch_ms_hour(ms: Column) -> Column:
@@ -59,7 +61,7 @@ def utc_wall_clock(s: Column) -> Column:
 def instant_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     secs = F.unix_seconds(ts)
-    return F.date_from_unix_date(((secs - F.pmod(secs, F.lit(DAY_S))) / DAY_S).cast("int"))
+    return F.date_from_unix_date(((secs - F.pmod(secs, F.lit(DAY_S))) / DAY_S).try_cast("int"))
 
 
 def instant_hour(ts: Column) -> Column:

@@ -91,7 +91,7 @@ def launches_from(checked: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOU
     # A mid read through `common` implies that `common` is an object.
     ok = checked.where((F.col("route") == ROUTE_START) & (F.col("mid") != "") & F.col("ts").isNotNull())
     limit_ms = T.day_start_ms(F.col("ts")) + F.lit(lateness_hours * T.HOUR_MS)
-    return ok.select(
+    out = ok.select(
         "record_id",
         "arrival_ts",
         "mid",
@@ -103,6 +103,8 @@ def launches_from(checked: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOU
         T.epoch_ms_date(F.col("ts")).alias("dt"),
         (F.unix_millis(F.col("arrival_ts")) >= limit_ms).alias("late"),
     )
+    # A ts beyond the calendar has no day to count for.
+    return out.where(F.col("dt").isNotNull())
 
 
 def launches(raw: DataFrame, lateness_hours: int = DEFAULT_LATENESS_HOURS) -> DataFrame:

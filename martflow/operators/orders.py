@@ -143,5 +143,5 @@ def enrich_lines(lines: DataFrame, sku: DataFrame, sku_rows: int | None = None)
 def line_amounts(lines: DataFrame) -> DataFrame:
     """(order_id, lines_amount): sum of price x quantity per order."""
     return lines.groupBy("order_id").agg(
-        F.sum((F.col("order_price") * F.col("sku_num")).cast(MONEY)).cast(MONEY).alias("lines_amount")
+        F.sum((F.col("order_price") * F.col("sku_num")).try_cast(MONEY)).try_cast(MONEY).alias("lines_amount")
     )

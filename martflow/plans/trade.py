@@ -212,7 +212,7 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_amount_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose totals disagree with their lines or with their own fields."""
     w = TradeWarehouse(spark, data_dir)
-    z = F.lit(0).cast(MONEY)
+    z = F.lit(0).try_cast(MONEY)
     o = w.orders.join(orders.line_amounts(w.lines).withColumnRenamed("order_id", "id"), "id", "left")
     o = o.select(
         F.col("id").alias("order_id"),
@@ -220,7 +220,7 @@ def order_amount_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("lines_amount", z).alias("lines_amount"),
         "final_total_amount",
         (F.coalesce("original_total_amount", z) - F.coalesce("benefit_reduce_amount", z)
-         + F.coalesce("feight_fee", z)).cast(MONEY).alias("expected_final"),
+         + F.coalesce("feight_fee", z)).try_cast(MONEY).alias("expected_final"),
     )
     bad_lines = ~F.col("original_total_amount").eqNullSafe(F.col("lines_amount"))
     bad_final = ~F.col("final_total_amount").eqNullSafe(F.col("expected_final"))
@@ -232,9 +232,9 @@ def hourly_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
     w = TradeWarehouse(spark, data_dir)
     return orders.with_time_parts(w.orders).groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("original_total_amount").cast(MONEY).alias("original"),
-        F.sum("final_total_amount").cast(MONEY).alias("paid"),
-        F.sum("benefit_reduce_amount").cast(MONEY).alias("benefit"),
+        F.sum("original_total_amount").try_cast(MONEY).alias("original"),
+        F.sum("final_total_amount").try_cast(MONEY).alias("paid"),
+        F.sum("benefit_reduce_amount").try_cast(MONEY).alias("benefit"),
     )
 
 
@@ -251,7 +251,7 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_order_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     w = TradeWarehouse(spark, data_dir)
     return orders.with_time_parts(w.flagged).groupBy("create_date", "if_first_order").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("final_total_amount").cast(MONEY).alias("paid")
+        F.count(F.lit(1)).alias("orders"), F.sum("final_total_amount").try_cast(MONEY).alias("paid")
     )
 
 
@@ -276,7 +276,7 @@ def payment_allocation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     alloc = allocate(pairs.withColumnRenamed("id", "order_detail_id"))
     return alloc.select(
         "order_detail_id", "order_id",
-        (F.col("order_price") * F.col("sku_num")).cast(MONEY).alias("line_amount"),
+        (F.col("order_price") * F.col("sku_num")).try_cast(MONEY).alias("line_amount"),
         "final_detail_amount",
     )
 
@@ -288,12 +288,12 @@ def allocation_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     alloc = allocate(pairs.withColumnRenamed("id", "order_detail_id"))
     per_order = alloc.groupBy("order_id").agg(
         F.max("final_total_amount").alias("final_total_amount"),
-        F.sum("final_detail_amount").cast(MONEY).alias("allocated"),
+        F.sum("final_detail_amount").try_cast(MONEY).alias("allocated"),
         F.bool_or("order_complete").alias("complete"),
     )
     return per_order.select(
         "order_id", "final_total_amount", "allocated",
-        (F.col("final_total_amount") - F.col("allocated")).cast(MONEY).alias("difference"), "complete",
+        (F.col("final_total_amount") - F.col("allocated")).try_cast(MONEY).alias("difference"), "complete",
     )
 
 
@@ -330,7 +330,7 @@ def _per_order(wide_rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _orders_and_buyers(per_order: DataFrame, keys: list[str]) -> DataFrame:
     return per_order.groupBy(*keys).agg(
-        F.sum("paid").cast(MONEY).alias("paid"),
+        F.sum("paid").try_cast(MONEY).alias("paid"),
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("user_id").alias("buyers"),
     )
@@ -344,7 +344,7 @@ def gmv_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmv_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide_all(spark, data_dir).groupBy("dt", "category3_id").agg(
         F.max("category3_name").alias("category3_name"),
-        F.sum("final_detail_amount").cast(MONEY).alias("paid"),
+        F.sum("final_detail_amount").try_cast(MONEY).alias("paid"),
         F.sum("sku_num").alias("quantity"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -353,7 +353,7 @@ def gmv_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmv_by_trademark_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide_all(spark, data_dir).groupBy("dt", "tm_id").agg(
         F.max("tm_name").alias("tm_name"),
-        F.sum("final_detail_amount").cast(MONEY).alias("paid"),
+        F.sum("final_detail_amount").try_cast(MONEY).alias("paid"),
         F.sum("sku_num").alias("quantity"),
     )
 
@@ -368,7 +368,7 @@ def top_skus_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     per_sku = (
         _wide_all(spark, data_dir).where(F.col("sku_id").isNotNull())
         .groupBy("dt", "sku_id")
-        .agg(F.sum("final_detail_amount").cast(MONEY).alias("paid"), F.sum("sku_num").alias("quantity"))
+        .agg(F.sum("final_detail_amount").try_cast(MONEY).alias("paid"), F.sum("sku_num").alias("quantity"))
     )
     rank = F.row_number().over(Window.partitionBy("dt").orderBy(F.col("paid").desc(), F.col("sku_id")))
     return per_sku.withColumn("rank", rank).where(F.col("rank") <= k).select("dt", "rank", "sku_id", "paid", "quantity")

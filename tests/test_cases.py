@@ -248,3 +248,17 @@ def test_day_boundaries_and_line_amount(spark):
                   T.epoch_ms_hour(F.col("ts")).alias("h"), T.epoch_ms_minute(F.col("ts")).alias("m"),
                   T.epoch_ms_second(F.col("ts")).alias("sec")).first()
     assert (r.s, r.p, r.a, r.h, r.m, r.sec) == (1, dt.date(2025, 2, 28), Decimal("59.97"), "23", "59", "59")
+
+
+def test_allocation_extreme_amounts_do_not_overflow(spark):
+    # A share far beyond any amount (inconsistent totals) is null instead of failing the job.
+    assert _alloc(spark, ["99999999999999.99"], "0.01", "99999999999999.99") == ["None"]
+    assert _alloc(spark, ["99999999999999.99", "1.00"], "99999999999999.99", "0.03") == ["0.03", "0.00"]
+    assert _alloc(spark, ["0.01", "99999999999999.98"], "99999999999999.99", "99999999999999.99") == \
+        ["0.01", "99999999999999.98"]
+
+
+def test_out_of_range_ts_does_not_fail(spark):
+    values = ['{"common":{"mid":"a"},"start":{},"ts":9000000000000000000}', _launch("b", "2025-01-01T09:00:00")]
+    got = logs.counted_launches(_messages(spark, values, arrival="2025-01-01T10:00:00")).collect()
+    assert [r.mid for r in got] == ["b"]
