@@ -53,7 +53,8 @@ def start_sku_dimension_stream(source: DataFrame, root: str, trigger: dict | Non
                     continue
                 src = "name" if table == "base_category3" else name_col
                 lookup = current.select(F.col("id").alias(key), F.col(src).alias(name_col))
-                sku = joins.lookup(sku, lookup, key)
+                # Name tables are small; adaptive execution broadcasts them at run time.
+                sku = joins.lookup(sku, lookup, key, joins.PLANNER)
             sku_store = _table(spark, root, "sku_info")
             sku_store.upsert(sku, batch_id)
             maybe_compact(sku_store, batch_id)
