@@ -49,21 +49,27 @@ def dau_table(spark: SparkSession, root: str) -> sinks.KeyedTable:
                             partition_by=["dt"])
 
 
-def start_daily_job(source: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Runs the DAU job on a stream of log lines; returns the running query."""
-    spark = source.sparkSession
+def daily_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """One micro-batch of the DAU job: quarantine rejects, upsert first launches.
+
+    Everything it writes is keyed by `batch_id`, so running it again for the
+    same batch id leaves the stored tables as they were.
+    """
+    spark = batch.sparkSession
+    checked = logs.checked_lines(batch).persist()
+    sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine/batch_id={batch_id}")
+    first = logs.first_launches(logs.launches_from(checked).where(~F.col("late")).drop("late"))
+    rows = logs.dau_rows(first, keep=("record_id",))
+    table = dau_table(spark, root)
+    table.upsert(rows, batch_id)
+    checked.unpersist()
+    maybe_compact(table, batch_id)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = logs.checked_lines(batch).persist()
-        sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine/batch_id={batch_id}")
-        first = logs.first_launches(logs.launches_from(checked).where(~F.col("late")).drop("late"))
-        rows = logs.dau_rows(first, keep=("record_id",))
-        table = dau_table(spark, root)
-        table.upsert(rows, batch_id)
-        checked.unpersist()
-        maybe_compact(table, batch_id)
 
-    return _writer(source, root, "dau_daily_job", trigger).foreachBatch(each_batch).start()
+def start_daily_job(source: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Runs the DAU job on a stream of log lines; returns the running query."""
+    writer = _writer(source, root, "dau_daily_job", trigger)
+    return writer.foreachBatch(lambda batch, batch_id: daily_batch(batch, batch_id, root)).start()
 
 
 def daily_result(spark: SparkSession, root: str) -> DataFrame:

@@ -160,3 +160,47 @@ def test_compaction_keeps_reads_equal(spark):
     for b in range(1, 6):
         assert sorted(table.read(before=b).collect()) == plain[b]
     assert sorted(table.read().collect()) == [(1, 3), (2, 2), (3, 1), (4, 4)]
+
+
+def _segment_frame(spark, seg):
+    rows = [(rid, 0, dt.datetime.fromisoformat(a).replace(tzinfo=UTC), v) for rid, a, v in seg]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def test_replayed_batches_change_nothing(spark):
+    # Each batch runs, then runs again under the same id, as after a crash
+    # between the sink and the commit of the stream's progress.
+    dau_root = tempfile.mkdtemp(prefix="dau-replay-")
+    for i, seg in enumerate(LAUNCH_SEGMENTS):
+        dau_stream.daily_batch(_segment_frame(spark, seg), i, dau_root)
+        dau_stream.daily_batch(_segment_frame(spark, seg), i, dau_root)
+    got = sorted((str(r.dt), r.mid, r.ts) for r in dau_stream.daily_result(spark, dau_root).collect())
+    want = sorted((str(r.dt), r.mid, r.ts) for r in
+                  logs.first_launches(logs.counted_launches(_all_lines(spark))).collect())
+    assert got == want
+
+    orders_root = tempfile.mkdtemp(prefix="first-replay-")
+    segments = [
+        [(1, "2025-01-01T10:06:00", _env("order_info", "insert", _order(11, 1.0, 1.0, "2025-01-01 10:05:00"), 1))],
+        [(2, "2025-01-01T10:07:00", _env("order_info", "insert", _order(12, 1.0, 1.0, "2025-01-01 10:00:00"), 2))],
+    ]
+    for i, seg in enumerate(segments):
+        order_stream.first_order_batch(_segment_frame(spark, seg), i, orders_root)
+        order_stream.first_order_batch(_segment_frame(spark, seg), i, orders_root)
+    status = order_stream.status_table(spark, orders_root).read().collect()
+    assert [(r.user_id, r.first_order_id) for r in status] == [(1, 11)]
+    flags = {r.order_id: r.if_first_order for r in order_stream.first_order_result(spark, orders_root).collect()}
+    assert flags == {11: "1", 12: "0"}
+
+
+def test_hourly_stream_resumes_after_stop(spark):
+    root = tempfile.mkdtemp(prefix="hourly-resume-")
+    topic = os.path.join(root, "topic")
+    _land(spark, topic, LAUNCH_SEGMENTS[:1])
+    dau_stream.start_hourly_stream(topic_stream(spark, topic, segments_per_batch=1), root).awaitTermination()
+    for i, seg in enumerate(LAUNCH_SEGMENTS[1:], start=1):
+        _segment_frame(spark, seg).coalesce(1).write.parquet(f"{topic}/segment={i:03d}")
+    dau_stream.start_hourly_stream(topic_stream(spark, topic, segments_per_batch=1), root).awaitTermination()
+    got = sorted((str(r.dt), r.hr, r.dau) for r in dau_stream.hourly_result(spark, root).collect())
+    times = logs.first_launch_times(logs.counted_launches(_all_lines(spark)))
+    assert got == sorted((str(r.dt), r.hr, r.dau) for r in reports.dau_by_hour(times).collect())
