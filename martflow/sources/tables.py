@@ -52,17 +52,21 @@ def scan(table: DataFrame, columns: list[str], keys: DataFrame | None = None,
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Most partitions a few-split input is dealt over: enough for any single file.
+SPREAD_MAX = 64
+
+
+def spread(df: DataFrame, most: int = SPREAD_MAX) -> DataFrame:
     """Spreads a table read as fewer splits than the cluster has cores.
 
     A small landed file can be a single row group, hence a single task that
     would parse every message alone.  Such inputs are dealt round-robin over
-    the default parallelism; a large table (more splits than cores) is left
-    exactly as scanned, with no extra shuffle.
+    the cores (at most `most` partitions); a large table (more splits than
+    that) is left exactly as scanned, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, most)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
