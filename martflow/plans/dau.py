@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import logs, reports
 from martflow.sources import sinks
-from martflow.sources.tables import fresh_dir, read_table
+from martflow.sources.tables import fresh_dir, materialize, read_table
 
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def dau_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = fresh_dir(spark, "dau_daily_job")
     # Parse the log once: rejects and launches both come from the stored checks.
-    checked = logs.checked_lines(read_table(spark, data_dir, "app_log")).checkpoint(eager=True)
+    checked = materialize(spark, logs.checked_lines(read_table(spark, data_dir, "app_log")), "checked_lines")
     sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine")
     counted = logs.launches_from(checked).where(~F.col("late")).drop("late")
     rows = logs.dau_rows(logs.first_launches(counted))

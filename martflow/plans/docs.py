@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import search
 from martflow.sources import sinks
-from martflow.sources.tables import fresh_dir, read_table, shared_root
+from martflow.sources.tables import fresh_dir, materialize, read_table
 
 DOC_COLUMNS = ["doc_id", "name", "score", "actors", "put_ts"]
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current documents, checkpointed once: every search branch reads them."""
-    shared_root(spark)
-    return search.current_documents(read_table(spark, data_dir, "movie_docs")).checkpoint(eager=True)
+    """Current documents, written once: every search branch reads them."""
+    return materialize(spark, search.current_documents(read_table(spark, data_dir, "movie_docs")), "documents")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

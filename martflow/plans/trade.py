@@ -23,7 +23,7 @@ from martflow.operators import cdc, dims, joins, orders, wide
 from martflow.operators.allocation import allocate
 from martflow.plans.cdc import KEYED_SQL
 from martflow.sources import sinks
-from martflow.sources.tables import fresh_dir, read_table, shared_root
+from martflow.sources.tables import fresh_dir, materialize, read_table
 
 
 class TradeWarehouse:
@@ -43,12 +43,12 @@ class TradeWarehouse:
         """The version each job uses: first of orders and lines, current of users.
 
         One scan, one parse and one shuffle of the change stream; the result
-        is checkpointed into the shared folder, so the order, line, user and
+        is written once to the shared folder, so the order, line, user and
         first-order branches all read the stored rows instead of each
         re-parsing the stream.
         """
-        shared_root(self.spark)
-        return orders.used_versions(orders.trade_versions(self.trade_env)).checkpoint(eager=True)
+        used = orders.used_versions(orders.trade_versions(self.trade_env))
+        return materialize(self.spark, used, "trade_versions")
 
     @cached_property
     def orders(self) -> DataFrame:

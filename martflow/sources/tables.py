@@ -95,3 +95,16 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Writes an intermediate result as Parquet under the shared root and reads it back.
+
+    Cuts the lineage like `checkpoint()`, but stores the rows columnar and
+    compressed, which matters for large intermediates read by several
+    branches of a plan; a lost executor re-reads the files instead of
+    recomputing the input.
+    """
+    path = f"{fresh_dir(spark, job)}/rows"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
