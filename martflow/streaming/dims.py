@@ -1,6 +1,11 @@
-"""Streaming dimensions from the dimension change stream.
+"""Streaming dimensions from the change streams.
 
-Each micro-batch first upserts the batch's trademark, category and SPU rows
+`start_dimension_stream` keeps plain dimensions (province, trademark,
+category, SPU, user) as keyed upsert tables: each micro-batch upserts the
+current version of every key it carries, and the table keeps the latest
+version across batches (envelope ts, then record_id).
+
+For the SKU dimension, each micro-batch first upserts the batch's trademark, category and SPU rows
 into their keyed tables, then denormalises the batch's SKU rows with the
 names those tables hold at that moment and upserts them.  A SKU row's names
 are therefore fixed when the row is processed: a later rename of its
@@ -25,10 +30,50 @@ NAME_TABLES = {
 }
 
 
+# Typed projection of each plain dimension from its current change rows.
+PROJECTIONS = {
+    "base_province": dims.province,
+    "base_trademark": dims.trademark,
+    "base_category3": dims.category3,
+    "spu_info": dims.spu,
+    "user_info": dims.user,
+}
+
+
 def _table(spark: SparkSession, root: str, name: str) -> sinks.KeyedTable:
     return sinks.KeyedTable(spark, f"{root}/{name}", keys=["id"], order=["env_ts", "record_id"])
 
 
+def dimension_batch(batch: DataFrame, batch_id: int, root: str, tables=tuple(PROJECTIONS)) -> None:
+    """Upserts one micro-batch's current rows of each dimension (idempotent per batch id)."""
+    spark = batch.sparkSession
+    cur = dims.current_rows(cdc.parse_envelopes(batch), list(tables)).persist()
+    try:
+        for table in tables:
+            rows = cur.where(F.col("table_name") == table)
+            typed = PROJECTIONS[table](rows).join(rows.select("id", "env_ts", "record_id"), "id")
+            store = _table(spark, root, table)
+            store.upsert(typed, batch_id)
+            maybe_compact(store, batch_id)
+    finally:
+        cur.unpersist()
+
+
+def start_dimension_stream(source: DataFrame, root: str, tables=tuple(PROJECTIONS),
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the given dimensions from a stream of change messages."""
+    writer = source.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(
+        **(trigger or {"availableNow": True})
+    )
+    return writer.foreachBatch(lambda batch, batch_id: dimension_batch(batch, batch_id, root, tables)).start()
+
+
+def dimension_result(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The stored dimension (None when the stream never saw the table)."""
+    current = _table(spark, root, table).read(before=2**31)
+    return None if current is None else current.select(*dims.DIMENSION_COLUMNS[table])
+
+
 def start_sku_dimension_stream(source: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     spark = source.sparkSession
 

@@ -204,3 +204,28 @@ def test_hourly_stream_resumes_after_stop(spark):
     got = sorted((str(r.dt), r.hr, r.dau) for r in dau_stream.hourly_result(spark, root).collect())
     times = logs.first_launch_times(logs.counted_launches(_all_lines(spark)))
     assert got == sorted((str(r.dt), r.hr, r.dau) for r in reports.dau_by_hour(times).collect())
+
+
+def test_dimension_stream_keeps_latest_versions(spark):
+    from martflow.operators import cdc, dims
+    from martflow.streaming import dims as dim_stream
+
+    segments = [
+        [(1, "2025-01-01T00:00:00", _env("base_province", "bootstrap-insert", {"id": 1, "name": "A", "area_code": "1"}, 1)),
+         (2, "2025-01-01T00:00:00", _env("base_trademark", "bootstrap-insert", {"tm_id": 5, "tm_name": "x"}, 1))],
+        [(3, "2025-01-02T00:00:00", _env("base_trademark", "update", {"tm_id": 5, "tm_name": "y"}, 3)),
+         (4, "2025-01-02T00:00:00", _env("base_province", "update", {}, 4)),
+         (5, "2025-01-02T00:00:00", _env("base_province", "delete", {"id": 1, "name": "A"}, 5))],
+        [(6, "2025-01-03T00:00:00", _env("base_trademark", "update", {"tm_id": 5, "tm_name": "old"}, 2))],  # late, older
+    ]
+    root = tempfile.mkdtemp(prefix="dims-")
+    topic = os.path.join(root, "topic")
+    _land(spark, topic, segments)
+    dim_stream.start_dimension_stream(topic_stream(spark, topic, segments_per_batch=1), root,
+                                      tables=("base_province", "base_trademark")).awaitTermination()
+    all_rows = _segment_frame(spark, [r for seg in segments for r in seg])
+    cur = dims.current_rows(cdc.parse_envelopes(all_rows))
+    for table, project in (("base_province", dims.province), ("base_trademark", dims.trademark)):
+        got = sorted(dim_stream.dimension_result(spark, root, table).collect())
+        assert got == sorted(project(cur).collect())
+    assert [r.tm_name for r in dim_stream.dimension_result(spark, root, "base_trademark").collect()] == ["y"]
