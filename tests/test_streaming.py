@@ -229,3 +229,16 @@ def test_dimension_stream_keeps_latest_versions(spark):
         got = sorted(dim_stream.dimension_result(spark, root, table).collect())
         assert got == sorted(project(cur).collect())
     assert [r.tm_name for r in dim_stream.dimension_result(spark, root, "base_trademark").collect()] == ["y"]
+
+
+def test_compaction_of_a_table_partitioned_by_day(spark):
+    root = tempfile.mkdtemp(prefix="compact-dt-")
+    table = sinks.KeyedTable(spark, root, keys=["dt", "mid"], order=["ts"], keep="first", partition_by=["dt"])
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    batches = [[(d1, "a", 5), (d2, "a", 9)], [(d1, "a", 3)], [(d2, "b", 1)], [(d1, "a", 4), (d2, "a", 2)]]
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "dt date, mid string, ts bigint"), i)
+        if i == 1:
+            table.compact(1)
+    got = sorted((str(r.dt), r.mid, r.ts) for r in table.read().collect())
+    assert got == [("2025-01-01", "a", 3), ("2025-01-02", "a", 2), ("2025-01-02", "b", 1)]
