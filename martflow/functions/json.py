@@ -23,10 +23,13 @@ def trimmed(text: Column | str) -> Column:
 def json_object(text: Column | str) -> Column:
     """VARIANT of a message that is a JSON object, else null.
 
-    Arrays, scalars, truncated text and nulls all give null.
+    Arrays, scalars, truncated text, text after the object and nulls all give null.
     """
     t = trimmed(text)
-    return F.when(t.startswith("{"), F.try_parse_json(t))
+    # The parser stops after one value, so the object is parsed as the first of two
+    # elements; a third one means that the text held more than the object.
+    listed = F.array(F.when(t.startswith("{"), F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))))
+    return F.transform(listed, lambda v: F.when(node(v, "$[2]").isNull(), node(v, "$[0]")))[0]
 
 
 def with_parsed(df: DataFrame, text_col: str = "value", name: str = "doc") -> DataFrame:

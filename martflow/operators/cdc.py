@@ -67,13 +67,14 @@ def _fast_parse(raw: DataFrame) -> DataFrame:
     )
 
 
-def accepted(env: DataFrame, types: Iterable[str] = ROW_TYPES) -> DataFrame:
-    """Envelopes of a row-bearing type whose data is a non-empty object."""
+def accepted(env: DataFrame, types: Iterable[str] | None = ROW_TYPES) -> DataFrame:
+    """Envelopes of the given types (any with None) whose data is a non-empty object."""
     table_is_text = J.is_string(J.node(F.col("doc"), "$.table"))
-    return env.where(F.col("type").isin(*types) & J.nonempty_object(F.col("data")) & table_is_text)
+    of_type = F.lit(True) if types is None else F.col("type").isin(*types)
+    return env.where(of_type & J.nonempty_object(F.col("data")) & table_is_text)
 
 
-def maxwell_route(raw: DataFrame, types: Iterable[str] = ROW_TYPES) -> DataFrame:
+def maxwell_route(raw: DataFrame, types: Iterable[str] | None = ROW_TYPES) -> DataFrame:
     """(record_id, table_name, type, topic, data): one routed row per message."""
     rows = accepted(_fast_parse(raw), types)
     return rows.select(
@@ -90,13 +91,13 @@ def allowlist_predicate(
     fact_types: Sequence[str] = ("bootstrap-insert",),
     dimensions: Sequence[str] = DIMENSION_TABLES,
 ) -> Column:
-    """Fact tables only from the given types; dimension tables from any row type."""
+    """Fact tables only from the given types; dimension tables with any type."""
     return (F.col("table_name").isin(*facts) & F.col("type").isin(*fact_types)) | F.col("table_name").isin(*dimensions)
 
 
 def allowlist_route(raw: DataFrame, **rules) -> DataFrame:
     """Maxwell routing restricted by `allowlist_predicate(**rules)`."""
-    return maxwell_route(raw).where(allowlist_predicate(**rules))
+    return maxwell_route(raw, types=None).where(allowlist_predicate(**rules))
 
 
 def canal_route(raw: DataFrame, types: Iterable[str] = CANAL_ROW_TYPES) -> DataFrame:

@@ -40,23 +40,3 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], rows: int |
            limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left join keeping every fact row; misses give nulls."""
     return fact.join(sized(dim, rows, limit), on, "left")
-
-
-def one_per_key(df: DataFrame, key: str, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """One row per key, for rows that share a key only as exact copies.
-
-    Only the keys are shuffled to find the repeated ones; rows with a unique
-    key pass through where they are, and only rows of repeated keys are
-    de-duplicated.  When the repeated keys are too many to broadcast, every
-    row is de-duplicated by a plain shuffle.
-    """
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    n = repeated.count()
-    if n == 0:
-        return df
-    if n > limit:
-        return df.dropDuplicates([key])
-    rep = F.broadcast(repeated)
-    singles = df.join(rep, key, "left_anti")
-    copies = df.join(rep, key, "left_semi").dropDuplicates([key])
-    return singles.unionByName(copies)

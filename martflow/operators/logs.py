@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from martflow.functions import json as J
 from martflow.functions import time as T
-from martflow.operators import joins
 
 # Launches that arrive this long or more after the start of their UTC day are
 # not counted for that day.
@@ -183,9 +182,8 @@ def route_lines(raw: DataFrame) -> DataFrame:
     """Collector routing: one row per record_id with its arrival day and route.
 
     Keeps the raw text unchanged in `value` for the archive and the topics.
-    Copies are dropped without shuffling the text of unique lines.
     """
-    lines = joins.one_per_key(raw.select("record_id", "arrival_ts", "value"), "record_id")
+    lines = raw.select("record_id", "arrival_ts", "value").dropDuplicates(["record_id"])
     parsed = parse_lines(lines)
     return parsed.select(
         "record_id",

@@ -110,26 +110,29 @@ def dim_user(spark: SparkSession, data_dir: str, as_of: _dt.date | str = L.DEFAU
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the landed tables.
 
-_DOCS_SQL = r"""
+_DATA_SQL = r"""
 WITH msgs AS (
   SELECT record_id, value FROM cdc_trade UNION ALL SELECT record_id, value FROM cdc_dim
 ), env AS (
   SELECT record_id, value::JSON AS doc FROM msgs
   WHERE json_valid(trim(value)) AND json_type(trim(value)) = 'OBJECT'
-), rows AS (
+), with_data AS (
   SELECT record_id, doc->>'table' AS table_name, doc->>'type' AS type, doc->'data' AS data,
          TRY_CAST((doc->>'ts') AS BIGINT) AS env_ts
   FROM env
   WHERE json_type(doc, '$.table') = 'VARCHAR'
-    AND (doc->>'type') IN ('insert', 'update', 'bootstrap-insert')
     AND json_type(doc, '$.data') = 'OBJECT' AND (doc->'data')::VARCHAR <> '{}'
 )
 """
 
+_DOCS_SQL = _DATA_SQL + """
+, rows AS (SELECT * FROM with_data WHERE type IN ('insert', 'update', 'bootstrap-insert'))
+"""
+
 ODS_MAXWELL_ROUTE_SQL = _DOCS_SQL + "SELECT record_id, 'ods_' || table_name AS topic, data::VARCHAR AS data FROM rows"
 
-CDC_ALLOWLIST_ROUTE_SQL = _DOCS_SQL + r"""
-SELECT record_id, table_name, type, 'ods_' || table_name AS topic, data::VARCHAR AS data FROM rows
+CDC_ALLOWLIST_ROUTE_SQL = _DATA_SQL + r"""
+SELECT record_id, table_name, type, 'ods_' || table_name AS topic, data::VARCHAR AS data FROM with_data
 WHERE (table_name IN ('order_info', 'order_detail') AND type = 'bootstrap-insert')
    OR table_name IN ('base_province', 'user_info', 'sku_info', 'base_trademark', 'base_category3', 'spu_info')
 """

@@ -37,8 +37,8 @@ def dau_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = materialize(spark, logs.checked_lines(read_table(spark, data_dir, "app_log")), "checked_lines")
     sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine")
     counted = logs.launches_from(checked).where(~F.col("late")).drop("late")
-    rows = logs.dau_rows(logs.first_launches(counted))
-    table = sinks.KeyedTable(spark, f"{root}/dau", keys=["dt", "mid"], order=["ts"], partition_by=["dt"])
+    rows = logs.dau_rows(logs.first_launches(counted), keep=("record_id",))
+    table = sinks.KeyedTable(spark, f"{root}/dau", keys=["dt", "mid"], order=["ts", "record_id"], keep="first", partition_by=["dt"])
     table.upsert(rows, batch_id=0)
     return table.read().select(*DAU_COLUMNS)
 

@@ -121,7 +121,7 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _publish(df: DataFrame, topic: str, root: str, key: str = "id") -> None:

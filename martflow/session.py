@@ -25,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = fresh_dir(spark, "package")
-    if "://" in target and not target.startswith("file:"):
+    if not target.startswith("file:") and not os.path.isdir(target):
         # Non-local shared storage: build the archive next to the driver instead.
         target = os.path.join(os.getcwd(), ".martflow-package")
         os.makedirs(target, exist_ok=True)

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from martflow.sources.tables import path_exists
 
 
 class KeyedTable:
@@ -43,25 +44,30 @@ class KeyedTable:
         self.order = list(order)
         self.keep = keep
         self.partition_by = list(partition_by)
+        self.schema = None
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
+        # A partitioned write of no rows leaves no file to tell the schema from.
+        self.schema = df.withColumn("batch_id", F.lit(0)).schema
+        self._write(df, f"{self.path}/batch_id={int(batch_id)}")
+
+    def _write(self, df: DataFrame, path: str) -> None:
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/batch_id={int(batch_id)}")
+        writer.parquet(path)
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return None
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
 
     def _latest_snapshot(self, before: int | None) -> int | None:
         """The newest compaction covering only batches before `before`."""
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/_snapshots")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.path}/_snapshots"):
             return None
+        marks = self.spark.read.parquet(f"{self.path}/_snapshots/*")
         if before is not None:
             marks = marks.where(F.col("upto") < before)
         return marks.agg(F.max("upto")).first()[0]
@@ -108,7 +114,7 @@ class KeyedTable:
         current = self.read(before=upto + 1)
         if current is None:
             return
-        current.write.mode("overwrite").parquet(f"{self.path}/snapshot_upto={int(upto)}")
+        self._write(current, f"{self.path}/snapshot_upto={int(upto)}")
         mark = self.spark.createDataFrame([(int(upto),)], "upto bigint")
         mark.write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto_{int(upto)}")
 
@@ -127,7 +133,8 @@ def write_topic(df: DataFrame, path: str, batch_id: int, topic_col: str = "topic
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """All messages published under a topic root: topic, key, value, batch_id."""
-    return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    schema = "key string, value string, batch_id int, topic string"
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
 
 
 def kafka_writer(df: DataFrame, servers: str, topic_col: str = "topic", key_col: str = "key",
@@ -159,8 +166,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100, max_
                 isolation: str = "NONE", properties: dict | None = None) -> None:
     """Appends rows over JDBC in batches over at most `max_partitions` connections.
 
-    Spark narrows to `numPartitions` only at the write, so the work before it
-    keeps its full parallelism.
+    Spark narrows to `numPartitions` without a shuffle, which also narrows the last
+    stage of the work before it; store costly results first.
     """
     (
         df.write.mode("append")

@@ -89,10 +89,17 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at a path, in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of a job under the shared root."""
     path = f"{shared_root(spark)}/martflow/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
+    # Without a scheme, a cluster's path is in its default store, not on the driver's disk.
+    if path.startswith("file:") or path.startswith("/") and spark.sparkContext.master.startswith("local"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from martflow.sources.tables import MESSAGE_SCHEMA, SCHEMAS
 
 
+# Bits of a record's position that hold the offset; the partition stands above them.
+OFFSET_BITS = 44
+
+
 def topic_stream(spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA,
                  segments_per_batch: int | None = None) -> DataFrame:
     """A folder of Parquet segments as a stream, oldest segment first."""
@@ -32,7 +36,8 @@ def table_stream(spark: SparkSession, path: str, table: str, segments_per_batch:
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic as a stream of messages (needs the Kafka connector).
 
-    Offsets become record positions; the checkpoint, not an external store,
+    A record's position joins its partition and its offset, as offsets repeat across
+    partitions.  The checkpoint, not an external store,
     remembers how far the job has read.
     """
     raw = (
@@ -43,7 +48,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
         .load()
     )
     return raw.select(
-        F.col("offset").alias("record_id"),
+        F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS).bitwiseOR(F.col("offset")).alias("record_id"),
         F.col("partition").alias("kafka_partition"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("value").cast("string").alias("value"),

@@ -76,12 +76,19 @@ def daily_result(spark: SparkSession, root: str) -> DataFrame:
     return dau_table(spark, root).read().drop("record_id")
 
 
+def _with_day(launches: DataFrame) -> DataFrame:
+    """Adds `day_start`, which drives the watermark: the day of the launch, but none after its arrival.
+
+    So a device whose clock runs ahead doesn't make other devices' launches late.
+    """
+    arrived = T.day_start_ms(F.unix_millis("arrival_ts"))
+    return launches.withColumn("day_start", F.timestamp_millis(F.least(T.day_start_ms(F.col("ts")), arrived)))
+
+
 def first_launch_state(lines: DataFrame) -> DataFrame:
     """Update-mode aggregate: current first launch per (day, device)."""
-    counted = logs.counted_launches(lines)
-    keyed = counted.withColumn("day_start", F.timestamp_millis(T.day_start_ms(F.col("ts"))))
     return (
-        keyed.withWatermark("day_start", DAY_STATE_DELAY)
+        _with_day(logs.counted_launches(lines)).withWatermark("day_start", DAY_STATE_DELAY)
         .groupBy("day_start", "dt", "mid")
         .agg(F.min(F.struct("ts", "record_id")).alias("f"))
         .select("dt", "mid", "f.ts", "f.record_id")
@@ -111,9 +118,8 @@ def hourly_result(spark: SparkSession, root: str) -> DataFrame:
 
 def start_batch_count(source: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Counts devices seen for the first time that day, per micro-batch."""
-    counted = logs.counted_launches(source)
-    keyed = counted.withColumn("day_start", F.timestamp_millis(T.day_start_ms(F.col("ts"))))
-    firsts = keyed.withWatermark("day_start", DAY_STATE_DELAY).dropDuplicates(["day_start", "mid"])
+    keyed = _with_day(logs.counted_launches(source))
+    firsts = keyed.withWatermark("day_start", DAY_STATE_DELAY).dropDuplicates(["day_start", "dt", "mid"])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.agg(F.count(F.lit(1)).alias("new_devices")).select(
