@@ -27,7 +27,7 @@ ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: The pre-tokenizer's pattern of byte-level vocabularies of this family.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Chunks whose ids a worker keeps; a full memory is emptied and fills again.
-KEPT_CHUNKS = 700_000
+KEPT_CHUNKS = 250_000
 LONGEST_KEPT_CHUNK = 64
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.ngrams import count_trigrams
-from martflow.llm.tables import fraction
+from martflow.llm.tables import fraction, slices
 
 BUCKETS = 4096
 UNDETERMINED = "und"
@@ -81,7 +81,7 @@ def train_languages(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, each / n))])[F.col("lang")] if sizes else F.lit(0.0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for first, counts in count_trigrams(batch.column(1), BUCKETS):
                 rows = [counts_of.astype("<i4").tobytes() for counts_of in counts]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())], ["lang", "counts"])
@@ -104,7 +104,7 @@ def identify(docs: DataFrame, model: LanguageModel, reject_below: float = 0.2, l
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, scores, rejected = [], [], []
             for first, counts in count_trigrams(batch.column(at), BUCKETS):
                 found = model.vectors(counts) @ model.centroids.T if len(model.names) else np.zeros((len(counts), 1))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import fraction
+from martflow.llm.tables import fraction, slices
 
 #: Kinds of bytes: 0 small letters and all beyond ASCII, 1 capitals, 2 digits, 3 spaces, 4 line breaks, 5 signs.
 BYTES = np.zeros(256, np.uint8)
@@ -131,7 +131,7 @@ def _described(docs: DataFrame) -> DataFrame:
     text, source, lang = (F.col(c).cast("string") if c in docs.columns else F.lit(None).cast("string") for c in ("text", "source", "lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [describe(*row) for row in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "numbers"])
 
@@ -164,7 +164,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     places = {c: docs.columns.index(c) for c in ("text", "source", "lang") if c in docs.columns}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             if batch.num_rows:
                 columns = [batch.column(places[c]).to_pylist() if c in places else [None] * batch.num_rows for c in ("text", "source", "lang")]
                 scores = model.score(np.array([describe(*row) for row in zip(*columns)]))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.components import connected
 from martflow.llm.shingles import min_hashes, shingle_sets
-from martflow.llm.tables import fraction, store
+from martflow.llm.tables import fraction, slices, store
 
 HASHES = 128
 # Buckets up to this size are compared in full.
@@ -48,7 +48,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
     """Per document its set of shingles and the min-hashes of that."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for first, sets in shingle_sets(batch.column(1), words):
                 real = [i for i, one in enumerate(sets) if len(one)]
                 hashes = np.zeros((len(sets), HASHES), np.uint32)
@@ -80,7 +80,7 @@ def _compare_buckets(threshold: float):
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / HASHES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for members, briefs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 rows = np.frombuffer(b"".join(briefs), np.uint8).reshape(len(members), HASHES)

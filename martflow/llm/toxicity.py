@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import fraction, store
+from martflow.llm.tables import fraction, slices, store
 
 #: Words by group, in English, French, German and Spanish.
 INSULTS = frozenset(
@@ -95,7 +95,7 @@ def learn_lexicon(labelled: DataFrame, strength: float = 30.0, most: int = 5000)
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             seen, toxic = Counter(), Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 held = set().union(*[terms(word.strip(EDGES)) for word in set((text or "").lower().split())])
@@ -118,7 +118,7 @@ def learn_lexicon(labelled: DataFrame, strength: float = 30.0, most: int = 5000)
 
 def _described(docs: DataFrame, learned: frozenset[str], kept: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [describe(text, learned) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], [kept, "numbers"])
 
