@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: The pre-tokenizer's pattern of byte-level vocabularies of this family.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Chunks whose ids a worker keeps; a full memory is emptied and fills again.
-KEPT_CHUNKS = 250_000
+KEPT_CHUNKS = 600_000
 LONGEST_KEPT_CHUNK = 64
 
 
@@ -83,46 +83,45 @@ class Vocabulary(dict):
         across it would have come first if its rank is lower; on a tie, the merge
         further left comes first.
         """
-        known = self.beside.get((left, right))
-        if known is not None:
-            return known
-        pair, before, apart = (left, right), float("inf"), True
-        while apart:
+        before = float("inf")
+        while True:
             rank = self.rank.get((left, right))
             if rank is not None and rank < before:
-                apart = False
-                break
+                return False
             made_left, made_right = self.made.get(left), self.made.get(right)
             if made_left is None and made_right is None:
-                break
+                return True
             if made_right is None or made_left is not None and made_left[0] > made_right[0]:
                 before, left = made_left[0], made_left[2]
             else:
                 before, right = made_right[0] + 0.5, made_right[1]
-        self.beside[pair] = apart
-        return apart
 
     def word(self, word: bytes) -> list[int]:
         """The ids of one word of the pre-tokenizer."""
-        last: list[tuple[int, int]] = [(-1, 0)] * (len(word) + 1)
-        done = 0
+        tokens, lengths = [0] * (len(word) + 1), [0] * (len(word) + 1)
+        known, done = self.beside, 0
         for end, (token, length) in self.suffixes.iter(word.decode("latin-1")):
-            end += 1
-            if done == end:
+            if done > end:
                 continue
-            before = last[end - length][0]
-            if end == length or before >= 0 and self.stand_apart(before, token):
-                last[end], done = (token, length), end
+            start = end + 1 - length
+            if start:
+                pair = tokens[start], token
+                apart = known.get(pair)
+                if apart is None:
+                    apart = known[pair] = self.stand_apart(*pair)
+                if not apart:
+                    continue
+            done = end + 1
+            tokens[done], lengths[done] = token, length
         ids, at = [], len(word)
         while at:
-            token, length = last[at]
-            ids.append(token)
-            at -= length
+            ids.append(tokens[at])
+            at -= lengths[at]
         return ids[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
         ids = b""
-        for word in regex.findall(WORDS, chunk):
+        for word in WORDS.findall(chunk):
             known = self.words.get(word)
             if known is None:
                 found = self.word(word.encode())

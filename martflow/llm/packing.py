@@ -27,7 +27,7 @@ from martflow.llm.tables import store
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first long, last long, sequence long, each int, at long"
 # Words whose ids a worker keeps; a full memory is emptied and fills again.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 500_000
 LONGEST_KEPT_WORD = 64
 # Up to here, Latin letters have composed forms only and a lower case of their own.
 LATIN_END = "\u0130"
