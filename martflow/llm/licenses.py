@@ -55,17 +55,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     `digest` is that of the whole canonical text and `license` the known licence with
     the same one, or null.  `notices` lists the licences whose text or notice makes up a
     line of the document.  `known` has license and text.  A null text counts as empty;
-    texts without words match nothing, and repeated rows stay repeated.
+    texts without words match nothing.  Repeated rows stay repeated, and rows that share an
+    id share their notices.
     """
     digests = known_digests(usual_licenses(docs) if known is None else known).where(F.col("digest") != F.sha2(F.lit(""), 256))
     if digests.count() <= BROADCAST_ROWS:
         digests = F.broadcast(digests)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), text.alias("text"))
-    whole = rows.select("row", "doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(digests, "digest", "left")
-    lines = rows.select("row", F.explode(F.split("text", "\n")).alias("line"))
+    rows = docs.select("doc_id", text.alias("text"))
+    whole = rows.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).join(digests, "digest", "left")
+    lines = rows.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     found = (
-        lines.select("row", F.sha2(canonical(F.col("line")), 256).alias("digest")).join(digests, "digest")
-        .groupBy("row").agg(F.array_sort(F.collect_set("license")).alias("notices"))
+        lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest")).join(digests, "digest")
+        .groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("notices"))
     )
-    return whole.join(found, "row", "left").select("doc_id", "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+    return whole.join(found, "doc_id", "left").select("doc_id", "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
