@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import store
-
 
-def connected(edges: DataFrame, job: str) -> DataFrame:
+def connected(edges: DataFrame, job: str, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(id, group) of every id in `edges` (a, b); a group is named by one of its ids.
 
     In each turn every id joins its smallest neighbour, and edges within the new groups
-    go; chains and stars shrink fast.  No step gathers a group in one place.
+    go; chains and stars shrink fast.  No step gathers a group in one place.  `store`
+    writes the tables of each turn, and the result.
     """
     edges = store(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), job)
     groups = None

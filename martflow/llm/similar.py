@@ -13,7 +13,7 @@ compared exactly, each pair once, in blocks, so no large group is one task's wor
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.components import connected
 from martflow.llm.shingles import min_hashes, shingle_sets
-from martflow.llm.tables import fraction, slices, store
+from martflow.llm.tables import fraction, scratch, slices, store
 
 HASHES = 128
 # Buckets up to this size are compared in full.
@@ -44,25 +44,24 @@ def runs_needed(threshold: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(parted)))
 
 
-def sketch(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set of shingles and the min-hashes of that."""
+def shingled(docs: DataFrame, words: int, hashes: int = 0) -> DataFrame:
+    """Per document its set of shingles and, if asked for, some min-hashes of that."""
+    names = ["doc_id", "shingles", "hashes"][: 3 if hashes else 2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for first, sets in shingle_sets(batch.column(1), words):
-                real = [i for i, one in enumerate(sets) if len(one)]
-                hashes = np.zeros((len(sets), HASHES), np.uint32)
-                if real:
-                    hashes[real] = min_hashes([sets[i] for i in real], HASHES)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, len(sets)), pa.array([one.tobytes() for one in sets], pa.binary()),
-                        pa.ListArray.from_arrays(np.arange(0, hashes.size + 1, HASHES, dtype=np.int32), hashes.view(np.int32).ravel()),
-                    ],
-                    ["doc_id", "shingles", "hashes"],
-                )
+                columns = [batch.column(0).slice(first, len(sets)), pa.array([one.tobytes() for one in sets], pa.binary())]
+                if hashes:
+                    real = [i for i, one in enumerate(sets) if len(one)]
+                    found = np.zeros((len(sets), hashes), np.uint32)
+                    if real:
+                        found[real] = min_hashes([sets[i] for i in real], hashes)
+                    columns.append(pa.ListArray.from_arrays(np.arange(0, found.size + 1, hashes, dtype=np.int32), found.view(np.int32).ravel()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles binary, hashes array<int>")
+    kinds = {"doc_id": "long", "shingles": "binary", "hashes": "array<int>"}
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(f"{name} {kinds[name]}" for name in names))
 
 
 def _split(rows: DataFrame, threshold: float) -> DataFrame:
@@ -94,10 +93,11 @@ def _compare_buckets(threshold: float):
     return run
 
 
-def candidate_links(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
+def candidate_links(texts: DataFrame, threshold: float, recall: float, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links (a, b) that hang together all texts that may be similar.
 
-    `texts` has id, hashes and brief, the last byte of each hash.
+    `texts` has id, hashes and brief, the last byte of each hash.  `store` writes the
+    tables that the links are read from.
     """
     runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(threshold, recall))))
     hashes = texts.select("id", "hashes")
@@ -186,36 +186,43 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     have one group, named by the smallest doc_id in it.  Texts without words, null ones
     too, have no links and a group of their own.  Repeated rows count as copies.
     """
-    columns = ["doc_id", "row", "digest", "shingles", "hashes"]
-    sketches = sketch(docs, words).withColumn("row", F.monotonically_increasing_id()).withColumn("digest", F.md5("shingles"))
-    sketches = store(sketches.select(columns), "sketches")
-    worded = sketches.where(F.length("shingles") > 0)
+    with scratch(docs.sparkSession) as store_for_now:
+        found = store(_linked(docs, threshold, words, recall, store_for_now), "similar")
+    first = found.groupBy("name").agg(F.min("doc_id").alias("group"))
+    return found.join(first, "name").select("doc_id", "group", "n_links")
+
+
+def _linked(docs: DataFrame, threshold: float, words: int, recall: float, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Per document a `name` that its group shares, and `n_links`."""
+    digest = F.md5("shingles").alias("digest")
+    sketches = shingled(docs, words, HASHES).select("doc_id", F.monotonically_increasing_id().alias("row"), digest, "hashes", (F.length("shingles") > 0).alias("worded"))
+    sketches = store(sketches, "sketches")
+    worded = sketches.where("worded")
     copies = store(worded.groupBy("digest").agg(F.min("row").alias("id"), F.count("*").alias("copies")), "copies")
     # One text stands for all with the same shingles.
-    different = worded.withColumnRenamed("row", "id").join(copies.select("id", "copies"), "id")
+    different = worded.select(F.col("row").alias("id"), "hashes").join(copies.select("id"), "id")
     brief = F.unhex(F.array_join(F.transform("hashes", lambda x: F.substring(F.lpad(F.hex(x), 8, "0"), -2, 2)), ""))
-    links = candidate_links(different.select("id", "hashes", brief.alias("brief")), threshold, recall)
-    groups = connected(links, "candidate_groups")
+    links = candidate_links(different.withColumn("brief", brief), threshold, recall, store)
+    groups = connected(links, "candidate_groups", store)
     sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    rows = (
-        groups.join(sizes, "group").withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .join(different.select("id", "copies", "shingles"), "id")
-    )
     # Small groups share cells; a large one has a cell for each two of its blocks.
     shared = F.pmod(F.xxhash64("group"), F.lit(max(1, groups.count() // BLOCK)))
     cell = F.when(F.col("blocks") == 1, shared).otherwise(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")))
+    members = (
+        groups.join(sizes, "group").join(copies, "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("cell", cell).drop("blocks")
+    )
+    # Sets of shingles are as large as the texts, so they are made again here rather than stored.
+    sets = shingled(docs, words).select(digest, "shingles").dropDuplicates(["digest"])
     compared = store(
-        rows.withColumn("cell", cell).drop("blocks").groupBy("cell").applyInArrow(_compare_exactly(threshold), "id long, first long, links long"),
+        members.join(sets, "digest").drop("digest").groupBy("cell").applyInArrow(_compare_exactly(threshold), "id long, first long, links long"),
         "compared",
     )
     linked = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    names = connected(compared.select(F.col("id").alias("a"), F.col("first").alias("b")), "groups")
-    found = store(
+    names = connected(compared.select(F.col("id").alias("a"), F.col("first").alias("b")), "groups", store)
+    return (
         sketches.select("doc_id", "row", "digest").join(copies, "digest", "left").join(linked, "id", "left").join(names, "id", "left")
-        .select("doc_id", F.coalesce("group", "id", "row").alias("name"), (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links")),
-        "similar",
+        .select("doc_id", F.coalesce("group", "id", "row").alias("name"), (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
     )
-    first = found.groupBy("name").agg(F.min("doc_id").alias("group"))
-    return found.join(first, "name").select("doc_id", "group", "n_links")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.sources.tables import fresh_dir
@@ -17,9 +18,29 @@ def store(df: DataFrame, job: str) -> DataFrame:
     Cuts the lineage: a lost executor makes Spark read the files again, and
     branches that share the table don't compute it twice.
     """
-    path = f"{fresh_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, fresh_dir(df.sparkSession, job))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a `store` for tables that only the `with` block reads; they are removed at its end."""
+    made: list[str] = []
+
+    def store_for_now(df: DataFrame, job: str) -> DataFrame:
+        made.append(fresh_dir(spark, job))
+        return _written(df, made[-1])
+
+    try:
+        yield store_for_now
+    finally:
+        for folder in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def fraction(key: Column, seed: int = 0) -> Column:
