@@ -8,6 +8,7 @@ learned for each length.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,8 +35,10 @@ class LanguageModel(NamedTuple):
     typical: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        found = np.log1p(counts).astype(np.float32) * self.weights
-        return found / np.maximum(np.sqrt((found**2).sum(axis=1, keepdims=True)), 1e-12)
+        found = np.log1p(counts, dtype=np.float32)
+        found *= self.weights
+        found /= np.maximum(np.sqrt(np.einsum("ij,ij->i", found, found)), 1e-12)[:, None]
+        return found
 
 
 def _band(counts: np.ndarray) -> np.ndarray:
@@ -83,11 +86,13 @@ def train_languages(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for first, counts in count_trigrams(batch.column(1), BUCKETS):
-                rows = [counts_of.astype("<i4").tobytes() for counts_of in counts]
+                rows = [zlib.compress(counts_of.astype("<i4").tobytes(), 1) for counts_of in counts]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())], ["lang", "counts"])
 
     chosen = known.where(fraction(F.col("doc_id")) < share).select("lang", "text").mapInArrow(count, "lang string, counts binary").toArrow()
-    counts = np.frombuffer(b"".join(chosen["counts"].to_pylist()), "<i4").reshape(-1, BUCKETS)
+    counts = np.empty((len(chosen), BUCKETS), np.int32)
+    for row, packed in zip(counts, chosen["counts"]):
+        row[:] = np.frombuffer(zlib.decompress(packed.as_py()), "<i4")
     return fit_languages(chosen["lang"].to_pylist(), counts)
 
 
