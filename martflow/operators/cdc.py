@@ -133,10 +133,11 @@ def envelope_rejects(raw: DataFrame, source: str) -> DataFrame:
     )
 
 
-def table_rows(env: DataFrame, table: str | None = None, types: Iterable[str] = ROW_TYPES) -> DataFrame:
+def table_rows(env: DataFrame, table: str | None = None, types: Iterable[str] = ROW_TYPES,
+               keep: Sequence[str] = ()) -> DataFrame:
     """Accepted rows with their whole-number key `id` (rows without one dropped).
 
-    Columns: table_name, id, record_id, env_ts, type, data.
+    Columns: table_name, id, record_id, env_ts, type, data, and those in `keep`.
     """
     rows = accepted(env, types)
     if table is not None:
@@ -145,7 +146,7 @@ def table_rows(env: DataFrame, table: str | None = None, types: Iterable[str] =
     for name, path in KEY_FIELDS.items():
         key = F.when(F.col("table_name") == name, J.whole_number(F.col("data"), f"$.{path}")).otherwise(key)
     rows = rows.withColumn("_id", J.whole_number(F.col("data"), "$.id"))
-    return rows.select("table_name", key.alias("id"), "record_id", "env_ts", "type", "data").where(
+    return rows.select("table_name", key.alias("id"), "record_id", "env_ts", "type", "data", *keep).where(
         F.col("id").isNotNull()
     )
 
@@ -173,17 +174,13 @@ def current_versions(rows: DataFrame, keys: Sequence[str] = ("table_name", "id")
     return rows.groupBy(*keys).agg(pick).select(*keys, "_v.*")
 
 
-def first_and_current_versions(rows: DataFrame, keys: Sequence[str] = ("table_name", "id")) -> DataFrame:
-    """Both the first and the current version of each key, from one aggregate.
+def first_or_current_key(current: Column) -> Column:
+    """A sort key whose smallest value marks the current version where `current` holds, else the first."""
+    def turned(c: str) -> Column:
+        # All bits turned, larger numbers sort first, and none overflows.
+        return F.when(current, F.bitwise_not(c)).otherwise(F.col(c))
 
-    Columns: the keys, `first` and `current` (structs of the other columns).
-    One shuffle serves readers of either version.
-    """
-    payload = F.struct(*[c for c in rows.columns if c not in keys])
-    return rows.groupBy(*keys).agg(
-        F.min_by(payload, _first_key()).alias("first"),
-        F.max_by(payload, _last_key()).alias("current"),
-    )
+    return F.struct(F.col("env_ts").isNull(), turned("env_ts"), turned("record_id"))
 
 
 def current_state(env: DataFrame) -> DataFrame:

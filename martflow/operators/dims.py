@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
@@ -53,21 +53,28 @@ def province(cur: DataFrame) -> DataFrame:
     )
 
 
-def user(cur: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
-    d = F.col("data")
-    base = _of(cur, "user_info").select(
-        "id",
+def user_fields(d: Column) -> list[Column]:
+    """Typed fields of a user's row."""
+    return [
         J.field(d, "$.user_level").alias("user_level"),
         L.birthday_date(J.field(d, "$.birthday")).alias("birthday"),
         J.field(d, "$.gender").alias("gender"),
-    )
-    return base.select(
-        "*",
+    ]
+
+
+def labelled_users(users: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
+    """The user dimension from typed users: age group on the day `as_of`, and gender label."""
+    return users.select(
+        "id", "user_level", "birthday", "gender",
         L.age_group(F.col("birthday"), as_of).alias("age_group"),
         L.gender_label(F.col("gender")).alias("gender_name"),
     )
 
 
+def user(cur: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
+    return labelled_users(_of(cur, "user_info").select("id", *user_fields(F.col("data"))), as_of)
+
+
 def trademark(cur: DataFrame) -> DataFrame:
     return _of(cur, "base_trademark").select("id", J.field(F.col("data"), "$.tm_name").alias("tm_name"))
 
@@ -98,11 +105,16 @@ def sku_base(cur: DataFrame) -> DataFrame:
 
 def sku(cur: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
     """SKU rows with trademark, category and SPU names; misses give nulls."""
-    sizes = sizes or {}
-    tm = trademark(cur).select(F.col("id").alias("tm_id"), "tm_name")
-    c3 = category3(cur).select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name"))
-    sp = spu(cur).select(F.col("id").alias("spu_id"), "spu_name")
-    out = sku_base(cur)
+    return named_skus(sku_base(cur), trademark(cur), category3(cur), spu(cur), sizes or {})
+
+
+def named_skus(skus: DataFrame, trademarks: DataFrame, categories: DataFrame, spus: DataFrame,
+               sizes: dict[str, int]) -> DataFrame:
+    """SKUs with the names that the three name tables hold; `sizes` are those tables' row counts."""
+    tm = trademarks.select(F.col("id").alias("tm_id"), "tm_name")
+    c3 = categories.select(F.col("id").alias("category3_id"), F.col("name").alias("category3_name"))
+    sp = spus.select(F.col("id").alias("spu_id"), "spu_name")
+    out = skus
     out = joins.lookup(out, tm, "tm_id", sizes.get("base_trademark"))
     out = joins.lookup(out, c3, "category3_id", sizes.get("base_category3"))
     out = joins.lookup(out, sp, "spu_id", sizes.get("spu_info"))

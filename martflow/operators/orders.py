@@ -2,8 +2,9 @@
 
 Orders, lines and users come from the same change stream.  Each order and
 line id takes its first version (smallest envelope ts, then record_id) and
-each user its current one; all three are versioned in one aggregate, whose
-shuffle Spark reuses for every branch that reads it.
+each user its current one.  A job names the tables it needs; their rows are
+typed first and then versioned in one aggregate, so that only typed fields
+of those tables are shuffled.
 
 The first-order flag is computed without gathering a buyer's orders: an
 aggregate per user (combined map-side, so a buyer with a third of all orders
@@ -14,13 +15,15 @@ skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
 from martflow.functions import time as T
 from martflow.functions.money import MONEY
-from martflow.operators import cdc, joins
+from martflow.operators import cdc, dims, joins
 
 ORDER_COLUMNS = [
     "id", "province_id", "order_status", "user_id", "final_total_amount", "benefit_reduce_amount",
@@ -34,23 +37,9 @@ DWD_ORDER_COLUMNS = ORDER_COLUMNS + [
 DWD_LINE_COLUMNS = LINE_COLUMNS + ["spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"]
 
 
-def trade_versions(env: DataFrame) -> DataFrame:
-    """First and current versions of orders, lines and users in one aggregate."""
-    rows = cdc.table_rows(env).where(F.col("table_name").isin("order_info", "order_detail", "user_info"))
-    return cdc.first_and_current_versions(rows)
-
-
-def used_versions(versions: DataFrame) -> DataFrame:
-    """First version of orders and lines, current version of users, one row per key."""
-    pick = F.when(F.col("table_name") == "user_info", F.col("current")).otherwise(F.col("first"))
-    return versions.select("table_name", "id", pick.alias("v")).select("table_name", "id", "v.*")
-
-
-def typed_orders(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    d = F.col("data")
-    return versions.where(F.col("table_name") == "order_info").select(
-        "id",
-        *keep,
+def order_fields(d: Column) -> list[Column]:
+    """Typed fields of an order's row."""
+    return [
         J.whole_number(d, "$.province_id").alias("province_id"),
         J.field(d, "$.order_status").alias("order_status"),
         J.whole_number(d, "$.user_id").alias("user_id"),
@@ -61,30 +50,59 @@ def typed_orders(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         T.utc_wall_clock(J.field(d, "$.expire_time")).alias("expire_time"),
         T.utc_wall_clock(J.field(d, "$.create_time")).alias("create_time"),
         T.utc_wall_clock(J.field(d, "$.operate_time")).alias("operate_time"),
-    )
+    ]
 
 
-def typed_lines(versions: DataFrame) -> DataFrame:
-    d = F.col("data")
-    return versions.where(F.col("table_name") == "order_detail").select(
-        "id",
+def line_fields(d: Column) -> list[Column]:
+    """Typed fields of an order line's row."""
+    return [
         J.whole_number(d, "$.order_id").alias("order_id"),
         J.whole_number(d, "$.sku_id").alias("sku_id"),
         J.money(d, "$.order_price").alias("order_price"),
         J.whole_number(d, "$.sku_num").alias("sku_num"),
         J.field(d, "$.sku_name").alias("sku_name"),
         T.utc_wall_clock(J.field(d, "$.create_time")).alias("create_time"),
+    ]
+
+
+FIELDS = {"order_info": order_fields, "order_detail": line_fields, "user_info": dims.user_fields}
+
+
+def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return rows.where(F.col("table_name") == "order_info").select("id", *keep, *order_fields(F.col("data")))
+
+
+def typed_lines(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return rows.where(F.col("table_name") == "order_detail").select("id", *keep, *line_fields(F.col("data")))
+
+
+def used_versions(env: DataFrame, tables: Sequence[str] = tuple(FIELDS)) -> DataFrame:
+    """One typed version per key of `tables`: the first of orders and lines, the current of users.
+
+    Columns: table_name, id and one struct of typed fields per table, null in other tables' rows.
+    """
+    rows = cdc.table_rows(env).where(F.col("table_name").isin(*tables))
+    typed = [F.when(F.col("table_name") == t, F.struct(*FIELDS[t](F.col("data")))).alias(t) for t in tables]
+    key = cdc.first_or_current_key(F.col("table_name") == "user_info")
+    return (
+        rows.groupBy("table_name", "id").agg(F.min_by(F.struct(*typed), key).alias("v"))
+        .select("table_name", "id", "v.*")
     )
 
 
+def versions_of(versions: DataFrame, table: str) -> DataFrame:
+    """One table's rows of `used_versions`: its key and its typed fields."""
+    return versions.where(F.col("table_name") == table).select("id", f"{table}.*")
+
+
 def first_order_ids(orders: DataFrame) -> DataFrame:
-    """(user_id, first_order_id): each buyer's earliest order by create_time, then id."""
+    """(user_id, first_order_id, first_order_time): each buyer's earliest order by create_time, then id."""
     first = F.min(F.struct(F.col("create_time").isNull(), F.col("create_time"), F.col("id")))
     return (
         orders.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(first.alias("f"))
-        .select("user_id", F.col("f.id").alias("first_order_id"))
+        .select("user_id", F.col("f.id").alias("first_order_id"), F.col("f.create_time").alias("first_order_time"))
     )
 
 
@@ -96,8 +114,12 @@ def flag_first_orders(orders: DataFrame, firsts: DataFrame | None = None) -> Dat
 
 
 def user_status(firsts: DataFrame) -> DataFrame:
-    """(user_id, if_consumed, first_order_id): the buyer-status table."""
-    return firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id")
+    """(user_id, if_consumed, first_order_id, first_order_time): the buyer-status table."""
+    return firsts.select("user_id", F.lit("1").alias("if_consumed"), "first_order_id", "first_order_time")
+
+
+# How the buyer-status table picks among a buyer's first orders of several batches.
+STATUS_ORDER = ("first_order_time", "first_order_id")
 
 
 def with_time_parts(orders: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Queries take (spark, data_dir) and read `cdc_trade`, `cdc_dim` and
 `cdc_canal` from `data_dir`.  Maxwell-style messages of `cdc_trade` and
 `cdc_dim` form one topic.
+
+Routes and dimensions run as streams over the landed tables.  Each takes the folder `root`
+of an earlier run, to go on from where that run stopped; without one it starts anew.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from martflow.functions import labels as L
 from martflow.operators import cdc, dims
 from martflow.sources import sinks
 from martflow.sources.tables import fresh_dir, read_table
+from martflow.sources.topics import landed_stream
+from martflow.streaming import dims as dim_stream
 
 
 def maxwell_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,26 +28,32 @@ def maxwell_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cdc_trade").unionByName(read_table(spark, data_dir, "cdc_dim"))
 
 
-def _publish_and_read(spark: SparkSession, routed: DataFrame, job: str, key_cols: list[str]) -> DataFrame:
-    """Publishes routed rows to their topics and returns what was published."""
-    root = f"{fresh_dir(spark, job)}/topics"
-    msgs = routed.select("topic", F.to_json(F.struct(*key_cols)).alias("key"), F.col("data").alias("value"))
-    sinks.write_topic(msgs, root, batch_id=0)
-    return sinks.read_topic(spark, root)
+def _publish(spark: SparkSession, source: DataFrame, route, key_cols: list[str], root: str) -> DataFrame:
+    """Publishes a stream's routed rows to their topics and returns all that was published under `root`."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        routed = route(batch)
+        msgs = routed.select("topic", F.to_json(F.struct(*key_cols)).alias("key"), F.col("data").alias("value"))
+        sinks.write_topic(msgs, f"{root}/topics", batch_id)
+
+    writer = source.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+    writer.foreachBatch(each_batch).start().awaitTermination()
+    return sinks.read_topic(spark, f"{root}/topics")
 
 
-def ods_maxwell_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def ods_maxwell_route(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Routes Maxwell rows to ods_<table> topics; returns (record_id, topic, data)."""
-    routed = cdc.maxwell_route(maxwell_topic(spark, data_dir))
-    published = _publish_and_read(spark, routed, "ods_maxwell_route", ["record_id"])
+    source = landed_stream(spark, data_dir, "cdc_trade").unionByName(landed_stream(spark, data_dir, "cdc_dim"))
+    root = root or fresh_dir(spark, "ods_maxwell_route")
+    published = _publish(spark, source, cdc.maxwell_route, ["record_id"], root)
     key = F.from_json("key", "record_id bigint")
     return published.select(key["record_id"].alias("record_id"), "topic", F.col("value").alias("data"))
 
 
-def ods_canal_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def ods_canal_route(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Routes each element of Canal INSERT messages to ods_<table> topics."""
-    routed = cdc.canal_route(read_table(spark, data_dir, "cdc_canal"))
-    published = _publish_and_read(spark, routed, "ods_canal_route", ["record_id", "pos"])
+    source = landed_stream(spark, data_dir, "cdc_canal")
+    root = root or fresh_dir(spark, "ods_canal_route")
+    published = _publish(spark, source, cdc.canal_route, ["record_id", "pos"], root)
     key = F.from_json("key", "record_id bigint, pos int")
     return published.select(
         key["record_id"].alias("record_id"), key["pos"].alias("pos"), "topic", F.col("value").alias("data")
@@ -70,41 +81,43 @@ def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_state(cdc.parse_envelopes(maxwell_topic(spark, data_dir)))
 
 
-def _dimension_job(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
-    """Upserts a dimension into its keyed table and returns the stored rows."""
-    table = sinks.KeyedTable(spark, f"{fresh_dir(spark, job)}/table", keys=["id"])
-    table.upsert(rows, batch_id=0)
-    return table.read().select(*rows.columns)
-
-
-def _dim_snapshot(spark: SparkSession, data_dir: str, table: str = "cdc_dim", tables=None) -> dims.DimensionSnapshot:
-    return dims.DimensionSnapshot(spark, cdc.parse_envelopes(read_table(spark, data_dir, table)), tables)
+def _keep_dimensions(spark: SparkSession, data_dir: str, source: str, tables: tuple[str, ...],
+                     root: str | None) -> str:
+    """Upserts the dimensions' landed changes into keyed tables; returns the folder that holds them."""
+    root = root or fresh_dir(spark, f"dimension_{tables[0]}")
+    dim_stream.start_dimension_stream(landed_stream(spark, data_dir, source), root, tables).awaitTermination()
+    return root
 
 
-def dim_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dimension_job(spark, "dim_province", _dim_snapshot(spark, data_dir, tables=["base_province"]).province())
+def dim_province(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _keep_dimensions(spark, data_dir, "cdc_dim", ("base_province",), root)
+    return dim_stream.dimension_result(spark, root, "base_province")
 
 
-def dim_trademark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dimension_job(spark, "dim_trademark", _dim_snapshot(spark, data_dir, tables=["base_trademark"]).trademark())
+def dim_trademark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _keep_dimensions(spark, data_dir, "cdc_dim", ("base_trademark",), root)
+    return dim_stream.dimension_result(spark, root, "base_trademark")
 
 
-def dim_category3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dimension_job(spark, "dim_category3", _dim_snapshot(spark, data_dir, tables=["base_category3"]).category3())
+def dim_category3(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _keep_dimensions(spark, data_dir, "cdc_dim", ("base_category3",), root)
+    return dim_stream.dimension_result(spark, root, "base_category3")
 
 
-def dim_spu(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _dimension_job(spark, "dim_spu", _dim_snapshot(spark, data_dir, tables=["spu_info"]).spu())
+def dim_spu(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _keep_dimensions(spark, data_dir, "cdc_dim", ("spu_info",), root)
+    return dim_stream.dimension_result(spark, root, "spu_info")
 
 
-def dim_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = _dim_snapshot(spark, data_dir, tables=["sku_info", "base_trademark", "base_category3", "spu_info"])
-    return _dimension_job(spark, "dim_sku", snap.sku())
+def dim_sku(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = _keep_dimensions(spark, data_dir, "cdc_dim", ("sku_info", *dim_stream.NAME_TABLES), root)
+    return dim_stream.named_sku_result(spark, root)
 
 
-def dim_user(spark: SparkSession, data_dir: str, as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
-    snap = _dim_snapshot(spark, data_dir, table="cdc_trade", tables=["user_info"])
-    return _dimension_job(spark, "dim_user", snap.user(as_of))
+def dim_user(spark: SparkSession, data_dir: str, root: str | None = None,
+             as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
+    root = _keep_dimensions(spark, data_dir, "cdc_trade", ("user_info",), root)
+    return dims.labelled_users(dim_stream.dimension_result(spark, root, "user_info"), as_of)
 
 
 # ---------------------------------------------------------------------------

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from martflow.operators import logs, reports
 from martflow.sources import sinks
-from martflow.sources.tables import fresh_dir, materialize, read_table
+from martflow.sources.tables import fresh_dir, read_table
+from martflow.sources.topics import landed_stream
+from martflow.streaming import collector
+from martflow.streaming import dau as dau_stream
 
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,21 +29,15 @@ def dau_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.dau_rows(logs.first_launches(_counted(spark, data_dir)))
 
 
-def dau_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily device job in batch: quarantine rejects, upsert the DAU table.
+def dau_daily_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily device job: quarantines rejects and upserts the DAU table, keyed (dt, mid).
 
-    Writes the rejects to a quarantine table and the DAU rows as a keyed
-    upsert on (dt, mid) partitioned by dt, then returns the table as stored.
+    Runs as a stream over the landed log and returns the table as stored.  Given the folder
+    `root` of an earlier run, it goes on from where that run stopped.
     """
-    root = fresh_dir(spark, "dau_daily_job")
-    # Parse the log once: rejects and launches both come from the stored checks.
-    checked = materialize(spark, logs.checked_lines(read_table(spark, data_dir, "app_log")), "checked_lines")
-    sinks.write_quarantine(logs.rejects_from(checked), f"{root}/quarantine")
-    counted = logs.launches_from(checked).where(~F.col("late")).drop("late")
-    rows = logs.dau_rows(logs.first_launches(counted), keep=("record_id",))
-    table = sinks.KeyedTable(spark, f"{root}/dau", keys=["dt", "mid"], order=["ts", "record_id"], keep="first", partition_by=["dt"])
-    table.upsert(rows, batch_id=0)
-    return table.read().select(*DAU_COLUMNS)
+    root = root or fresh_dir(spark, "dau_daily_job")
+    dau_stream.start_daily_job(landed_stream(spark, data_dir, "app_log"), root).awaitTermination()
+    return dau_stream.daily_result(spark, root).select(*DAU_COLUMNS)
 
 
 DAU_COLUMNS = ["dt", "mid", "uid", "ar", "ch", "vc", "hr", "min", "sec", "ts"]
@@ -61,7 +58,10 @@ def dau_by_area_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_dau_hour_compare(
     spark: SparkSession, data_dir: str, date: _dt.date | str = reports.DEFAULT_REPORT_DATE
 ) -> DataFrame:
-    return reports.hour_compare(logs.first_launch_times(_counted(spark, data_dir)), date)
+    # A launch counts only if it arrives before the second midnight after its day began.
+    end = F.timestamp_seconds((F.unix_date(F.lit(str(date)).cast("date")) + 2) * 86_400)
+    lines = read_table(spark, data_dir, "app_log").where(F.col("arrival_ts") < end)
+    return reports.hour_compare(logs.first_launch_times(logs.counted_launches(lines)), date)
 
 
 def report_realtime_totals(
@@ -191,16 +191,14 @@ SELECT record_id, reason, arrival_date FROM checked WHERE reason IS NOT NULL
 """
 
 
-def log_collect_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collector job over the whole log as one batch: archive, route, quarantine.
+def log_collect_route(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The collector job over the landed log: archive, route, quarantine.
 
-    Runs the same per-batch step as the streaming collector and returns its
-    ledger: one row per record_id with the arrival day and the route taken.
+    Returns its ledger: one row per record_id with the arrival day and the route taken.
+    Given the folder `root` of an earlier run, it goes on from where that run stopped.
     """
-    from martflow.streaming import collector
-
-    root = fresh_dir(spark, "log_collect_route")
-    collector.collect_batch(read_table(spark, data_dir, "app_log"), root, batch_id=0)
+    root = root or fresh_dir(spark, "log_collect_route")
+    collector.start_collector(landed_stream(spark, data_dir, "app_log"), root).awaitTermination()
     return collector.ledger(spark, root)
 
 

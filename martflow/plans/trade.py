@@ -26,12 +26,22 @@ from martflow.sources import sinks
 from martflow.sources.tables import fresh_dir, materialize, read_table
 
 
+ORDERS, LINES, USERS = "order_info", "order_detail", "user_info"
+
+
 class TradeWarehouse:
-    """Shared frames for the order jobs of one run."""
+    """Shared frames for the order jobs of one run.
+
+    `tables` are the tables of the change stream that the job needs; rows of others are
+    neither shuffled nor stored.  With `read_once`, the versions are not stored either.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: _dt.date | str = L.DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, data_dir: str, tables: tuple[str, ...] = (ORDERS, LINES, USERS),
+                 read_once: bool = False, as_of: _dt.date | str = L.DEFAULT_AS_OF):
         self.spark = spark
         self.data_dir = data_dir
+        self.tables = tables
+        self.read_once = read_once
         self.as_of = as_of
 
     @cached_property
@@ -42,26 +52,24 @@ class TradeWarehouse:
     def versions(self) -> DataFrame:
         """The version each job uses: first of orders and lines, current of users.
 
-        One scan, one parse and one shuffle of the change stream; the result
-        is written once to the shared folder, so the order, line, user and
-        first-order branches all read the stored rows instead of each
-        re-parsing the stream.
+        One scan, one parse and one shuffle of the change stream.  Unless read only once, the
+        result is written to the shared folder, so that no branch parses the stream again.
         """
-        used = orders.used_versions(orders.trade_versions(self.trade_env))
-        return materialize(self.spark, used, "trade_versions")
+        used = orders.used_versions(self.trade_env, self.tables)
+        return used if self.read_once else materialize(self.spark, used, "trade_versions")
 
     @cached_property
     def orders(self) -> DataFrame:
-        return orders.typed_orders(self.versions)
+        return orders.versions_of(self.versions, ORDERS)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return orders.typed_lines(self.versions)
+        return orders.versions_of(self.versions, LINES)
 
     @cached_property
     def users(self) -> DataFrame:
         """The user dimension (current version of each user)."""
-        return dims.user(self.versions, self.as_of)
+        return dims.labelled_users(orders.versions_of(self.versions, USERS), self.as_of)
 
     @cached_property
     def firsts(self) -> DataFrame:
@@ -100,6 +108,21 @@ class TradeWarehouse:
     def dwd_lines(self) -> DataFrame:
         return orders.enrich_lines(self.lines, self.sku, self.dim_snapshot.size("sku_info"))
 
+    @cached_property
+    def allocated(self) -> DataFrame:
+        """Lines of known orders with their order's day and totals and the amount paid for them."""
+        totals = self.orders.select(
+            F.col("id").alias("order_id"), T.instant_date(F.col("create_time")).alias("dt"),
+            "original_total_amount", "final_total_amount",
+        )
+        lines = self.lines.withColumnRenamed("id", "order_detail_id")
+        return allocate(lines.join(totals, "order_id"))
+
+    def product_sales(self, *columns: str) -> DataFrame:
+        """Allocated lines with the given columns of their SKU."""
+        sku = self.sku.select(F.col("id").alias("sku_id"), *columns)
+        return joins.lookup(self.allocated, sku, "sku_id", self.dim_snapshot.size("sku_info"))
+
     def wide(self, tolerance_seconds: int | None = None) -> DataFrame:
         return wide.wide_rows(self.dwd_orders, self.dwd_lines, tolerance_seconds)
 
@@ -107,7 +130,7 @@ class TradeWarehouse:
 def current_dimensions(spark: SparkSession, data_dir: str) -> dict:
     """Province, user and SKU dimensions as they stand (with measured sizes),
     for the streaming wide job."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (USERS,))
     return {
         "province": w.dim_snapshot.province(), "user": w.users, "sku": w.sku,
         "province_rows": w.dim_snapshot.size("base_province"), "sku_rows": w.dim_snapshot.size("sku_info"),
@@ -135,40 +158,41 @@ def _publish(df: DataFrame, topic: str, root: str, key: str = "id") -> None:
 
 def dwd_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched orders; records buyers in user_status and publishes the orders."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS, USERS))
     root = fresh_dir(spark, "dwd_order_info")
     enriched = _stored(spark, w.dwd_orders, "dwd_order_info")
     _publish(enriched, "dwd_order_info", f"{root}/topics")
-    status = sinks.KeyedTable(spark, f"{root}/user_status", keys=["user_id"], order=["first_order_id"], keep="first")
+    status = sinks.KeyedTable(spark, f"{root}/user_status", keys=["user_id"],
+                              order=orders.STATUS_ORDER, keep="first")
     status.upsert(orders.user_status(w.firsts), batch_id=0)
     return enriched
 
 
 def dwd_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched order lines, published to the dwd_order_detail topic."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (LINES,), read_once=True)
     enriched = _stored(spark, w.dwd_lines, "dwd_order_detail")
     _publish(enriched, "dwd_order_detail", f"{fresh_dir(spark, 'dwd_order_detail')}/topics")
     return enriched
 
 
 def first_order_flags_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS,))
     return w.flagged.select(F.col("id").alias("order_id"), "user_id", "if_first_order")
 
 
 def user_status_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer-status table rebuilt from all orders, stored as a keyed table."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS,), read_once=True)
     table = sinks.KeyedTable(spark, f"{fresh_dir(spark, 'user_status')}/table", keys=["user_id"],
-                             order=["first_order_id"], keep="first")
+                             order=orders.STATUS_ORDER, keep="first")
     table.upsert(orders.user_status(w.firsts), batch_id=0)
     return table.read().select("user_id", "if_consumed", "first_order_id")
 
 
 def user_first_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known user's first order id, 0 when none (a scalar lookup per key)."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS, USERS))
     users = w.users.select(F.col("id").alias("user_id"))
     return users.join(w.firsts, "user_id", "left").select(
         "user_id", F.coalesce("first_order_id", F.lit(0).cast("bigint")).alias("first_order_id")
@@ -177,7 +201,7 @@ def user_first_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_sku_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line's SKU is in the SKU dimension (an existence lookup)."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (LINES,), read_once=True)
     known = w.sku.select(F.col("id").alias("sku_id"), F.lit(True).alias("sku_exists"))
     known = joins.sized(known, w.dim_snapshot.size("sku_info"))
     return w.lines.join(known, "sku_id", "left").select(
@@ -211,7 +235,7 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_amount_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose totals disagree with their lines or with their own fields."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
     z = F.lit(0).try_cast(MONEY)
     o = w.orders.join(orders.line_amounts(w.lines).withColumnRenamed("order_id", "id"), "id", "left")
     o = o.select(
@@ -229,7 +253,7 @@ def order_amount_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_orders_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS,), read_once=True)
     return orders.with_time_parts(w.orders).groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("original_total_amount").try_cast(MONEY).alias("original"),
@@ -249,7 +273,7 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_order_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS,))
     return orders.with_time_parts(w.flagged).groupBy("create_date", "if_first_order").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("final_total_amount").try_cast(MONEY).alias("paid")
     )
@@ -270,11 +294,8 @@ def dws_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_allocation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
-    pairs = w.lines.join(w.orders.select(F.col("id").alias("order_id"), "original_total_amount",
-                                         "final_total_amount"), "order_id")
-    alloc = allocate(pairs.withColumnRenamed("id", "order_detail_id"))
-    return alloc.select(
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
+    return w.allocated.select(
         "order_detail_id", "order_id",
         (F.col("order_price") * F.col("sku_num")).try_cast(MONEY).alias("line_amount"),
         "final_detail_amount",
@@ -282,11 +303,8 @@ def payment_allocation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocation_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
-    pairs = w.lines.join(w.orders.select(F.col("id").alias("order_id"), "original_total_amount",
-                                         "final_total_amount"), "order_id")
-    alloc = allocate(pairs.withColumnRenamed("id", "order_detail_id"))
-    per_order = alloc.groupBy("order_id").agg(
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
+    per_order = w.allocated.groupBy("order_id").agg(
         F.max("final_total_amount").alias("final_total_amount"),
         F.sum("final_detail_amount").try_cast(MONEY).alias("allocated"),
         F.bool_or("order_complete").alias("complete"),
@@ -299,7 +317,7 @@ def allocation_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_join_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and orders the 20 s stream join leaves unmatched."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
     o = w.orders.select(F.col("id").alias("o_id"), F.col("create_time").alias("o_time"))
     l = w.lines.select(F.col("id").alias("l_id"), "order_id", F.col("create_time").alias("l_time"))
     joined = l.join(o, F.col("order_id") == F.col("o_id"), "left")
@@ -342,7 +360,8 @@ def gmv_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gmv_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide_all(spark, data_dir).groupBy("dt", "category3_id").agg(
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
+    return w.product_sales("category3_id", "category3_name").groupBy("dt", "category3_id").agg(
         F.max("category3_name").alias("category3_name"),
         F.sum("final_detail_amount").try_cast(MONEY).alias("paid"),
         F.sum("sku_num").alias("quantity"),
@@ -351,7 +370,8 @@ def gmv_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gmv_by_trademark_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide_all(spark, data_dir).groupBy("dt", "tm_id").agg(
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
+    return w.product_sales("tm_id", "tm_name").groupBy("dt", "tm_id").agg(
         F.max("tm_name").alias("tm_name"),
         F.sum("final_detail_amount").try_cast(MONEY).alias("paid"),
         F.sum("sku_num").alias("quantity"),
@@ -366,7 +386,7 @@ def orders_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skus_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k SKUs with the highest paid amount per day (a top-k report)."""
     per_sku = (
-        _wide_all(spark, data_dir).where(F.col("sku_id").isNotNull())
+        TradeWarehouse(spark, data_dir, (ORDERS, LINES)).allocated.where(F.col("sku_id").isNotNull())
         .groupBy("dt", "sku_id")
         .agg(F.sum("final_detail_amount").try_cast(MONEY).alias("paid"), F.sum("sku_num").alias("quantity"))
     )
@@ -377,14 +397,14 @@ def top_skus_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 # --- approximate reports -------------------------------------------------------
 
 def distinct_buyers_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS,), read_once=True)
     return orders.with_time_parts(w.orders).groupBy("create_date", "province_id").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate")
     )
 
 
 def order_amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (ORDERS,), read_once=True)
     q = F.percentile_approx(F.col("final_total_amount").cast("double"), [0.25, 0.5, 0.75, 0.99], accuracy)
     per_day = (
         orders.with_time_parts(w.orders).where(F.col("final_total_amount").isNotNull())
@@ -395,7 +415,7 @@ def order_amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy:
 
 def top_skus_approx(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Heaviest-selling SKUs by quantity: exact per-SKU sums (combined map-side), top k."""
-    w = TradeWarehouse(spark, data_dir)
+    w = TradeWarehouse(spark, data_dir, (LINES,), read_once=True)
     per_sku = w.lines.groupBy("sku_id").agg(F.sum("sku_num").alias("quantity_estimate"))
     # Ordered limit: each task keeps its own top k before the final merge.
     return per_sku.orderBy(F.col("quantity_estimate").desc(), F.col("sku_id")).limit(k)

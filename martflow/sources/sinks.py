@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martflow.sources.tables import path_exists
+from martflow.sources.tables import folder_names, path_exists
 
 
 class KeyedTable:
@@ -44,11 +45,11 @@ class KeyedTable:
         self.order = list(order)
         self.keep = keep
         self.partition_by = list(partition_by)
-        self.schema = None
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
-        # A partitioned write of no rows leaves no file to tell the schema from.
-        self.schema = df.withColumn("batch_id", F.lit(0)).schema
+        if self.partition_by and not path_exists(self.spark, f"{self.path}/_schema"):
+            # A partitioned write of no rows leaves no file to tell the schema from.
+            df.limit(0).write.mode("overwrite").parquet(f"{self.path}/_schema")
         self._write(df, f"{self.path}/batch_id={int(batch_id)}")
 
     def _write(self, df: DataFrame, path: str) -> None:
@@ -57,48 +58,46 @@ class KeyedTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
 
-    def _versions(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
+    def _rows(self, *folders: str) -> DataFrame:
+        """Stored rows of some of the table's folders."""
+        reader = self.spark.read.option("basePath", self.path)
+        if self.partition_by:
+            schema = self.spark.read.parquet(f"{self.path}/_schema").schema
+            reader = reader.schema(StructType(schema.fields).add(folders[0].split("=")[0], "integer"))
+        return reader.parquet(*[f"{self.path}/{f}" for f in folders])
 
-    def _latest_snapshot(self, before: int | None) -> int | None:
-        """The newest compaction covering only batches before `before`."""
-        if not path_exists(self.spark, f"{self.path}/_snapshots"):
-            return None
-        marks = self.spark.read.parquet(f"{self.path}/_snapshots/*")
-        if before is not None:
-            marks = marks.where(F.col("upto") < before)
-        return marks.agg(F.max("upto")).first()[0]
+    def _numbers(self, folder: str, prefix: str, before: int | None) -> list[int]:
+        """Numbers below `before` in the names of a folder's parts."""
+        found = [int(n.removeprefix(prefix)) for n in folder_names(self.spark, folder) if n.startswith(prefix)]
+        return [n for n in found if before is None or n < before]
 
-    def read(self, before: int | None = None) -> DataFrame | None:
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
         """The current row per key; with `before`, as of the batches before it.
 
-        Reads the newest compacted snapshot (if any) and only the batches
-        written after it.  Returns None when nothing (before that batch)
-        has been written.
+        With `keys` (rows holding the key columns), only those keys are looked up, before
+        any version is picked.  Reads the newest compacted snapshot (if any) and only the
+        batches written after it.  Returns None when no batch before `before` has been written.
         """
-        versions = self._versions()
-        if versions is None:
+        upto = max(self._numbers(f"{self.path}/_snapshots", "upto_", before), default=None)
+        later = [n for n in self._numbers(self.path, "batch_id=", before) if upto is None or n > upto]
+        parts = [] if upto is None else [self._rows(f"snapshot_upto={upto}").withColumnRenamed("snapshot_upto", "batch_id")]
+        if later:
+            parts.append(self._rows(*[f"batch_id={n}" for n in later]))
+        if not parts:
             if before is None:
                 raise FileNotFoundError(f"nothing written to {self.path}")
             return None
-        if before is not None:
-            versions = versions.where(F.col("batch_id") < before)
-        upto = self._latest_snapshot(before)
-        if upto is not None:
-            snapshot = self.spark.read.parquet(f"{self.path}/snapshot_upto={upto}")
-            later = versions.where(F.col("batch_id") > upto)
-            versions = later.unionByName(snapshot.withColumn("batch_id", F.lit(upto)), allowMissingColumns=True)
+        versions = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        if keys is not None:
+            versions = versions.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._resolve(versions)
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
         value_cols = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
         rank = [F.col(c) for c in self.order] + [F.col("batch_id")]
         if self.keep == "first":
-            # earliest order wins; among equal orders the later batch replaces.
-            rank = [F.col(c) for c in self.order] + [-F.col("batch_id")]
+            # Earliest order wins, unknown ones last; among equal orders the later batch replaces.
+            rank = [x for c in self.order for x in (F.col(c).isNull(), F.col(c))] + [-F.col("batch_id")]
             pick = F.min_by(F.struct(*value_cols), F.struct(*rank))
         else:
             pick = F.max_by(F.struct(*value_cols), F.struct(*rank))

@@ -95,6 +95,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return [status.getPath().getName() for status in found]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file rather than a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of a job under the shared root."""
     path = f"{shared_root(spark)}/martflow/{job}/{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.sources.tables import MESSAGE_SCHEMA, SCHEMAS
+from martflow.sources.tables import MESSAGE_SCHEMA, SCHEMAS, SPREAD_MAX, is_file, table_path
 
 
 # Bits of a record's position that hold the offset; the partition stands above them.
@@ -33,6 +33,19 @@ def table_stream(spark: SparkSession, path: str, table: str, segments_per_batch:
     return topic_stream(spark, path, SCHEMAS.get(table, MESSAGE_SCHEMA), segments_per_batch)
 
 
+def landed_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A landed table as a stream: the files of its folder, or the one file that it is.
+
+    A single file has few splits, so its rows are dealt over the cores.
+    """
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(SCHEMAS.get(table, MESSAGE_SCHEMA))
+    if not is_file(spark, path):
+        return reader.parquet(path)
+    rows = reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, SPREAD_MAX))
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic as a stream of messages (needs the Kafka connector).
 

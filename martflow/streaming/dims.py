@@ -37,6 +37,7 @@ PROJECTIONS = {
     "base_category3": dims.category3,
     "spu_info": dims.spu,
     "user_info": dims.user,
+    "sku_info": dims.sku_base,
 }
 
 
@@ -74,6 +75,13 @@ def dimension_result(spark: SparkSession, root: str, table: str) -> DataFrame:
     return None if current is None else current.select(*dims.DIMENSION_COLUMNS[table])
 
 
+def named_sku_result(spark: SparkSession, root: str) -> DataFrame:
+    """The SKU dimension kept by `start_dimension_stream`, with the names its name tables hold now."""
+    skus, *names = (_table(spark, root, t).read() for t in ("sku_info", *NAME_TABLES))
+    # Name tables are small; adaptive execution broadcasts them at run time.
+    return dims.named_skus(skus, *names, dict.fromkeys(NAME_TABLES, joins.PLANNER))
+
+
 def start_sku_dimension_stream(source: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     spark = source.sparkSession
 

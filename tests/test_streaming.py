@@ -242,3 +242,61 @@ def test_compaction_of_a_table_partitioned_by_day(spark):
             table.compact(1)
     got = sorted((str(r.dt), r.mid, r.ts) for r in table.read().collect())
     assert got == [("2025-01-01", "a", 3), ("2025-01-02", "a", 2), ("2025-01-02", "b", 1)]
+
+
+def test_rows_dated_in_the_future_make_no_others_late(spark):
+    future, t0, t1 = "2035-01-01 00:00:00", "2025-01-01 10:00:00", "2025-01-01 10:05:00"
+    segments = [
+        [(1, "2025-01-01T10:00:01", _env("order_info", "insert", _order(1, 1.0, 1.0, future), 1))],
+        [(2, "2025-01-01T10:00:02", _env("order_info", "insert", _order(2, 1.0, 1.0, t0), 1)),
+         (3, "2025-01-01T10:00:03", _env("order_detail", "insert", _line(11, 1, 1.0, future), 1))],
+        [(4, "2025-01-01T10:06:00", _env("order_detail", "insert", _line(12, 2, 1.0, t0), 1)),
+         (5, "2025-01-01T10:06:00", _env("order_info", "insert", _order(3, 1.0, 1.0, t1), 1)),
+         (6, "2025-01-01T10:06:00", _env("order_detail", "insert", _line(13, 3, 1.0, t1), 1))],
+    ]
+    root = tempfile.mkdtemp(prefix="future-")
+    topic = os.path.join(root, "topic")
+    _land(spark, topic, segments)
+    order_stream.start_order_line_join(topic_stream(spark, topic, segments_per_batch=1), root).awaitTermination()
+    got = sorted((r.order_id, r.order_detail_id) for r in order_stream.join_result(spark, root).collect())
+    assert got == [(1, 11), (2, 12), (3, 13)]
+
+
+def test_jobs_go_on_from_where_they_stopped(spark):
+    from martflow.plans import cdc as cdc_plans
+    from martflow.plans import dau as dau_plans
+    from martflow.sources.tables import folder_names
+
+    changes = [
+        [(1, "2025-01-01T00:00:00", _env("base_province", "insert", {"id": 1, "name": "A"}, 1)),
+         (2, "2025-01-01T00:00:00", _env("base_province", "insert", {"id": 2, "name": "B"}, 1))],
+        [(3, "2025-01-02T00:00:00", _env("base_province", "update", {"id": 1, "name": "C"}, 2))],
+    ]
+    data, root = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="jobs-")
+    for i, names in enumerate([{1: "A", 2: "B"}, {1: "C", 2: "B"}]):
+        _segment_frame(spark, changes[i]).write.mode("append").parquet(f"{data}/cdc_dim.parquet")
+        got = cdc_plans.dim_province(spark, data, f"{root}/province")
+        assert {r.id: r.name for r in got.collect()} == names
+        _segment_frame(spark, LAUNCH_SEGMENTS[i]).write.mode("append").parquet(f"{data}/app_log.parquet")
+        routes = dau_plans.log_collect_route(spark, data, f"{root}/log")
+        assert routes.count() == [3, 5][i]
+        devices = {(str(r.dt), r.mid, r.hr) for r in dau_plans.dau_daily_job(spark, data, f"{root}/dau").collect()}
+        assert ("2025-01-01", "a", ["09", "08"][i]) in devices
+    # The second run read only what had landed since the first.
+    table = f"{root}/province/base_province"
+    assert sorted(n for n in folder_names(spark, table) if n.startswith("batch")) == ["batch_id=0", "batch_id=1"]
+    assert spark.read.parquet(f"{table}/batch_id=1").count() == 1
+
+
+def test_keyed_table_looks_up_chosen_keys_and_reads_only_new_batches(spark):
+    root = tempfile.mkdtemp(prefix="lookup-")
+    table = sinks.KeyedTable(spark, root, keys=["k"], order=["v"], keep="first")
+    for i in range(4):
+        table.upsert(spark.createDataFrame([(1, 5 - i), (i + 2, None)], "k int, v int"), i)
+    table.upsert(spark.createDataFrame([(2, 8)], "k int, v int"), 4)
+    table.compact(2)
+    keys = spark.createDataFrame([(1, "x"), (1, "y"), (2, "z"), (9, "w")], "k int, other string")
+    # A known value wins over an unknown one.
+    assert sorted(table.read(keys=keys).collect()) == [(1, 2), (2, 8)]
+    files = table.read().inputFiles()
+    assert files and not any(f"batch_id={i}/" in f for f in files for i in range(3))
