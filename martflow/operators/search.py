@@ -132,8 +132,8 @@ def sorted_page(docs: DataFrame, requests: DataFrame, salts: int = DEFAULT_PAGE_
     page holds positions page_from + 1 .. page_from + page_size.  A request
     matching very many documents is ranked in two rounds: first within
     `salts` slices of its matches, keeping each slice's top page_from +
-    page_size, then over those survivors, so no task ever sorts more than
-    salts x (page_from + page_size) rows of one request.
+    page_size, then over those survivors, at most salts x (page_from + page_size)
+    rows of one request.
     """
     pages = requests.select("request_id", "page_from", "page_size")
     matched = (
