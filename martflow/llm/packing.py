@@ -14,17 +14,17 @@ import bisect
 import functools
 import string
 import struct
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.tables import store
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 PLAN = "length long, first long, last long, sequence long, each int, at long"
 # Words whose ids a worker keeps; a full memory is emptied and fills again.
 KEPT_WORDS = 250_000
@@ -91,7 +91,7 @@ def _word_ids(path: str) -> WordIds:
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """One row per piece of every document: its ids are the text's, then `end_id`.
+    """One row per piece of every document, with its `ids`: the text's, then `end_id`.
 
     Only documents longer than `capacity` are cut, into pieces of that size; the
     last may be shorter.  A null text counts as empty, so every document has a piece.
@@ -103,15 +103,16 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
                 out: list[tuple] = []
+                encoded = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     ids = _word_ids(tokenizer_path).encode(text or "") + end
-                    out += [
-                        (doc_id, i, start // 4, (min(start + size, len(ids)) - start) // 4, zlib.crc32(ids[start : start + size]))
-                        for i, start in enumerate(range(0, len(ids), size))
-                    ]
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+                    encoded.append(ids)
+                    out += [(doc_id, i, start // 4, (min(start + size, len(ids)) - start) // 4) for i, start in enumerate(range(0, len(ids), size))]
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int64(), pa.int64()])]
+                # The pieces follow each other without gaps, so their lengths say where each one's ids are.
+                ends = np.cumsum([0, *[length for *_, length in out]], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "<i4")))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
@@ -189,7 +190,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Placement]:
 def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 50_000) -> DataFrame:
     """Adds to each piece its sequence and its offset there.
 
-    Takes any columns besides `doc_id`, `piece`, `length` and `ids_crc32`.  Rows of a
+    Takes any columns besides `doc_id`, `piece`, `length` and `ids`.  Rows of a
     table without pieces stay none.  Pieces of one length are ranked in groups of
     about `ranked_together`, so a very common length isn't one task's work.
     """
@@ -203,7 +204,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 50_000)
         .withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("group")) - F.col("n"))
         .drop("n")
     )
-    order = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "ids_crc32")
+    order = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "ids")
     ranked = (
         pieces.withColumn("group", group)
         .withColumn("rank", F.row_number().over(order) - 1)
@@ -223,8 +224,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 50_000)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Tokenises, cuts and packs all documents; one row per piece.
+    """Tokenises, cuts and packs all documents; one row per piece, with its ids.
 
+    The ids of the pieces with one `sequence_id`, by `offset`, are a training sequence.
     Repeated rows are packed as often as they occur.
     """
     return pack(store(cut_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)

@@ -6,7 +6,11 @@ Each takes (spark, data_dir); `data_dir` holds documents, labels and embeddings.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from martflow.llm import bpe, language, licenses, neighbours, packing, quality,
 from martflow.session import ship_package
 from martflow.sources.tables import read_table
 
+PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+
 
 def tokenizer(name: str) -> str:
     """A tokenizer's file in the folder that TOKENIZER_DIR names."""
@@ -82,8 +88,17 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(_read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), capacity=2048)
+    """All documents packed into sequences of 2048 tokens: each piece's place and the checksum of its ids."""
+    packed = packing.pack_documents(_read(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"), capacity=2048)
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(4)
+            numbers = ids.values.to_numpy().astype("<i4", copy=False)
+            sums = [zlib.crc32(numbers[start:end]) for start, end in pairwise(ids.offsets.to_pylist())]
+            yield batch.set_column(4, "ids_crc32", pa.array(sums, pa.int64()))
+
+    return packed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset").mapInArrow(sum_up, PACKED)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,18 @@ def test_ids_and_text_are_those_of_the_tokenizers_library(spark):
         assert r.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
 
 
+def test_packed_pieces_hold_the_ids_of_their_texts(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    texts = [*ODD, _sentence(1, n=90)]
+    found = defaultdict(list)
+    for r in packing.pack_documents(_docs(spark, texts), tokenizer("word_bpe_49k.json"), capacity=64).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == r.length and r.start == len(found[r.doc_id])
+        found[r.doc_id] += r.ids
+    assert found == {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_packing_is_gapless_and_tight(spark):
     from tokenizers import Tokenizer
 
