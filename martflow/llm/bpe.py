@@ -10,11 +10,11 @@ the end gives the ids.  The time grows with the word's length, however long it i
 from __future__ import annotations
 
 import functools
-import hashlib
 import json
 import re
 import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,7 +23,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+from martflow.llm.tables import slices
+
+ENCODED = "doc_id long, ids array<int>"
 #: The pre-tokenizer's pattern of byte-level vocabularies of this family.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Chunks whose ids a worker keeps; a full memory is emptied and fills again.
@@ -72,7 +74,6 @@ class Vocabulary(dict):
         self.lengths = np.array([len(token) for token in tokens])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
-        self.numerals = [str(i) for i in range(len(tokens))]
         self.words: dict[str, bytes] = {}
         self.beside: dict[tuple[int, int], bool] = {}
 
@@ -174,7 +175,7 @@ def vocabulary(path: str) -> Vocabulary:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per document the number of its ids, the digest of the ids and that of the text decoded from them.
+    """One row per document: doc_id and `ids`, those of its text.
 
     A null text counts as empty; repeated rows stay repeated.  Every executor must be
     able to read `tokenizer_path`.
@@ -182,17 +183,31 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary(tokenizer_path)
-        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
-            counts, encoded, decoded = [], [], []
-            for text in batch.column(1):
-                ids = known.encode(text.as_py() or "")
-                counts.append(len(ids))
-                encoded.append(digest(",".join(map(known.numerals.__getitem__, ids.tolist()))))
-                decoded.append(digest(known.decode(ids)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+        for batch in slices(batches):
+            encoded = [known.encode(text.as_py() or "") for text in batch.column(1)]
+            ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+            ids = np.concatenate([np.empty(0, "<u4"), *encoded]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
+
+
+def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Adds `text`, decoded from the column `ids`; a column of that name is replaced.
+
+    Null ids count as none.  Bytes that aren't UTF-8 become replacement characters.
+    Every executor must be able to read `tokenizer_path`.
+    """
+    encoded = encoded.drop("text")
+    place = encoded.columns.index("ids")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary(tokenizer_path)
+        for batch in slices(batches):
+            ids = batch.column(place)
+            numbers = ids.values.to_numpy()
+            texts = [known.decode(numbers[start:end]) for start, end in pairwise(ids.offsets.to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(decode, f"{fields}, text string")

@@ -84,7 +84,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
-    return bpe.encode_documents(_read(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    path = tokenizer("byte_bpe_50k.json")
+    decoded = bpe.decode_documents(bpe.encode_documents(_read(spark, data_dir, "documents"), path), path)
+    spelled = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.llm import bpe, language, licenses, neighbours, packing, quality, secrets, similar, topk, toxicity
+from martflow.llm import bpe, language, licenses, neighbours, packing, quality, queries, secrets, similar, topk, toxicity
 from martflow.llm.license_texts import LICENSES
 from martflow.session import ship_package
 
@@ -163,11 +163,25 @@ def test_ids_and_text_are_those_of_the_tokenizers_library(spark):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     chooser = random.Random(2)
     texts = ODD + ["".join(chooser.choices("ab cde 1.,\n'ées日 s", k=200)) for _ in range(300)]
-    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    rows = bpe.encode_documents(_docs(spark, texts), tokenizer("byte_bpe_50k.json")).collect()
+    encoded = bpe.encode_documents(_docs(spark, texts), tokenizer("byte_bpe_50k.json"))
+    rows = bpe.decode_documents(encoded, tokenizer("byte_bpe_50k.json")).collect()
+    assert len(rows) == len(texts)
     for r in rows:
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
-        assert r.n_tokens == len(ids) and r.ids_sha256 == digest(",".join(map(str, ids)))
+        assert r.ids == ids and r.text == library.decode(ids, skip_special_tokens=False)
+
+
+def test_digests_are_those_of_the_ids_and_the_decoded_text(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    _docs(spark, ODD).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = queries.encoded_documents(spark, str(tmp_path)).collect()
+    assert len(rows) == len(ODD)
+    for r in rows:
+        ids = library.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), digest(",".join(map(str, ids))))
         assert r.decoded_sha256 == digest(library.decode(ids, skip_special_tokens=False))
 
 
