@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.license_texts import LICENSES
+from martflow.llm.license_texts import known_texts
+from martflow.llm.tables import store
 
 # Known texts up to which their digests go to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 10_000
@@ -25,8 +26,11 @@ SPELLINGS = {
 
 
 def canonical(text: Column) -> Column:
-    """A text without its copyright lines, as lower-case words with one space between, in one spelling."""
-    lower = F.lower(text)
+    """A text without its copyright lines, as lower-case words with one space between, in one spelling.
+
+    A plus after a version means "or later".
+    """
+    lower = F.regexp_replace(F.lower(text), r"(?<=\d)\+(?!\w)", " or later ")
     unsigned = F.regexp_replace(lower, r"(?m)^[^\p{L}\p{N}(©]{0,20}(?:copyright\b|\(c\)|©).*$", " ")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(unsigned, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     pattern = " (" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + ")(?= )"
@@ -45,8 +49,7 @@ def known_digests(texts: DataFrame) -> DataFrame:
 
 def usual_licenses(docs: DataFrame) -> DataFrame:
     """The texts and notices that come with the library."""
-    rows = [(name, text) for name, texts in LICENSES.items() for text in texts]
-    return docs.sparkSession.createDataFrame(rows, "license string, text string")
+    return docs.sparkSession.createDataFrame(list(known_texts()), "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -58,7 +61,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     texts without words match nothing.  Repeated rows stay repeated, and rows that share an
     id share their notices.
     """
-    digests = known_digests(usual_licenses(docs) if known is None else known).where(F.col("digest") != F.sha2(F.lit(""), 256))
+    digests = store(known_digests(usual_licenses(docs) if known is None else known).where(F.col("digest") != F.sha2(F.lit(""), 256)), "license_digests")
     if digests.count() <= BROADCAST_ROWS:
         digests = F.broadcast(digests)
     text = F.coalesce(F.col("text"), F.lit(""))

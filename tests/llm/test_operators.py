@@ -8,11 +8,12 @@ import math
 import os
 import random
 from collections import defaultdict
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.llm import bpe, language, licenses, neighbours, packing, quality, queries, secrets, similar, topk, toxicity
+from martflow.llm import bpe, language, license_texts, licenses, neighbours, packing, quality, queries, secrets, similar, topk, toxicity
 from martflow.llm.license_texts import LICENSES
 from martflow.session import ship_package
 
@@ -74,6 +75,27 @@ def test_licenses_match_in_other_spelling_only_as_a_whole(spark):
     assert rows[2].notices == ["MIT"]
 
 
+def test_common_licenses_are_known_by_text_notice_and_identifier(spark):
+    folder = files(license_texts.__package__) / "licenses_in_full"
+    full = {file.name.removesuffix(".txt"): file.read_text() for file in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= set(full)
+    full["Unlicense"] = LICENSES["Unlicense"][0]
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0": "GPL-2.0-only",
+        "Released under the GNU AGPLv3": "AGPL-3.0-only",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+    }
+    rows = {r.doc_id: r for r in licenses.scan_licenses(_docs(spark, [*full.values(), *[f"Hello\n{line}\nbye" for line in notices]])).collect()}
+    assert [rows[i].license for i in range(len(full))] == list(full)
+    assert [rows[len(full) + i].notices for i in range(len(notices))] == [[name] for name in notices.values()]
+    assert licenses.known_digests(licenses.usual_licenses(spark.range(1))).count() <= licenses.BROADCAST_ROWS
+
+
 def test_secrets_are_linked_within_scope(spark):
     key = "AKIA" + "B" * 16
     mixed = "wJalr7XUtnFEMIaK7MDENGbPxRfi"
