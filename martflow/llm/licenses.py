@@ -24,6 +24,17 @@ SPELLINGS = {
     "recognise": "recognize", "sub license": "sublicense", "utilisation": "utilization", "whilst": "while", "wilful": "willful",
 }
 
+#: What follows the word "copyright" in the sentences of licences, where a line may begin with it; a holder's name doesn't.
+RUNNING = (
+    "and(?:/or)?|are|as|convention|disclaimers?|doctrines?|for|holders?|if|in|including|interests?|is|laws?|licen[sc]es?|lines?|notices?|of|on|or|"
+    "owners?|ownership|permissions?|protection|representations|resulting|rights?|statements?|status|the (?:library|licenses|software|program)|to|treaty|under|you must"
+)
+#: A line that says who has the copyright: a year, a sign or a name follows.
+SIGNED = (
+    r"(?m)^[^\p{L}\p{N}(©]{0,20}(?:©|(?:copyright|\(c\))(?:[^\p{L}\p{N}\n]{0,10}(?:\d{4}|c\)|©|copyright|yyyy|year)|[ \t]+(?!(?:"
+    + RUNNING + r")(?![\p{L}\p{N}]))\p{L})).*$"
+)
+
 
 def canonical(text: Column) -> Column:
     """A text without its copyright lines, as lower-case words with one space between, in one spelling.
@@ -31,7 +42,7 @@ def canonical(text: Column) -> Column:
     A plus after a version means "or later".
     """
     lower = F.regexp_replace(F.lower(text), r"(?<=\d)\+(?!\w)", " or later ")
-    unsigned = F.regexp_replace(lower, r"(?m)^[^\p{L}\p{N}(©]{0,20}(?:copyright\b|\(c\)|©).*$", " ")
+    unsigned = F.regexp_replace(lower, SIGNED, " ")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(unsigned, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     pattern = " (" + "|".join(sorted(SPELLINGS, key=len, reverse=True)) + ")(?= )"
     spelled = words

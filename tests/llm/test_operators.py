@@ -7,6 +7,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import textwrap
 from collections import defaultdict
 from importlib.resources import files
 
@@ -96,6 +98,23 @@ def test_common_licenses_are_known_by_text_notice_and_identifier(spark):
     assert licenses.known_digests(licenses.usual_licenses(spark.range(1))).count() <= licenses.BROADCAST_ROWS
 
 
+def _wrapped(text, width):
+    """The same paragraphs in lines of another width; lines that name a holder stay as they are."""
+    holder = re.compile(r"(?mi)^(.*Copyright (?:\(C\)|\[).*)$")
+    fill = lambda words: textwrap.fill(" ".join(words.split()), width, break_long_words=False, break_on_hyphens=False)
+    parts = [part for paragraph in text.split("\n\n") for part in holder.split(paragraph)]
+    return "\n\n".join(part if holder.match(part) else fill(part) for part in parts)
+
+
+def test_licenses_are_known_in_any_line_breaks(spark):
+    known = [(name, text) for name, text in license_texts.known_texts() if len(text) > 500]
+    holders = ["Copyright 2020 A. Person", "Copyright (c) A. Person", "© A. Person", "(c) 2020 A. Person", "Copyright The Example Authors", "Copyright: 2020, A. Person"]
+    texts = [f"{holders[width % 6]}\n\n{_wrapped(text, width)}" for _, text in known for width in (*range(20, 120, 7), 10_000)]
+    rows = {r.doc_id: r.license for r in licenses.scan_licenses(_docs(spark, texts)).collect()}
+    each = len(texts) // len(known)
+    assert [(known[i // each][0], texts[i][:300]) for i in range(len(texts)) if rows[i] != known[i // each][0]] == []
+
+
 def test_secrets_are_linked_within_scope(spark):
     key = "AKIA" + "B" * 16
     mixed = "wJalr7XUtnFEMIaK7MDENGbPxRfi"
