@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import fraction, slices
+from martflow.llm.tables import fraction, slices, store
 
 #: Kinds of bytes: 0 small letters and all beyond ASCII, 1 capitals, 2 digits, 3 spaces, 4 line breaks, 5 signs.
 BYTES = np.zeros(256, np.uint8)
@@ -139,14 +139,19 @@ def _described(docs: DataFrame) -> DataFrame:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> QualityModel | None:
-    """Fits a model to about `sample` documents, labelled or not; None if there aren't labels of both kinds.
+    """Fits a model to about `sample` labelled documents and as many others; None if there aren't labels of both kinds.
 
     `labels` has doc_id and quality (1 good, 0 bad, null unknown).  Only the numbers
-    that describe the sample go through the driver.
+    that describe the samples go through the driver.
     """
-    share = sample / max(1, docs.count())
     known = labels.select("doc_id", F.col("quality").cast("double").alias("quality")).where("quality is not null").dropDuplicates(["doc_id"])
-    rows = _described(docs.where(fraction(F.col("doc_id")) < share)).join(known, "doc_id", "left").orderBy("doc_id").collect()
+    ids = store(docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct().join(known, "doc_id", "left"), "quality_labels")
+    total, labelled = ids.agg(F.count("*"), F.count("quality")).first()
+    # Labels may be few among many documents, so each kind has a share of its own.
+    share = F.when(F.col("quality").isNotNull(), sample / max(1, labelled)).otherwise(sample / max(1, total - labelled))
+    chosen = F.broadcast(ids.where(fraction(F.col("doc_id")) < share))
+    described = _described(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"))
+    rows = described.join(chosen, "doc_id").orderBy("doc_id").collect()
     quality = np.array([np.nan if r.quality is None else r.quality for r in rows])
     if len(set(quality[~np.isnan(quality)])) < 2:
         return None

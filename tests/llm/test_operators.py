@@ -179,6 +179,14 @@ def test_classifiers_learn_what_labels_mark(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in toxic)
 
 
+def test_few_labels_among_many_documents_are_learned_from(spark):
+    docs = _docs(spark, [_sentence(i) + " &&& %%% " * 20 * (i % 2) for i in range(3000)])
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, quality int")
+    model = quality.train_quality(docs, labels, sample=60)
+    scored = quality.score_quality(docs.where("doc_id >= 2900"), model).collect()
+    assert all((r.quality_score >= 0.5) == (r.doc_id % 2 == 0) for r in scored)
+
+
 def test_similar_texts_are_linked_as_by_brute_force(spark):
     chooser = random.Random(1)
     texts = []
