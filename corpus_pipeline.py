@@ -35,10 +35,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps of each group of near duplicates the document that names it."""
+    """Keeps one row of each group of near duplicates, that with the smallest doc_id.
+
+    Ids may be null or repeated, so rows are told apart by numbers of their own.
+    """
     ship_package(spark)
-    others = similar.join_similar(docs.select("doc_id", "text")).where("doc_id <> group").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = similar.join_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "group")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -137,9 +137,13 @@ def spelled(spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, key: str = "doc_id", scope: int = 200) -> DataFrame:
     """The same documents with every find replaced by `[secret]`; `n_chars` follows, where there is one.
 
-    Keys must be unique, as text and finds meet by key.  Overlapping finds become one mask.
+    Keys may be null or repeated: finds meet the texts that they were made in.
+    Overlapping finds become one mask.
     """
-    found = scan_secrets(docs, key, "text", scope).where(F.size("spans") > 0)
+    # Equal texts have equal finds; the key only keeps copies of one text apart, so they aren't one task's work.
+    own = F.concat_ws(":", F.sha2("text", 256), F.col(key).cast("string"))
+    keyed = docs.withColumn("_own", own)
+    found = scan_secrets(keyed, "_own", "text", scope).where(F.size("spans") > 0).dropDuplicates(["_own"])
     # What stands before each find, and where the finds so far end.
     begin = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("kept"))
     rebuilt = F.reduce(
@@ -152,7 +156,7 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", scope: int = 200) -> Data
         ),
         lambda done: F.concat(done["kept"], F.col("text").substr((done["end"] + 1).cast("int"), F.length("text"))),
     )
-    out = docs.join(found, key, "left").withColumn("text", F.when(F.col("spans").isNotNull(), rebuilt).otherwise(F.col("text")))
+    out = keyed.join(found, "_own", "left").withColumn("text", F.when(F.col("spans").isNotNull(), rebuilt).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(docs.columns)

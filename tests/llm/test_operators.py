@@ -15,6 +15,7 @@ from importlib.resources import files
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martflow.llm import bpe, language, license_texts, licenses, neighbours, packing, quality, queries, secrets, similar, topk, toxicity
 from martflow.llm.license_texts import LICENSES
 from martflow.session import ship_package
@@ -187,6 +188,19 @@ def test_few_labels_among_many_documents_are_learned_from(spark):
     assert all((r.quality_score >= 0.5) == (r.doc_id % 2 == 0) for r in scored)
 
 
+def test_rows_without_ids_of_their_own_are_masked_and_kept_once(spark):
+    # The credentials are made up for the test.
+    secret = "one two three four five six password = abcdefgh"
+    other = "some quite different words stand here before token: ijklmnop"
+    rows = [(None, secret), (None, secret), (1, secret), (1, secret), (1, other), (2, None), (2, None), (None, "plain")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {secret: "one two three four five six [secret]", other: "some quite different words stand here before [secret]"}
+    found = [(r.doc_id, r.text) for r in secrets.mask_secrets(docs).collect()]
+    assert sorted(found, key=str) == sorted([(i, masked.get(t, t)) for i, t in rows], key=str)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, secret), (1, other), (2, None), (2, None), (None, "plain")], key=str)
+
+
 def test_similar_texts_are_linked_as_by_brute_force(spark):
     chooser = random.Random(1)
     texts = []
