@@ -101,7 +101,7 @@ def link_parts(parts: DataFrame, scope: int = 200) -> DataFrame:
     real = parts.where("kind is not null").withColumn("secret", secret)
     order = Window.partitionBy("row").orderBy("start", F.col("end").desc())
     covered = F.max(F.when(F.col("kind").isin(BASE), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    real = real.withColumn("covered", F.coalesce(covered, F.lit(0)) > F.col("start")).where(~(weak & F.col("covered")))
+    real = real.withColumn("covered", F.coalesce(covered, F.lit(0)) >= F.col("end")).where(~(weak & F.col("covered")))
     near = (
         real.withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("start")), block(F.col("end"))))))
         .groupBy("row", (~F.col("secret")).alias("secret"), "block")

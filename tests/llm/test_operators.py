@@ -129,6 +129,12 @@ def test_secrets_are_linked_within_scope(spark):
     assert masked[0] == "[secret] then [secret]" and masked[4] == "😀 [secret]" and masked[1] == texts[1]
 
 
+def test_an_address_that_reaches_beyond_an_assigned_value_is_masked_whole(spark):
+    # The credential is made up for the test.
+    docs = _docs(spark, ["see SECRET=postgres://app@db.example/x now"])
+    assert secrets.mask_secrets(docs).first().text == "see [secret] now"
+
+
 def _vectors(spark):
     chooser = random.Random(5)
     rows = [(i, [chooser.gauss(0, 1) for _ in range(8)]) for i in range(600)]
