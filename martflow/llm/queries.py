@@ -1,6 +1,6 @@
 """The operators over the landed tables, with the parameters used in production.
 
-Each takes (spark, data_dir); `data_dir` holds documents, labels and embeddings.
+Each takes (spark, data_dir); `data_dir` holds documents, labels, embeddings and benchmark.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import bpe, language, licenses, neighbours, packing, quality, secrets, similar, topk, toxicity
+from martflow.llm import bpe, language, lexical, licenses, neighbours, packing, phrases, quality, secrets, similar, topk, toxicity
+from martflow.llm.tables import store
 from martflow.session import ship_package
 from martflow.sources.tables import read_table
 
@@ -107,3 +108,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return neighbours.nearest_vectors(_read(spark, data_dir, "embeddings"), k=20, every=20)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = store(lexical.build_index(_read(spark, data_dir, "documents")), "lexical_index")
+    return lexical.search_index(index, _read(spark, data_dir, "benchmark"), k=10)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_read(spark, data_dir, "documents"), least=100, top=2000)
