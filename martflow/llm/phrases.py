@@ -21,11 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martflow.llm.bits import are_set, bit_numbers, broadcast_bits
 from martflow.llm.tables import slices, store
-from martflow.llm.words import letter_table, mixed, number_runs, number_words, text_bytes, TURNS
+from martflow.llm.words import TURNS, letter_table, mixed, number_runs, number_words, text_bytes
 
 #: Marks that end a piece of text, which no phrase reaches across; spaces and tabs part words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -37,8 +39,6 @@ COUNTED = "lang string, phrase string, n long"
 WORDS_AT_ONCE = 4_000_000
 # Different phrases whose spelling a worker keeps.
 PHRASES_AT_ONCE = 500_000
-# Bits that tell which phrases were common: 16 MB, however many there are.
-BITS = 27
 NO_LANGUAGE = "und"
 
 
@@ -50,12 +50,6 @@ def _number(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return words, begins, np.searchsorted(borders, begins, "right"), held
 
 
-def _is_set(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Whether the bit of each run's number is set."""
-    bit = mixed(runs) >> np.uint64(64 - BITS)
-    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
 def _runs(words: np.ndarray, pieces: np.ndarray, size: int) -> np.ndarray:
     """For each run of `size` words, whether it lies in one piece."""
     return pieces[size - 1 :] == pieces[: max(0, len(words) - size + 1)]
@@ -68,7 +62,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
             yield lang, batch.column(1).filter(pa.array(langs == lang))
 
 
-def count_stripes(docs: DataFrame, size: int, common=None) -> DataFrame:
+def count_stripes(docs: DataFrame, size: int, common: Broadcast | None = None) -> DataFrame:
     """How often each word follows each prefix of `size` - 1 words, both as numbers, per `lang`.
 
     `common`: broadcast bits of the phrases one word shorter that were common; without them all count.
@@ -76,7 +70,6 @@ def count_stripes(docs: DataFrame, size: int, common=None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-        bits = np.frombuffer(common.value, np.uint8) if common else None
 
         def merge() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
@@ -96,8 +89,8 @@ def count_stripes(docs: DataFrame, size: int, common=None) -> DataFrame:
         for lang, texts in _by_language(batches):
             words, _, pieces, _ = _number(texts)
             inside = _runs(words, pieces, size)
-            if bits is not None:
-                known = _is_set(bits, number_runs(words, size - 1))
+            if common:
+                known = are_set(common, number_runs(words, size - 1))
                 inside &= known[:-1] & known[1:]
             at = np.flatnonzero(inside)
             held.setdefault(lang, []).append((number_runs(words, size - 1)[at], words[at + size - 1]))
@@ -110,33 +103,22 @@ def count_stripes(docs: DataFrame, size: int, common=None) -> DataFrame:
     return docs.mapInArrow(run, STRIPES).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
 
 
-def _bits_of(numbers: DataFrame) -> bytes:
-    """A bit set for each `number`; the result has 2^BITS bits for any number of rows."""
-    bit = F.shiftrightunsigned("number", 64 - BITS) + 1  # buckets begin with 1, so do their bits
-    rows = numbers.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    out = np.zeros(1 << (BITS - 3), np.uint8)
-    for bucket, bits in rows.toLocalIterator():
-        out[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out.tobytes()
-
-
-def _numbers(stripes: DataFrame, size: int) -> DataFrame:
-    """The mixed `number` of each phrase of `size` words in stripes; of one word, for both words of a pair."""
+def _bits(stripes: DataFrame, size: int) -> DataFrame:
+    """The `bit` of each phrase of `size` words in stripes; of one word, for both words of a pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prefix, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
             runs = prefix + word * TURNS[size - 1] if size > 1 else np.append(prefix, word * TURNS[0])
-            yield pa.RecordBatch.from_arrays([pa.array(mixed(runs).view(np.int64))], ["number"])
+            yield pa.RecordBatch.from_arrays([pa.array(bit_numbers(runs))], ["bit"])
 
-    return stripes.select("prefix", "word").mapInArrow(run, "number long")
+    return stripes.select("prefix", "word").mapInArrow(run, "bit long")
 
 
-def count_common(docs: DataFrame, longest: int, common) -> DataFrame:
+def count_common(docs: DataFrame, longest: int, common: Broadcast) -> DataFrame:
     """How often phrases of up to `longest` words occur whose bits are set, spelled; the empty phrase counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(common.value, np.uint8)
         counts: dict[str, dict[int, int]] = {}
         spelled: dict[int, bytes] = {0: b""}
 
@@ -156,7 +138,7 @@ def count_common(docs: DataFrame, longest: int, common) -> DataFrame:
             mine[0] = mine.get(0, 0) + len(words)
             for size in range(1, longest + 1):
                 runs = number_runs(words, size)
-                at = np.flatnonzero(_runs(words, pieces, size) & _is_set(bits, runs))
+                at = np.flatnonzero(_runs(words, pieces, size) & are_set(common, runs))
                 numbers, first, n = np.unique(runs[at], return_index=True, return_counts=True)
                 for number, where, times in zip(numbers.tolist(), at[first].tolist(), n.tolist()):
                     mine[number] = mine.get(number, 0) + times
@@ -201,17 +183,13 @@ def mine_phrases(docs: DataFrame, least: int = 100, subsumed: int = 100, longest
     `subsumed` percent as often are left out.  Rows without a language share the language
     `und`; null and empty texts have no words, and repeated rows count as often as they occur.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), text)
-    common = None
-    numbers = None
+    common = every = None
     for size in range(2, longest + 1):
         stripes = store(count_stripes(docs, size, common).where(F.col("n") >= least), "stripes")
-        found = _numbers(stripes, size)
-        common = spark.sparkContext.broadcast(_bits_of(found))
-        numbers = _numbers(stripes, 1) if numbers is None else numbers
-        numbers = numbers.unionByName(found)
-    counted = store(count_common(docs, longest, spark.sparkContext.broadcast(_bits_of(numbers))), "phrase_counts")
+        common = broadcast_bits(_bits(stripes, size))
+        every = (_bits(stripes, 1) if every is None else every).unionByName(_bits(stripes, size))
+    counted = store(count_common(docs, longest, broadcast_bits(every)), "phrase_counts")
     order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
     ranked = score_phrases(counted, least, subsumed).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

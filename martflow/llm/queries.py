@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import bpe, language, lexical, licenses, neighbours, packing, phrases, quality, secrets, similar, topk, toxicity
+from martflow.llm import bpe, language, lexical, licenses, neighbours, packing, phrases, quality, repeats, secrets, similar, topk, toxicity
 from martflow.llm.tables import store
 from martflow.session import ship_package
 from martflow.sources.tables import read_table
@@ -119,3 +119,9 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return phrases.mine_phrases(_read(spark, data_dir, "documents"), least=100, top=2000)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds: counts and a digest."""
+    cut = repeats.cut_repeats(_read(spark, data_dir, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
