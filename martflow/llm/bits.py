@@ -1,11 +1,13 @@
 """Sets of numbers as bits of fixed number, to tell all tasks at once.
 
 A set bit says that a number may be in the set, an unset one that it isn't.  However
-many numbers there are, what goes to the tasks has the same size.
+many numbers there are, what goes to the tasks has a bound.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.words import mixed
 
-# 16 MB.  More bits leave fewer needless candidates in very large corpora.
+# 16 MB at most, less while few are set.  More bits leave fewer needless candidates in very large corpora.
 BITS = 27
 
 
@@ -29,10 +31,15 @@ def broadcast_bits(places: DataFrame) -> Broadcast:
     out = np.zeros(1 << (BITS - 3), np.uint8)
     for bucket, bits in rows.toLocalIterator():
         out[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return places.sparkSession.sparkContext.broadcast(out.tobytes())
+    return places.sparkSession.sparkContext.broadcast(zlib.compress(out.tobytes(), 1))
+
+
+def received(sent: Broadcast) -> np.ndarray:
+    """The bits as sent by `broadcast_bits`, for `are_set`."""
+    return np.frombuffer(zlib.decompress(sent.value), np.uint8)
 
 
-def are_set(sent: Broadcast, numbers: np.ndarray) -> np.ndarray:
+def are_set(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Whether each number's bit is set."""
     bit = bit_numbers(numbers)
-    return (np.frombuffer(sent.value, np.uint8)[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.bits import are_set, bit_numbers, broadcast_bits
+from martflow.llm.bits import are_set, bit_numbers, broadcast_bits, received
 from martflow.llm.tables import slices, store
 from martflow.llm.words import TURNS, letter_table, mixed, number_runs, number_words, text_bytes
 
@@ -70,6 +70,7 @@ def count_stripes(docs: DataFrame, size: int, common: Broadcast | None = None) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        bits = received(common) if common else None
 
         def merge() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
@@ -89,8 +90,8 @@ def count_stripes(docs: DataFrame, size: int, common: Broadcast | None = None) -
         for lang, texts in _by_language(batches):
             words, _, pieces, _ = _number(texts)
             inside = _runs(words, pieces, size)
-            if common:
-                known = are_set(common, number_runs(words, size - 1))
+            if bits is not None:
+                known = are_set(bits, number_runs(words, size - 1))
                 inside &= known[:-1] & known[1:]
             at = np.flatnonzero(inside)
             held.setdefault(lang, []).append((number_runs(words, size - 1)[at], words[at + size - 1]))
@@ -119,6 +120,7 @@ def count_common(docs: DataFrame, longest: int, common: Broadcast) -> DataFrame:
     """How often phrases of up to `longest` words occur whose bits are set, spelled; the empty phrase counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = received(common)
         counts: dict[str, dict[int, int]] = {}
         spelled: dict[int, bytes] = {0: b""}
 
@@ -138,7 +140,7 @@ def count_common(docs: DataFrame, longest: int, common: Broadcast) -> DataFrame:
             mine[0] = mine.get(0, 0) + len(words)
             for size in range(1, longest + 1):
                 runs = number_runs(words, size)
-                at = np.flatnonzero(_runs(words, pieces, size) & are_set(common, runs))
+                at = np.flatnonzero(_runs(words, pieces, size) & are_set(bits, runs))
                 numbers, first, n = np.unique(runs[at], return_index=True, return_counts=True)
                 for number, where, times in zip(numbers.tolist(), at[first].tolist(), n.tolist()):
                     mine[number] = mine.get(number, 0) + times

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.bits import are_set, bit_numbers, broadcast_bits
+from martflow.llm.bits import are_set, bit_numbers, broadcast_bits, received
 from martflow.llm.tables import slices, store
 from martflow.llm.words import letter_table, mixed, number_runs, number_words, text_bytes
 
@@ -155,9 +155,10 @@ def marked_passages(docs: DataFrame, window: int, shared: Broadcast) -> DataFram
     """The longest passages whose windows all have marks with set bits; `start` counts words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = received(shared)
         for batch in slices(batches, 500):
             held, begins, owner, firsts, whole, marks = _numbered(batch.column(2), window)
-            real = np.flatnonzero(whole & are_set(shared, marks))
+            real = np.flatnonzero(whole & are_set(bits, marks))
             ends = np.append(np.flatnonzero(np.diff(real) > 1), len(real) - 1) if len(real) else np.empty(0, np.int64)
             low, high = real[np.append(0, ends[:-1] + 1)] if len(real) else ends, real[ends] + window
             stop = np.append(begins, len(held))
@@ -198,16 +199,16 @@ def _by_owner(passages: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 500):
             out: list[tuple] = []
-            for doc_id, version, start, text, found in zip(*[column.to_pylist() for column in batch.columns]):
+            found = batch.column(4)
+            places, owners = (field.to_numpy() for field in found.values.flatten())
+            ends = found.offsets.to_pylist()
+            for i, (doc_id, version, start, text) in enumerate(zip(*[column.to_pylist() for column in batch.columns[:4]])):
                 words = text.encode().split()
-                found.sort(key=lambda x: x["place"])
-                begin = 0
-                for i, one in enumerate(found):
-                    after = found[i + 1] if i + 1 < len(found) else None
-                    if after is None or after["place"] != one["place"] + 1 or after["owner"] != one["owner"]:
-                        low, high = found[begin]["place"], one["place"] + window
-                        out.append((one["owner"], doc_id, version, start + low, high - low, b" ".join(words[low:high]).decode()))
-                        begin = i + 1
+                order = np.argsort(places[ends[i] : ends[i + 1]]) + ends[i]
+                place, owner = places[order], owners[order]
+                last = np.append(np.flatnonzero((np.diff(place) != 1) | (np.diff(owner) != 0)), len(order) - 1)
+                for low, high, first in zip(place[np.append(0, last[:-1] + 1)].tolist(), (place[last] + window).tolist(), owner[last].tolist()):
+                    out.append((first, doc_id, version, start + low, high - low, b" ".join(words[low:high]).decode()))
             names = [part.split()[0] for part in MATCHED.split(", ")]
             kinds = [pa.int64()] * 5 + [pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)], names)
@@ -241,6 +242,7 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     passages = store(marked_passages(docs, window, shared).withColumn("passage", F.monotonically_increasing_id()), "marked_passages")
     windows = _windows(passages, window)
     owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("high")).where("owner < high").drop("high")
+    owners = store(owners, "window_owners")  # read back, the join below can split windows that very many documents hold
     found = windows.join(owners, "window").groupBy("passage").agg(F.collect_list(F.struct("place", "owner")).alias("found"))
     rows = store(_by_owner(passages.join(found, "passage"), window), "repeated_passages")
     # One automaton holds several short documents; those that stream through it are dealt over copies of it.
