@@ -173,7 +173,8 @@ def score_phrases(counted: DataFrame, least: int, subsumed: int) -> DataFrame:
     score = F.expr("(cast(1000 * a as decimal(19,0)) * cast(total as decimal(18,0))) div (cast(l as decimal(19,0)) * cast(r as decimal(18,0)))")
     scored = cuts.join(count_of("head", "l"), ["lang", "head"]).join(count_of("tail", "r"), ["lang", "tail"]).join(total, "lang").withColumn("score", score)
     lowest = F.min(F.struct("score", "cut", "l", "r", "total")).alias("cut")
-    return scored.groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "cut.l", "cut.r", F.col("cut.total").alias("n"), "cut.score")
+    # Dealt by phrase again, each task ranks its part of a language before the parts meet.
+    return scored.repartition("lang", "phrase").groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "cut.l", "cut.r", F.col("cut.total").alias("n"), "cut.score")
 
 
 def mine_phrases(docs: DataFrame, least: int = 100, subsumed: int = 100, longest: int = 5, top: int = 2000, lang: str = "lang", text: str = "text") -> DataFrame:
