@@ -191,3 +191,45 @@ def route_lines(raw: DataFrame) -> DataFrame:
         "route",
         "value",
     )
+
+
+def event_parts(raw: DataFrame) -> DataFrame:
+    """Event lines as one row per part: record_id, kind, pos, mid, uid, page_id, item, detail, ts.
+
+    Parts are the page viewed, each item displayed, each action and an error.  Elements of a
+    list that are no objects are skipped but counted in `pos`.  Copies of a line give its
+    parts once; they are dropped after flattening, so no text is shuffled.
+    """
+    doc, text = F.col("doc"), F.lit(None).cast("string")
+    ts = J.whole_number(doc, "$.ts")
+
+    def part(kind: str, pos: Column, item: Column, detail: Column, when: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), pos.cast("int").alias("pos"), item.alias("item"), detail.alias("detail"), when.alias("ts"))
+
+    def single(path: str, kind: str, detail: Column) -> Column:
+        return F.array(F.when(J.is_object(J.node(doc, path)), part(kind, F.lit(0), text, detail, ts)))
+
+    def listed(path: str, make) -> Column:
+        found = F.coalesce(J.field(doc, path, "array<variant>"), F.array().cast("array<variant>"))
+        return F.transform(found, lambda one, i: F.when(J.is_object(one), make(one, i)))
+
+    parts = F.concat(
+        single("$.page", "page", text),
+        single("$.err", "error", J.field(doc, "$.err.code")),
+        listed("$.displays", lambda one, i: part("display", i, J.field(one, "$.item"), text, ts)),
+        listed("$.actions", lambda one, i: part("action", i, J.field(one, "$.item"), J.field(one, "$.action_id"), J.whole_number(one, "$.ts"))),
+    )
+    events = parse_lines(raw.select("record_id", "value")).where(F.col("route") == ROUTE_EVENT)
+    flat = events.select(
+        "record_id", J.field(doc, "$.common.mid").alias("mid"), J.field(doc, "$.common.uid").alias("uid"),
+        J.field(doc, "$.page.page_id").alias("page_id"), F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("part"),
+    )
+    columns = ["record_id", "part.kind", "part.pos", "mid", "uid", "page_id", "part.item", "part.detail", "part.ts"]
+    return flat.select(*columns).dropDuplicates(["record_id", "kind", "pos"])
+
+
+def visits(raw: DataFrame) -> DataFrame:
+    """(dt, user_id) of every line of a logged-in user, launch or not, however late."""
+    lines = J.with_parsed(raw.select("value"), "value", "doc")
+    seen = lines.select(T.epoch_ms_date(J.whole_number(F.col("doc"), "$.ts")).alias("dt"), J.whole_number(F.col("doc"), "$.common.uid").alias("user_id"))
+    return seen.where("dt is not null and user_id is not null")

@@ -65,7 +65,12 @@ def line_fields(d: Column) -> list[Column]:
     ]
 
 
-FIELDS = {"order_info": order_fields, "order_detail": line_fields, "user_info": dims.user_fields}
+def payment_fields(d: Column) -> list[Column]:
+    """Typed fields of a payment's row."""
+    return [J.whole_number(d, "$.order_id").alias("order_id"), J.money(d, "$.total_amount").alias("total_amount")]
+
+
+FIELDS = {"order_info": order_fields, "order_detail": line_fields, "user_info": dims.user_fields, "payment_info": payment_fields}
 
 
 def typed_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -76,7 +81,7 @@ def typed_lines(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.where(F.col("table_name") == "order_detail").select("id", *keep, *line_fields(F.col("data")))
 
 
-def used_versions(env: DataFrame, tables: Sequence[str] = tuple(FIELDS)) -> DataFrame:
+def used_versions(env: DataFrame, tables: Sequence[str] = ("order_info", "order_detail", "user_info")) -> DataFrame:
     """One typed version per key of `tables`: the first of orders and lines, the current of users.
 
     Columns: table_name, id and one struct of typed fields per table, null in other tables' rows.
@@ -167,3 +172,43 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(
         F.sum((F.col("order_price") * F.col("sku_num")).try_cast(MONEY)).try_cast(MONEY).alias("lines_amount")
     )
+
+
+def reconcile_payments(versions: DataFrame) -> DataFrame:
+    """(order_id, due, payments, received, state) from first versions of orders and payments.
+
+    Both sides go into one aggregate by order, so an order without a payment and a payment
+    without an order keep their row.
+    """
+    is_order = F.col("table_name") == "order_info"
+    amount = lambda c: F.coalesce(c, F.lit(0)).try_cast(MONEY)
+    rows = versions.select(
+        F.when(is_order, F.col("id")).otherwise(F.col("payment_info.order_id")).alias("order_id"),
+        F.when(is_order, amount(F.col("order_info.final_total_amount"))).alias("due"),
+        F.when(~is_order, amount(F.col("payment_info.total_amount"))).alias("paid"),
+    )
+    summed = rows.where("order_id is not null").groupBy("order_id").agg(
+        F.max("due").alias("due"), F.count("paid").alias("payments"), amount(F.sum("paid")).alias("received"))
+    state = (
+        F.when(F.col("due").isNull(), "no_order").when(F.col("payments") == 0, "unpaid")
+        .when(F.col("received") == F.col("due"), "paid").when(F.col("received") < F.col("due"), "short").otherwise("over")
+    )
+    return summed.withColumn("state", state)
+
+
+def visits_and_orders(visits: DataFrame, orders: DataFrame) -> DataFrame:
+    """(dt, visitors, buyers, visiting_buyers) from rows (dt, user_id) of both sides.
+
+    Users are numbered densely, so a day's users are bitmaps, merged before the shuffle;
+    who is on both sides is the bits that both have.
+    """
+    sides = visits.withColumn("bought", F.lit(False)).unionByName(orders.withColumn("bought", F.lit(True)))
+    users = F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users")
+    held = sides.groupBy("dt", F.bitmap_bucket_number("user_id").alias("bucket"), "bought").agg(users)
+    per_bucket = held.groupBy("dt", "bucket").agg(
+        F.sum(F.when(~F.col("bought"), F.bitmap_count("users"))).alias("visitors"),
+        F.sum(F.when(F.col("bought"), F.bitmap_count("users"))).alias("buyers"),
+        F.when(F.count(F.lit(1)) == 2, F.bitmap_count(F.bitmap_and_agg("users"))).alias("both"),
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return per_bucket.groupBy("dt").agg(total("visitors").alias("visitors"), total("buyers").alias("buyers"), total("both").alias("visiting_buyers"))

@@ -108,3 +108,31 @@ def dau_estimate(counted: DataFrame, rsd: float = 0.01) -> DataFrame:
     day and task whatever the number of devices.
     """
     return counted.groupBy("dt").agg(F.approx_count_distinct("mid", rsd).cast("double").alias("dau_estimate"))
+
+
+def day_report(day: DataFrame) -> DataFrame:
+    """(hr, dau) of one day's rows of the DAU table: per hour of first launch, and 'all'."""
+    hours = day.groupBy("hr").agg(F.count(F.lit(1)).alias("dau"))
+    return hours.unionByName(day.agg(F.count(F.lit(1)).alias("dau")).withColumn("hr", F.lit("all")))
+
+
+# Days that one number holds as bits.
+DAYS_PER_PART = 64
+
+
+def retention(counted: DataFrame) -> DataFrame:
+    """(first_dt, day_n, devices): how many of each day's new devices launch again n days later.
+
+    A device's active days are bits of a few numbers, which partial aggregates merge, so
+    a device with very many launches is no task's burden and no join is needed.
+    """
+    day = F.unix_date("dt")
+    part = F.floor(day / DAYS_PER_PART)
+    bit = F.pmod(day, F.lit(DAYS_PER_PART))
+    parts = counted.groupBy("mid", part.alias("part")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("days"))
+    held = parts.groupBy("mid").agg(F.collect_list(F.struct("part", "days")).alias("parts"))
+    bits = F.sequence(F.lit(0), F.lit(DAYS_PER_PART - 1))
+    active = F.flatten(F.transform("parts", lambda p: F.transform(
+        F.filter(bits, lambda i: F.call_function("getbit", p["days"], i) == 1), lambda i: (p["part"] * DAYS_PER_PART + i).cast("int"))))
+    per_day = held.select(active.alias("days")).select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+    return per_day.groupBy(F.date_from_unix_date("first").alias("first_dt"), (F.col("day") - F.col("first")).alias("day_n")).agg(F.count(F.lit(1)).alias("devices"))

@@ -40,6 +40,29 @@ def dau_daily_job(spark: SparkSession, data_dir: str, root: str | None = None) -
     return dau_stream.daily_result(spark, root).select(*DAU_COLUMNS)
 
 
+def dau_stored_day_report(spark: SparkSession, data_dir: str, date: _dt.date | str = reports.DEFAULT_REPORT_DATE,
+                          root: str | None = None) -> DataFrame:
+    """One day's active devices, in total and by hour, from that day's part of the stored table.
+
+    Brings the table under `root` up to date first, as `dau_daily_job` does.
+    """
+    root = root or fresh_dir(spark, "dau_stored_day_report")
+    dau_stream.start_daily_job(landed_stream(spark, data_dir, "app_log"), root).awaitTermination()
+    return reports.day_report(dau_stream.dau_table(spark, root).read(where=F.col("dt") == F.lit(str(date)).cast("date")))
+
+
+def device_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.retention(_counted(spark, data_dir))
+
+
+def event_log_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, displays, actions and errors of the event stream, each written to a table of its own."""
+    path = f"{fresh_dir(spark, 'event_log_flatten')}/events"
+    parts = logs.event_parts(read_table(spark, data_dir, "app_log"))
+    parts.write.partitionBy("kind").parquet(path)
+    return spark.read.schema(parts.schema).parquet(path).select(*parts.columns)
+
+
 DAU_COLUMNS = ["dt", "mid", "uid", "ar", "ch", "vc", "hr", "min", "sec", "ts"]
 
 
@@ -217,3 +240,41 @@ SELECT record_id, CAST(timezone('UTC', arrival_ts) AS DATE) AS ingest_date,
             ELSE 'event' END AS route
 FROM docs
 """
+
+DAU_STORED_DAY_SQL = LAUNCHES_SQL + r"""
+, day AS (SELECT strftime(epoch_ms(ts), '%H') AS hr FROM first_launch WHERE dt = DATE '2025-03-10')
+SELECT hr, count(*) AS dau FROM day GROUP BY hr UNION ALL SELECT 'all', count(*) FROM day
+"""
+
+DEVICE_RETENTION_SQL = LAUNCHES_SQL + r"""
+, first_day AS (SELECT mid, min(dt) AS first_dt FROM counted GROUP BY mid)
+SELECT first_dt, CAST(dt - first_dt AS INTEGER) AS day_n, count(DISTINCT mid) AS devices
+FROM counted JOIN first_day USING (mid) GROUP BY ALL
+"""
+
+EVENT_LOG_FLATTEN_SQL = r"""
+WITH lines AS (
+  SELECT record_id, any_value(trim(value, ' ' || chr(9) || chr(10) || chr(13))) AS t FROM app_log GROUP BY record_id
+), docs AS (
+  SELECT record_id, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t::JSON END AS doc FROM lines
+), events AS (
+  SELECT record_id, doc, doc->'common'->>'mid' AS mid, doc->'common'->>'uid' AS uid, doc->'page'->>'page_id' AS page_id,
+         TRY_CAST(doc->>'ts' AS BIGINT) AS line_ts
+  FROM docs WHERE doc IS NOT NULL AND coalesce(json_type(doc, '$.start'), 'NULL') = 'NULL'
+), places AS (
+  SELECT record_id, kind, part, unnest(range(CAST(json_array_length(part) AS BIGINT))) AS pos FROM (
+    SELECT record_id, 'display' AS kind, doc->'displays' AS part FROM events WHERE json_type(doc, '$.displays') = 'ARRAY'
+    UNION ALL
+    SELECT record_id, 'action', doc->'actions' FROM events WHERE json_type(doc, '$.actions') = 'ARRAY')
+), listed AS (
+  SELECT record_id, kind, CAST(pos AS INTEGER) AS pos, json_extract(part, '$[' || pos || ']') AS one FROM places
+)
+SELECT record_id, 'page' AS kind, 0 AS pos, mid, uid, page_id, NULL AS item, NULL AS detail, line_ts AS ts
+FROM events WHERE json_type(doc, '$.page') = 'OBJECT'
+UNION ALL
+SELECT record_id, 'error', 0, mid, uid, page_id, NULL, doc->'err'->>'code', line_ts FROM events WHERE json_type(doc, '$.err') = 'OBJECT'
+UNION ALL
+SELECT record_id, kind, pos, mid, uid, page_id, one->>'item', CASE WHEN kind = 'action' THEN one->>'action_id' END,
+       CASE WHEN kind = 'action' THEN TRY_CAST(one->>'ts' AS BIGINT) ELSE line_ts END
+FROM listed JOIN events USING (record_id) WHERE json_type(one) = 'OBJECT'
+"""

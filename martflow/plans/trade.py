@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from martflow.functions import labels as L
 from martflow.functions import time as T
 from martflow.functions.money import MONEY
-from martflow.operators import cdc, dims, joins, orders, wide
+from martflow.operators import cdc, dims, joins, logs, orders, wide
 from martflow.operators.allocation import allocate
 from martflow.plans.cdc import KEYED_SQL
 from martflow.sources import sinks
 from martflow.sources.tables import fresh_dir, materialize, read_table
+from martflow.sources.topics import landed_stream
+from martflow.streaming import windows
 
 
 ORDERS, LINES, USERS = "order_info", "order_detail", "user_info"
@@ -279,6 +281,29 @@ def first_order_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments received against the amount due, order by order."""
+    w = TradeWarehouse(spark, data_dir, (ORDERS, "payment_info"), read_once=True)
+    return orders.reconcile_payments(w.versions)
+
+
+def visit_to_order_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged-in visitors, buyers, and visitors who bought on the same day."""
+    w = TradeWarehouse(spark, data_dir, (ORDERS,), read_once=True)
+    bought = w.orders.select(T.instant_date(F.col("create_time")).alias("dt"), "user_id").where("dt is not null and user_id is not null")
+    return orders.visits_and_orders(logs.visits(read_table(spark, data_dir, "app_log")), bought)
+
+
+def order_arrival_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Orders, lines and joinable pairs in each 20-second arrival window.
+
+    Given the folder `root` of an earlier run, it goes on from where that run stopped.
+    """
+    root = root or fresh_dir(spark, "order_arrival_windows")
+    windows.start_arrival_windows(landed_stream(spark, data_dir, "cdc_trade"), root).awaitTermination()
+    return windows.arrival_result(spark, root)
+
+
 # --- wide table --------------------------------------------------------------
 
 def order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,3 +650,55 @@ TOP_SKUS_DAILY_SQL = _GMV + r"""
 SELECT dt, CAST(rank AS INTEGER) AS rank, sku_id, paid, quantity FROM (
   SELECT *, row_number() OVER (PARTITION BY dt ORDER BY paid DESC, sku_id) AS rank FROM s) WHERE rank <= 10
 """
+
+
+PAYMENT_RECONCILE_SQL = KEYED_SQL + r"""
+, firstv AS (
+  SELECT * FROM keyed WHERE id IS NOT NULL AND table_name IN ('order_info', 'payment_info')
+  QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY env_ts NULLS LAST, record_id) = 1
+), due AS (
+  SELECT id AS order_id, coalesce(TRY_CAST(data->>'final_total_amount' AS DECIMAL(16,2)), 0) AS due
+  FROM firstv WHERE table_name = 'order_info'
+), paid AS (
+  SELECT TRY_CAST(data->>'order_id' AS BIGINT) AS order_id, count(*) AS payments,
+         sum(coalesce(TRY_CAST(data->>'total_amount' AS DECIMAL(16,2)), 0)) AS received
+  FROM firstv WHERE table_name = 'payment_info' AND TRY_CAST(data->>'order_id' AS BIGINT) IS NOT NULL GROUP BY 1
+)
+SELECT order_id, due, coalesce(payments, 0) AS payments, CAST(coalesce(received, 0) AS DECIMAL(16,2)) AS received,
+       CASE WHEN due IS NULL THEN 'no_order' WHEN payments IS NULL THEN 'unpaid' WHEN received = due THEN 'paid'
+            WHEN received < due THEN 'short' ELSE 'over' END AS state
+FROM due FULL JOIN paid USING (order_id)
+"""
+
+VISIT_TO_ORDER_SQL = _TRADE_SQL_TEMPLATE.split(", firsts AS (")[0] + r"""
+, log_docs AS (
+  SELECT CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t::JSON END AS doc
+  FROM (SELECT trim(value, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM app_log)
+), seen AS (
+  SELECT DISTINCT CAST(epoch_ms(TRY_CAST(doc->>'ts' AS BIGINT)) AS DATE) AS dt, TRY_CAST(doc->'common'->>'uid' AS BIGINT) AS user_id
+  FROM log_docs WHERE TRY_CAST(doc->>'ts' AS BIGINT) < 253402300800000 AND TRY_CAST(doc->'common'->>'uid' AS BIGINT) IS NOT NULL
+), bought AS (
+  SELECT DISTINCT CAST(create_time AS DATE) AS dt, user_id FROM orders WHERE user_id IS NOT NULL AND create_time IS NOT NULL
+)
+SELECT dt, count(s.user_id) AS visitors, count(b.user_id) AS buyers,
+       count(*) FILTER (WHERE s.user_id IS NOT NULL AND b.user_id IS NOT NULL) AS visiting_buyers
+FROM seen s FULL JOIN bought b USING (dt, user_id) GROUP BY dt
+"""
+
+ORDER_ARRIVAL_WINDOWS_SQL = KEYED_SQL + r"""
+, named AS (
+  SELECT epoch_ms(t.arrival_ts) AS ms, k.table_name = 'order_info' AS is_order, k.id, TRY_CAST(k.data->>'order_id' AS BIGINT) AS order_id
+  FROM keyed k JOIN cdc_trade t USING (record_id) WHERE k.id IS NOT NULL AND k.table_name IN ('order_info', 'order_detail')
+), placed AS (
+  SELECT (ms // 8000 - back) * 8000 AS start_ms, is_order, id, order_id FROM named, (VALUES (0), (1), (2)) AS b(back)
+  WHERE ms < (ms // 8000 - back) * 8000 + 20000
+), counts AS (
+  SELECT start_ms, count(DISTINCT id) FILTER (WHERE is_order) AS orders, count(DISTINCT id) FILTER (WHERE NOT is_order) AS lines
+  FROM placed GROUP BY start_ms
+), pairs AS (
+  SELECT l.start_ms, count(DISTINCT (l.order_id, l.id)) AS pairs
+  FROM placed l JOIN placed o ON o.is_order AND NOT l.is_order AND o.start_ms = l.start_ms AND o.id = l.order_id GROUP BY 1
+)
+SELECT to_timestamp(start_ms / 1000) AS window_start, orders, lines, coalesce(pairs, 0) AS pairs
+FROM counts LEFT JOIN pairs USING (start_ms)
+"""

@@ -9,11 +9,11 @@ once in the stored table, even when an executor or the whole job is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from martflow.sources.tables import folder_names, path_exists
 
@@ -71,12 +71,20 @@ class KeyedTable:
         found = [int(n.removeprefix(prefix)) for n in folder_names(self.spark, folder) if n.startswith(prefix)]
         return [n for n in found if before is None or n < before]
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._rows(f"batch_id={int(batch_id)}").drop("batch_id")
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None,
+             on: Sequence[str] | None = None, where: Column | None = None) -> DataFrame | None:
         """The current row per key; with `before`, as of the batches before it.
 
-        With `keys` (rows holding the key columns), only those keys are looked up, before
-        any version is picked.  Reads the newest compacted snapshot (if any) and only the
-        batches written after it.  Returns None when no batch before `before` has been written.
+        With `keys` (rows holding the key columns, or those in `on`), only those keys are
+        looked up, before any version is picked; files whose values of a single number column
+        lie outside the range of `keys` are not read.  `where` is a condition on columns that all
+        versions of a key share, such as the part of a partitioned table.  Reads the newest compacted
+        snapshot (if any) and only the batches written after it.  Returns None when no
+        batch before `before` has been written.
         """
         upto = max(self._numbers(f"{self.path}/_snapshots", "upto_", before), default=None)
         later = [n for n in self._numbers(self.path, "batch_id=", before) if upto is None or n > upto]
@@ -88,8 +96,15 @@ class KeyedTable:
                 raise FileNotFoundError(f"nothing written to {self.path}")
             return None
         versions = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        if where is not None:
+            versions = versions.where(where)
         if keys is not None:
-            versions = versions.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+            on = list(on or self.keys)
+            keys = keys.select(*on).distinct()
+            if len(on) == 1 and isinstance(keys.schema[0].dataType, IntegralType):
+                low, high = keys.agg(F.min(on[0]), F.max(on[0])).first()
+                versions = versions.where(F.col(on[0]).between(F.lit(low), F.lit(high)))
+            versions = versions.join(keys, on, "left_semi")
         return self._resolve(versions)
 
     def _resolve(self, versions: DataFrame) -> DataFrame:
@@ -161,17 +176,50 @@ def write_archive(lines: DataFrame, path: str, batch_id: int, date_col: str = "i
     )
 
 
-def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100, max_partitions: int = 4,
-                isolation: str = "NONE", properties: dict | None = None) -> None:
-    """Appends rows over JDBC in batches over at most `max_partitions` connections.
+def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100, max_partitions: int = 4,
+               isolation: str = "NONE", properties: dict | None = None, mode: str = "append") -> None:
+    """Writes rows over JDBC in batches over at most `max_partitions` connections.
 
     Spark narrows to `numPartitions` without a shuffle, which also narrows the last
     stage of the work before it; store costly results first.
     """
     (
-        df.write.mode("append")
+        df.write.mode(mode)
         .option("batchsize", batch_size)
         .option("isolationLevel", isolation)
         .option("numPartitions", max_partitions)
         .jdbc(url, table, properties=properties or {})
     )
+
+
+def replace_jdbc_batch(df: DataFrame, url: str, table: str, batch_id: int, properties: dict | None = None,
+                       connect: Callable | None = None, **options) -> None:
+    """Appends a batch over JDBC so that writing it again adds no rows.
+
+    `table` needs a whole-number column `batch_id` beside those of `df`.  Spark writes the rows
+    to a table of their own, `<table>_incoming`; then one transaction removes what the batch
+    wrote before and takes them over.  A job that is stopped in between leaves
+    the old rows or the new ones, never both.  `connect` opens the connection for that
+    transaction, by default with the driver class that Spark has loaded.
+    """
+    incoming = f"{table}_incoming"
+    properties = properties or {}
+    named = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    write_jdbc(named, url, incoming, mode="overwrite", properties=properties, **options)
+    connection = connect() if connect else _jdbc_connection(df.sparkSession, url, properties)
+    columns = ", ".join(named.columns)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        statement.executeUpdate(f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
+        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}")
+        connection.commit()
+    finally:
+        connection.close()
+
+
+def _jdbc_connection(spark: SparkSession, url: str, properties: dict):
+    held = spark._jvm.java.util.Properties()
+    for name, value in properties.items():
+        held.setProperty(name, value)
+    return spark._jvm.java.sql.DriverManager.getConnection(url, held)

@@ -15,6 +15,9 @@ CASES = [
     (dau.log_reject_quarantine, dau.LOG_REJECT_QUARANTINE_SQL),
     (dau.dau_daily_job, dau.DAU_TABLE_SQL),
     (dau.log_collect_route, dau.LOG_COLLECT_ROUTE_SQL),
+    (dau.dau_stored_day_report, dau.DAU_STORED_DAY_SQL),
+    (dau.device_retention_daily, dau.DEVICE_RETENTION_SQL),
+    (dau.event_log_flatten, dau.EVENT_LOG_FLATTEN_SQL),
 ]
 
 

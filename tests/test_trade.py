@@ -25,6 +25,9 @@ CASES = [
     (trade.gmv_by_trademark_daily, trade.GMV_BY_TRADEMARK_SQL),
     (trade.orders_by_age_gender, trade.ORDERS_BY_AGE_GENDER_SQL),
     (trade.top_skus_daily, trade.TOP_SKUS_DAILY_SQL),
+    (trade.payment_reconcile, trade.PAYMENT_RECONCILE_SQL),
+    (trade.visit_to_order_daily, trade.VISIT_TO_ORDER_SQL),
+    (trade.order_arrival_windows, trade.ORDER_ARRIVAL_WINDOWS_SQL),
 ]
 
 
