@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import slices
+from martflow.llm.tables import release_memory, slices
 
 ENCODED = "doc_id long, ids array<int>"
 #: The pre-tokenizer's pattern of byte-level vocabularies of this family.
@@ -149,12 +149,15 @@ class Vocabulary(dict):
             chunks = [first, *[" " + chunk for chunk in others]]
         return b"".join(map(self.__getitem__, chunks))
 
+    def forget(self) -> None:
+        self.clear()
+        self.words.clear()
+        self.beside.clear()
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; special tokens spelled in it are themselves."""
         if len(self) > KEPT_CHUNKS:
-            self.clear()
-            self.words.clear()
-            self.beside.clear()
+            self.forget()
         ids, at = [], 0
         for found in self.special_pattern.finditer(text):
             ids += [self.plain(text[at : found.start()]), struct.pack("<I", self.special[found[0]])]
@@ -188,6 +191,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
             ids = np.concatenate([np.empty(0, "<u4"), *encoded]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "ids"])
+        known.forget()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
 

@@ -75,7 +75,8 @@ def fit_languages(names: list[str], counts: np.ndarray, per_language: int = 4, t
 def train_languages(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
     """Fits a model to about `sample` texts, as many of each language where there are enough.
 
-    `labelled` has doc_id, text and lang; rows without text or lang are left out.
+    `labelled` has text and lang; rows without either are left out.  Rows are drawn one by
+    one, so rows that repeat an id or a text count as often as others.
     Only the sample's counts of letter groups go through the driver, no text.
     """
     known = labelled.where("lang is not null and text is not null")
@@ -89,7 +90,7 @@ def train_languages(labelled: DataFrame, sample: int = 4000) -> LanguageModel:
                 rows = [zlib.compress(counts_of.astype("<i4").tobytes(), 1) for counts_of in counts]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(rows)), pa.array(rows, pa.binary())], ["lang", "counts"])
 
-    chosen = known.where(fraction(F.col("doc_id")) < share).select("lang", "text").mapInArrow(count, "lang string, counts binary").toArrow()
+    chosen = known.where(fraction(F.monotonically_increasing_id()) < share).select("lang", "text").mapInArrow(count, "lang string, counts binary").toArrow()
     counts = np.empty((len(chosen), BUCKETS), np.int32)
     for row, packed in zip(counts, chosen["counts"]):
         row[:] = np.frombuffer(zlib.decompress(packed.as_py()), "<i4")

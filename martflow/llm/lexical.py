@@ -52,7 +52,7 @@ def _index_shard(shard: int, ids: np.ndarray, lengths: np.ndarray, terms: np.nda
     lists = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if len(terms) else np.empty(0, np.int64)
     place = np.arange(len(terms)) - np.repeat(lists, np.diff(np.append(lists, len(terms))))
     begin = np.flatnonzero(place % BLOCK == 0)
-    end = np.append(begin[1:], len(terms)).astype(np.int64)
+    end = np.append(begin, len(terms))[1:]
     held_docs, held_times = owner.astype("<u2").tobytes(), times.astype("<u4").tobytes()
     bodies = [held_docs[2 * a : 2 * b] + held_times[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist())]
     for i in np.flatnonzero(end - begin >= PACKED_FROM).tolist():

@@ -70,7 +70,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     the same one, or null.  `notices` lists the licences whose text or notice makes up a
     line of the document.  `known` has license and text.  A null text counts as empty;
     texts without words match nothing.  Repeated rows stay repeated, and rows that share an
-    id share their notices.
+    id, or have none, share their notices.
     """
     digests = store(known_digests(usual_licenses(docs) if known is None else known).where(F.col("digest") != F.sha2(F.lit(""), 256)), "license_digests")
     if digests.count() <= BROADCAST_ROWS:
@@ -81,6 +81,6 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     lines = rows.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
     found = (
         lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest")).join(digests, "digest")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("notices"))
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("license")).alias("notices"))
     )
-    return whole.join(found, "doc_id", "left").select("doc_id", "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+    return whole.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "digest", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

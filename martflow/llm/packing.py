@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import store
+from martflow.llm.tables import release_memory, slices, store
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 PLAN = "length long, first long, last long, sequence long, each int, at long"
@@ -74,10 +74,13 @@ class WordIds(dict):
                 self.parts[text] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.parts.clear()
+
     def encode(self, text: str) -> bytes:
         if len(self) > KEPT_WORDS:
-            self.clear()
-            self.parts.clear()
+            self.forget()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -99,20 +102,21 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     end, size = end_id.to_bytes(4, "little"), 4 * capacity
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                out: list[tuple] = []
-                encoded = []
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    ids = _word_ids(tokenizer_path).encode(text or "") + end
-                    encoded.append(ids)
-                    out += [(doc_id, i, start // 4, (min(start + size, len(ids)) - start) // 4) for i, start in enumerate(range(0, len(ids), size))]
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int64(), pa.int64()])]
-                # The pieces follow each other without gaps, so their lengths say where each one's ids are.
-                ends = np.cumsum([0, *[length for *_, length in out]], dtype=np.int32)
-                columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "<i4")))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+        words = _word_ids(tokenizer_path)
+        for batch in slices(batches, 512):
+            out: list[tuple] = []
+            encoded = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = words.encode(text or "") + end
+                encoded.append(ids)
+                out += [(doc_id, i, start // 4, (min(start + size, len(ids)) - start) // 4) for i, start in enumerate(range(0, len(ids), size))]
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), pa.int32(), pa.int64(), pa.int64()])]
+            # The pieces follow each other without gaps, so their lengths say where each one's ids are.
+            ends = np.cumsum([0, *[length for *_, length in out]], dtype=np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "<i4")))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+        words.forget()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 

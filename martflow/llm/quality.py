@@ -2,8 +2,7 @@
 
 One reads what a page says: how its words repeat, how long they are, how many hold
 anything but letters.  The other sees only what is noted about the page: its source,
-language, length and lines, and the shares of capitals, digits and signs.  Few pages
-are labelled.  So over some rounds each classifier labels the pages that it is surest
+language, length and lines.  Few pages are labelled.  So over some rounds each classifier labels the pages that it is surest
 of for the other one.  Then both are calibrated on pages kept aside, and the
 calibrated views together score every document.
 """
@@ -25,7 +24,7 @@ from martflow.llm.tables import fraction, slices, store
 #: Kinds of bytes: 0 small letters and all beyond ASCII, 1 capitals, 2 digits, 3 spaces, 4 line breaks, 5 signs.
 BYTES = np.zeros(256, np.uint8)
 BYTES[:0x80] = [1 if c.isupper() else 2 if c.isdigit() else 4 if c == "\n" else 3 if c.isspace() else 0 if c.isalpha() else 5 for c in map(chr, range(0x80))]
-CONTENT, PAGE = 7, 8
+CONTENT, PAGE = 10, 5
 # Sources and languages are told apart by a few hashed groups each.
 GROUPS = 16
 BINS = 20
@@ -43,7 +42,7 @@ def describe(text: str | None, source: str | None, lang: str | None) -> list[flo
     return [
         np.log1p(len(words)), len(counts) / n**0.8, max(counts.values(), default=0) / n, plain / n,
         (size - int(kinds[3])) / n, sum(map(len, counts)) / max(1, len(counts)), sum(map(str.istitle, words)) / n,
-        np.log1p(size), np.log1p(kinds[4]), kinds[4] / size, kinds[1] / size, kinds[2] / size, kinds[5] / size,
+        kinds[1] / size, kinds[2] / size, kinds[5] / size, np.log1p(size), np.log1p(kinds[4]), kinds[4] / size,
         crc32((source or "").encode()) % GROUPS, crc32((lang or "").encode()) % GROUPS,
     ]
 
@@ -141,7 +140,7 @@ def _described(docs: DataFrame) -> DataFrame:
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> QualityModel | None:
     """Fits a model to about `sample` labelled documents and as many others; None if there aren't labels of both kinds.
 
-    `labels` has doc_id and quality (1 good, 0 bad, null unknown).  Only the numbers
+    `labels` has doc_id and quality (1 good, 0 bad, null unknown).  Null texts count as empty.  Only the numbers
     that describe the samples go through the driver.
     """
     known = labels.select("doc_id", F.col("quality").cast("double").alias("quality")).where("quality is not null").dropDuplicates(["doc_id"])
@@ -150,7 +149,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> Q
     # Labels may be few among many documents, so each kind has a share of its own.
     share = F.when(F.col("quality").isNotNull(), sample / max(1, labelled)).otherwise(sample / max(1, total - labelled))
     chosen = F.broadcast(ids.where(fraction(F.col("doc_id")) < share))
-    described = _described(docs.join(chosen.select("doc_id"), "doc_id", "left_semi"))
+    # Of rows that share an id, one counts.
+    columns = [c for c in ("text", "source", "lang") if c in docs.columns]
+    one_each = docs.join(chosen.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("first"))
+    described = _described(one_each.select("doc_id", "first.*"))
     rows = described.join(chosen, "doc_id").orderBy("doc_id").collect()
     quality = np.array([np.nan if r.quality is None else r.quality for r in rows])
     if len(set(quality[~np.isnan(quality)])) < 2:

@@ -44,7 +44,7 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]{16,}", _any, False, False),
     Kind("hex", r"[0-9a-f]{24,}", _any, True, False),
     Kind("mixed", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", _mixed, True, True),
-    Kind("login", r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+", _any, False, True),
+    Kind("login", r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)++", _any, False, True),
     Kind("endpoint", r"(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{1,15}://[^\s\"'<>]{4,}", _any, False, True),
 )
 BASE = [kind.name for kind in KINDS if not kind.weak]
@@ -103,7 +103,7 @@ def link_parts(parts: DataFrame, scope: int = 200) -> DataFrame:
     covered = F.max(F.when(F.col("kind").isin(BASE), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     real = real.withColumn("covered", F.coalesce(covered, F.lit(0)) >= F.col("end")).where(~(weak & F.col("covered")))
     near = (
-        real.withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("start")), block(F.col("end"))))))
+        real.withColumn("block", F.explode(F.sequence(block(F.col("start")), block(F.col("end")))))
         .groupBy("row", (~F.col("secret")).alias("secret"), "block")
         .agg(F.min("start").alias("first"), F.max("end").alias("last"))
     )
@@ -144,10 +144,11 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", scope: int = 200) -> Data
     own = F.concat_ws(":", F.sha2("text", 256), F.col(key).cast("string"))
     keyed = docs.withColumn("_own", own)
     found = scan_secrets(keyed, "_own", "text", scope).where(F.size("spans") > 0).dropDuplicates(["_own"])
+    found = found.withColumnRenamed("spans", "_spans")
     # What stands before each find, and where the finds so far end.
     begin = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("kept"))
     rebuilt = F.reduce(
-        "spans", begin,
+        "_spans", begin,
         lambda done, s: F.struct(
             F.greatest(done["end"], s["end"]).alias("end"),
             F.when(s["start"] < done["end"], done["kept"])
@@ -156,7 +157,7 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", scope: int = 200) -> Data
         ),
         lambda done: F.concat(done["kept"], F.col("text").substr((done["end"] + 1).cast("int"), F.length("text"))),
     )
-    out = keyed.join(found, "_own", "left").withColumn("text", F.when(F.col("spans").isNotNull(), rebuilt).otherwise(F.col("text")))
+    out = keyed.join(found, "_own", "left").withColumn("text", F.when(F.col("_spans").isNotNull(), rebuilt).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(docs.columns)

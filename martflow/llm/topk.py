@@ -65,6 +65,21 @@ def upper_bounds(balls: list[Ball], queries: np.ndarray) -> np.ndarray:
     return bounds
 
 
+LOWEST = np.iinfo(np.int64).min
+
+
+def whole_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, exact as far as 64 bits hold them; beyond, the nearest that they hold."""
+    products = queries @ vectors.T
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+    if largest < 2**53:  # so every sum on the way is exact
+        return products.astype(np.int64)
+    # Whole-number arithmetic wraps around, which is right wherever the result itself fits.
+    with np.errstate(over="ignore", invalid="ignore"):
+        exact = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    return np.where(products >= 2**63, -(LOWEST + 1), np.where(products <= -(2**63), LOWEST + 1, exact))
+
+
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of each query's k best in a shard that reach its floor; elsewhere the id is -1.
 
@@ -74,7 +89,7 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     bounds = upper_bounds(balls, queries)[:, leaves]
     order = np.argsort(-bounds, axis=1)
     top_ids = np.full((len(queries), k), -1)
-    top = np.full((len(queries), k), -np.inf)
+    top = np.full((len(queries), k), LOWEST)
     active = np.arange(len(queries))
     for turn in range(len(leaves)):
         leaf = order[active, turn]
@@ -85,19 +100,19 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             break
         for one in np.unique(leaf):
             asked, rows = active[leaf == one], np.sort(balls[leaves[one]].rows)
-            scores = queries[asked] @ vectors[rows].T
-            scores[query_ids[asked][:, None] == ids[rows]] = -np.inf
+            scores = whole_products(queries[asked], vectors[rows])
+            scores[query_ids[asked][:, None] == ids[rows]] = LOWEST
             scores = np.hstack([top[asked], scores])
             found = np.hstack([top_ids[asked], np.broadcast_to(ids[rows], (len(asked), len(rows)))])
-            kept = np.lexsort((found, -scores), axis=1)[:, :k]
+            kept = np.lexsort((found, ~scores), axis=1)[:, :k]
             top[asked], top_ids[asked] = np.take_along_axis(scores, kept, 1), np.take_along_axis(found, kept, 1)
-    top_ids[(top < floors[:, None]) | np.isinf(top)] = -1
+    top_ids[(top < floors[:, None]) | (top == LOWEST)] = -1
     return top_ids, top
 
 
 def _search_shard(k: int):
     def run(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        found, scores, asked = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        found, scores, asked = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
         if candidates.num_rows and queries.num_rows:
             candidates = candidates.sort_by("vec_id")
             asked = queries["vec_id"].to_numpy()
@@ -107,19 +122,14 @@ def _search_shard(k: int):
             )
             asked, found, scores = np.repeat(asked, k), found.ravel(), scores.ravel()
             asked, found, scores = asked[found >= 0], found[found >= 0], scores[found >= 0]
-        return pa.table({"query_id": asked, "vec_id": found, "score": scores.astype(np.int64)})
+        return pa.table({"query_id": asked, "vec_id": found, "score": scores})
 
     return run
 
 
 def whole_numbers(vectors: DataFrame, steps: int) -> DataFrame:
-    """Each component times `steps`, rounded down.
-
-    Beyond 2^20 a component counts as that, so that every score is exact.
-    """
-    most = float(1 << 20)
-    rounded = F.transform("vector", lambda x: F.greatest(F.lit(-most), F.least(F.lit(most), F.floor(x * steps).cast("double"))))
-    return vectors.withColumn("vector", rounded)
+    """Each component times `steps`, rounded down."""
+    return vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * steps).cast("double")))
 
 
 def top_products(vectors: DataFrame, k: int = 20, every: int = 20, steps: int = 64, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -127,16 +137,17 @@ def top_products(vectors: DataFrame, k: int = 20, every: int = 20, steps: int =
 
     Vectors are scaled by `steps` and rounded down to whole numbers.  Queries are the
     rows whose id is divisible by `every`.  Returns query_id, rank (from 1), vec_id,
-    score; ties go to the smaller id.  Vectors that differ in size never meet.
+    score; ties go to the smaller id.  Vectors that differ in size never meet.  Scores are
+    exact; one that takes more than 64 bits counts as the largest number that they hold.
     """
     candidates, queries = split_queries(whole_numbers(searchable(vectors, key, vector), steps), k, every, "top_products")
-    shards, asked = meet(candidates, queries.withColumn("floor", F.lit(float("-inf"))))
+    shards, asked = meet(candidates, queries.withColumn("floor", F.lit(int(LOWEST))))
     cell = ["size", "shard", "block"]
     # Each block's first shard gives every query a k-th score that all other shards must reach.
     first = F.col("shard") == 0
     seeds = shards.where(first).groupBy(cell).cogroup(asked.where(first).groupBy(cell)).applyInArrow(_search_shard(k), FOUND)
     seeds = best(seeds, k)
-    floor = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("reached"))
+    floor = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
     others = (
         asked.where(~first).join(floor, "vec_id", "left")
         .withColumn("floor", F.coalesce("reached", "floor")).drop("reached")

@@ -130,15 +130,17 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, samp
     """One row per document: doc_id and score, from 0 to 1: how likely it is toxic.
 
     Learns from about `sample` of the `labelled` documents, which may be some of `docs`;
-    `labels` has doc_id and toxic (1, 0 or null).  Half of the sample gives the lexicon,
+    `labels` has doc_id and toxic (1, 0 or null).  Null and empty texts are scored as texts
+    without words, and repeated rows stay repeated.  Half of the sample gives the lexicon,
     three eighths the trees, the rest the calibration.  If the labels are all alike, or
     there are none, every score is 1 where all are toxic, or else 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).where("label is not null").dropDuplicates(["doc_id"])
     share = sample / max(1, known.count())
     chosen = labelled.where(fraction(F.col("doc_id")) < share).select("doc_id", "text").join(known, "doc_id")
-    # Copies of one text would make all its words look telling.
-    rows = store(chosen.dropDuplicates(["text"]), "toxicity_sample")
+    # Copies of one text would make all its words look telling; the one with the smallest id counts.
+    one_each = chosen.groupBy("text").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+    rows = store(one_each.select("first.doc_id", "text", "first.label"), "toxicity_sample")
     part = fraction(F.col("doc_id"), 1)
     learned = learn_lexicon(rows.where(part < 0.5))
     tree_rows, last_rows = (store(_described(rows.where(where), learned, "label"), "toxicity_features").coalesce(4) for where in ((part >= 0.5) & (part < 0.875), part >= 0.875))
