@@ -7,8 +7,10 @@ many numbers there are, what goes to the tasks has a bound.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,19 @@ def bit_numbers(numbers: np.ndarray) -> np.ndarray:
     return (mixed(numbers) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def bits_of(numbers: DataFrame) -> DataFrame:
+    """The `bit` of each whole number in a table's only column; nulls have none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            real = batch.column(0).drop_null().to_numpy().view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(bit_numbers(real))], ["bit"])
+
+    return numbers.mapInArrow(run, "bit long")
+
+
 def broadcast_bits(places: DataFrame) -> Broadcast:
-    """Sends a set bit for each row of `bit` (from `bit_numbers`) to all tasks."""
+    """Sends a set bit for each row of `bit` (from `bits_of`) to all tasks."""
     bit = F.col("bit") + 1  # buckets begin with 1, so do their bits
     rows = places.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     out = np.zeros(1 << (BITS - 3), np.uint8)

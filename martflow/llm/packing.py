@@ -191,27 +191,31 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Placement]:
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 50_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, tokens_together: int = 4_000_000) -> DataFrame:
     """Adds to each piece its sequence and its offset there.
 
-    Takes any columns besides `doc_id`, `piece`, `length` and `ids`.  Rows of a
-    table without pieces stay none.  Pieces of one length are ranked in groups of
-    about `ranked_together`, so a very common length isn't one task's work.
+    Takes any columns besides `length`.  Rows of a table without pieces stay none.  Pieces
+    of one length are ranked in groups of about `tokens_together` tokens, so a very common
+    length isn't one task's work.
     """
     spark = pieces.sparkSession
+    columns = pieces.columns
+    # Numbers of their own deal and rank the rows, even if all ids are the same.
+    pieces = store(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = spark.createDataFrame(plan_packing(histogram, capacity), PLAN)
-    groups = -(-max(histogram.values(), default=1) // ranked_together)
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
+    group = F.pmod(F.xxhash64("_row"), F.ceil(F.col("n_alike") * F.col("length") / tokens_together)).alias("group")
+    # There are at most `capacity` lengths.
+    alike = F.broadcast(spark.createDataFrame(list(histogram.items()), "length long, n_alike long"))
+    pieces = pieces.join(alike, "length").withColumn("group", group).drop("n_alike")
     before = (
-        pieces.groupBy("length", group).agg(F.count("*").alias("n"))
+        pieces.groupBy("length", "group").agg(F.count("*").alias("n"))
         .withColumn("before", F.sum("n").over(Window.partitionBy("length").orderBy("group")) - F.col("n"))
         .drop("n")
     )
-    order = Window.partitionBy("length", "group").orderBy("doc_id", "piece", "ids")
+    order = Window.partitionBy("length", "group").orderBy("_row")
     ranked = (
-        pieces.withColumn("group", group)
-        .withColumn("rank", F.row_number().over(order) - 1)
+        pieces.withColumn("rank", F.row_number().over(order) - 1)
         .join(before, ["length", "group"])
         .withColumn("rank", F.col("rank") + F.col("before"))
         .drop("group", "before")
@@ -223,7 +227,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, ranked_together: int = 50_000)
         ranked.join(F.broadcast(plan.withColumnRenamed("length", "planned")), (F.col("length") == F.col("planned")) & here)
         .withColumn("sequence_id", F.col("sequence") + F.floor(place / F.col("each")))
         .withColumn("offset", F.col("at") + place % F.col("each") * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select(*columns, "sequence_id", "offset")
     )
 
 
@@ -233,4 +237,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     The ids of the pieces with one `sequence_id`, by `offset`, are a training sequence.
     Repeated rows are packed as often as they occur.
     """
-    return pack(store(cut_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)
+    return pack(cut_pieces(docs, tokenizer_path, capacity), capacity)

@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.bits import are_set, bit_numbers, broadcast_bits, received
+from martflow.llm.bits import are_set, bits_of, broadcast_bits, received
 from martflow.llm.tables import slices, store
 from martflow.llm.words import letter_table, mixed, number_runs, number_words, text_bytes
 
@@ -143,12 +143,8 @@ def shared_marks(docs: DataFrame, window: int) -> DataFrame:
             low, high = (f.reduceat(ids, first) if len(first) else ids for f in (np.minimum, np.maximum))
             yield pa.RecordBatch.from_arrays([pa.array(marks[first].view(np.int64)), pa.array(low), pa.array(high)], ["mark", "low", "high"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(bit_numbers(batch.column(0).to_numpy().view(np.uint64)))], ["bit"])
-
     spread = docs.mapInArrow(mark, MARKS).groupBy("mark").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return spread.where("low < high").select("mark").mapInArrow(place, "bit long")
+    return bits_of(spread.where("low < high").select("mark"))
 
 
 def marked_passages(docs: DataFrame, window: int, shared: Broadcast) -> DataFrame:

@@ -17,9 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.llm.bits import are_set, bits_of, broadcast_bits, received
 from martflow.llm.components import connected
 from martflow.llm.shingles import min_hashes, shingle_sets
 from martflow.llm.tables import fraction, scratch, slices, store
@@ -44,12 +46,18 @@ def runs_needed(threshold: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(parted)))
 
 
-def shingled(docs: DataFrame, words: int, hashes: int = 0) -> DataFrame:
-    """Per document its set of shingles and, if asked for, some min-hashes of that."""
+def shingled(docs: DataFrame, words: int, hashes: int = 0, only: Broadcast | None = None) -> DataFrame:
+    """Per document its set of shingles and, if asked for, some min-hashes of that.
+
+    With `only`, documents are left out whose ids have no bit set there.
+    """
     names = ["doc_id", "shingles", "hashes"][: 3 if hashes else 2]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = received(only) if only else None
         for batch in slices(batches):
+            if bits is not None:
+                batch = batch.filter(pa.array(are_set(bits, batch.column(0).fill_null(0).to_numpy().view(np.uint64)) | batch.column(0).is_null().to_numpy(False)))
             for first, sets in shingle_sets(batch.column(1), words):
                 columns = [batch.column(0).slice(first, len(sets)), pa.array([one.tobytes() for one in sets], pa.binary())]
                 if hashes:
@@ -198,7 +206,7 @@ def _linked(docs: DataFrame, threshold: float, words: int, recall: float, store:
     sketches = shingled(docs, words, HASHES).select("doc_id", F.monotonically_increasing_id().alias("row"), digest, "hashes", (F.length("shingles") > 0).alias("worded"))
     sketches = store(sketches, "sketches")
     worded = sketches.where("worded")
-    copies = store(worded.groupBy("digest").agg(F.min("row").alias("id"), F.count("*").alias("copies")), "copies")
+    copies = store(worded.groupBy("digest").agg(F.min("row").alias("id"), F.count("*").alias("copies"), F.min("doc_id").alias("holder")), "copies")
     # One text stands for all with the same shingles.
     different = worded.select(F.col("row").alias("id"), "hashes").join(copies.select("id"), "id")
     brief = F.unhex(F.array_join(F.transform("hashes", lambda x: F.substring(F.lpad(F.hex(x), 8, "0"), -2, 2)), ""))
@@ -209,13 +217,14 @@ def _linked(docs: DataFrame, threshold: float, words: int, recall: float, store:
     shared = F.pmod(F.xxhash64("group"), F.lit(max(1, groups.count() // BLOCK)))
     cell = F.when(F.col("blocks") == 1, shared).otherwise(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")))
     members = (
-        groups.join(sizes, "group").join(copies, "id")
+        groups.join(sizes, "group").join(copies.drop("holder"), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("cell", cell).drop("blocks")
     )
-    # Sets of shingles are as large as the texts, so they are made again here rather than stored.
-    sets = shingled(docs, words).select(digest, "shingles").dropDuplicates(["digest"])
+    # Sets of shingles are as large as the texts, so they are made again here rather than stored, for compared texts only.
+    compared_ids = broadcast_bits(bits_of(groups.join(copies, "id").select("holder")))
+    sets = shingled(docs, words, only=compared_ids).select(digest, "shingles").dropDuplicates(["digest"])
     compared = store(
         members.join(sets, "digest").drop("digest").groupBy("cell").applyInArrow(_compare_exactly(threshold), "id long, first long, links long"),
         "compared",
@@ -223,6 +232,6 @@ def _linked(docs: DataFrame, threshold: float, words: int, recall: float, store:
     linked = compared.groupBy("id").agg(F.sum("links").alias("links"))
     names = connected(compared.select(F.col("id").alias("a"), F.col("first").alias("b")), "groups", store)
     return (
-        sketches.select("doc_id", "row", "digest").join(copies, "digest", "left").join(linked, "id", "left").join(names, "id", "left")
+        sketches.select("doc_id", "row", "digest").join(copies.drop("holder"), "digest", "left").join(linked, "id", "left").join(names, "id", "left")
         .select("doc_id", F.coalesce("group", "id", "row").alias("name"), (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
     )
