@@ -180,7 +180,7 @@ def first_or_current_key(current: Column) -> Column:
         # All bits turned, larger numbers sort first, and none overflows.
         return F.when(current, F.bitwise_not(c)).otherwise(F.col(c))
 
-    return F.struct(F.col("env_ts").isNull(), turned("env_ts"), turned("record_id"))
+    return F.struct(F.col("env_ts").isNull().alias("col1"), turned("env_ts").alias("col2"), turned("record_id").alias("col3"))
 
 
 def current_state(env: DataFrame) -> DataFrame:

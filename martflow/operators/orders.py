@@ -81,16 +81,21 @@ def typed_lines(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows.where(F.col("table_name") == "order_detail").select("id", *keep, *line_fields(F.col("data")))
 
 
+VERSION_ORDER = ("turn_ts", "turn_id")
+
+
 def used_versions(env: DataFrame, tables: Sequence[str] = ("order_info", "order_detail", "user_info")) -> DataFrame:
     """One typed version per key of `tables`: the first of orders and lines, the current of users.
 
-    Columns: table_name, id and one struct of typed fields per table, null in other tables' rows.
+    Columns: table_name, id, one struct of typed fields per table, null in other tables' rows,
+    and those of VERSION_ORDER, by which the smallest of several such versions is the one to use.
     """
     rows = cdc.table_rows(env).where(F.col("table_name").isin(*tables))
     typed = [F.when(F.col("table_name") == t, F.struct(*FIELDS[t](F.col("data")))).alias(t) for t in tables]
     key = cdc.first_or_current_key(F.col("table_name") == "user_info")
+    turns = [key[f"col{i + 2}"].alias(name) for i, name in enumerate(VERSION_ORDER)]
     return (
-        rows.groupBy("table_name", "id").agg(F.min_by(F.struct(*typed), key).alias("v"))
+        rows.groupBy("table_name", "id").agg(F.min_by(F.struct(*typed, *turns), key).alias("v"))
         .select("table_name", "id", "v.*")
     )
 

@@ -23,9 +23,10 @@ from martflow.operators import cdc, dims, joins, logs, orders, wide
 from martflow.operators.allocation import allocate
 from martflow.plans.cdc import KEYED_SQL
 from martflow.sources import sinks
-from martflow.sources.tables import fresh_dir, materialize, read_table
+from martflow.sources.tables import folder_names, fresh_dir, materialize, read_table
 from martflow.sources.topics import landed_stream
 from martflow.streaming import windows
+from martflow.streaming.dau import maybe_compact
 
 
 ORDERS, LINES, USERS = "order_info", "order_detail", "user_info"
@@ -36,15 +37,18 @@ class TradeWarehouse:
 
     `tables` are the tables of the change stream that the job needs; rows of others are
     neither shuffled nor stored.  With `read_once`, the versions are not stored either.
+    With `root`, the job keeps its versions there and reads only messages that have landed
+    since an earlier run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, tables: tuple[str, ...] = (ORDERS, LINES, USERS),
-                 read_once: bool = False, as_of: _dt.date | str = L.DEFAULT_AS_OF):
+                 read_once: bool = False, as_of: _dt.date | str = L.DEFAULT_AS_OF, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = tables
         self.read_once = read_once
         self.as_of = as_of
+        self.root = root
 
     @cached_property
     def trade_env(self) -> DataFrame:
@@ -57,9 +61,24 @@ class TradeWarehouse:
         One scan, one parse and one shuffle of the change stream.  Unless read only once, the
         result is written to the shared folder, so that no branch parses the stream again.
         """
-        used = orders.used_versions(self.trade_env, self.tables)
+        if self.root:
+            used = self._kept_versions(self.root)
+        else:
+            used = orders.used_versions(self.trade_env, self.tables)
         return used if self.read_once else materialize(self.spark, used, "trade_versions")
 
+    def _kept_versions(self, root: str) -> DataFrame:
+        """Brings the versions stored under `root` up to date with the landed messages."""
+        store = sinks.KeyedTable(self.spark, f"{root}/versions", keys=["table_name", "id"], order=orders.VERSION_ORDER, keep="first")
+
+        def each_batch(batch: DataFrame, batch_id: int) -> None:
+            store.upsert(orders.used_versions(cdc.parse_envelopes(batch), self.tables), batch_id)
+            maybe_compact(store, batch_id)
+
+        stream = landed_stream(self.spark, self.data_dir, "cdc_trade").writeStream.option("checkpointLocation", f"{root}/checkpoint")
+        stream.trigger(availableNow=True).foreachBatch(each_batch).start().awaitTermination()
+        return store.read()
+
     @cached_property
     def orders(self) -> DataFrame:
         return orders.versions_of(self.versions, ORDERS)
@@ -150,18 +169,25 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str
 
 
 def _publish(df: DataFrame, topic: str, root: str, key: str = "id") -> None:
-    """Publishes rows as JSON messages keyed by `key` to a topic."""
+    """Publishes rows as JSON messages keyed by `key` to a topic, but for those that it holds already."""
     msgs = df.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key"),
                      F.to_json(F.struct(*df.columns)).alias("value"))
-    sinks.write_topic(msgs, root, batch_id=0)
+    batches = len(folder_names(df.sparkSession, root))
+    if batches:
+        latest = sinks.read_topic(df.sparkSession, root).groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+        msgs = msgs.join(latest, ["key", "value"], "left_anti")
+    sinks.write_topic(msgs, root, batch_id=batches)
 
 
 # --- enriched facts -----------------------------------------------------------
 
-def dwd_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched orders; records buyers in user_status and publishes the orders."""
-    w = TradeWarehouse(spark, data_dir, (ORDERS, USERS))
-    root = fresh_dir(spark, "dwd_order_info")
+def dwd_order_info(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Enriched orders; records buyers in user_status and publishes the orders.
+
+    Given the folder `root` of an earlier run, it goes on from where that run stopped.
+    """
+    root = root or fresh_dir(spark, "dwd_order_info")
+    w = TradeWarehouse(spark, data_dir, (ORDERS, USERS), root=root)
     enriched = _stored(spark, w.dwd_orders, "dwd_order_info")
     _publish(enriched, "dwd_order_info", f"{root}/topics")
     status = sinks.KeyedTable(spark, f"{root}/user_status", keys=["user_id"],
@@ -170,11 +196,15 @@ def dwd_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched
 
 
-def dwd_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched order lines, published to the dwd_order_detail topic."""
-    w = TradeWarehouse(spark, data_dir, (LINES,), read_once=True)
+def dwd_order_detail(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Enriched order lines, published to the dwd_order_detail topic.
+
+    Given the folder `root` of an earlier run, it goes on from where that run stopped.
+    """
+    root = root or fresh_dir(spark, "dwd_order_detail")
+    w = TradeWarehouse(spark, data_dir, (LINES,), read_once=True, root=root)
     enriched = _stored(spark, w.dwd_lines, "dwd_order_detail")
-    _publish(enriched, "dwd_order_detail", f"{fresh_dir(spark, 'dwd_order_detail')}/topics")
+    _publish(enriched, "dwd_order_detail", f"{root}/topics")
     return enriched
 
 
@@ -271,7 +301,7 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = rows.select("id", F.try_variant_get("data", "$.order_status", "string").alias("order_status"), "env_ts")
     first = reached.groupBy("id", "order_status").agg(F.min("env_ts").alias("ts"))
     day = T.epoch_ms_date(F.col("ts") * 1000)
-    return first.groupBy(day.alias("dt"), "order_status").agg(F.count_distinct("id").alias("orders"))
+    return first.groupBy(day.alias("dt"), "order_status").agg(F.count("id").alias("orders"))
 
 
 def first_order_gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,9 +342,12 @@ def order_wide_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, w.wide(), "order_wide", partition_by=["dt"])
 
 
-def dws_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table as the stream join builds it: lines within 20 s of the order."""
-    w = TradeWarehouse(spark, data_dir)
+def dws_order_wide(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The wide table as the stream join builds it: lines within 20 s of the order.
+
+    Given the folder `root` of an earlier run, it goes on from where that run stopped.
+    """
+    w = TradeWarehouse(spark, data_dir, root=root or fresh_dir(spark, "dws_order_wide"))
     return _stored(spark, w.wide(wide.DEFAULT_TOLERANCE_SECONDS), "dws_order_wide")
 
 
