@@ -71,7 +71,7 @@ def _publish(table: sinks.KeyedTable, batch_id: int, topic: str, root: str) -> N
     """Publishes what a batch wrote as JSON messages, and shows its first rows."""
     rows = table.written(batch_id)
     value = F.to_json(F.struct(*rows.columns))
-    sinks.write_topic(rows.select(F.lit(topic).alias("topic"), F.col("id").cast("string").alias("key"), value.alias("value")), f"{root}/topics", batch_id)
+    sinks.write_topic(rows.select(F.lit(topic).alias("topic"), F.col("id").cast("string").alias("key"), value.alias("value")), f"{root}/topics/{topic}", batch_id)
     show_batch(rows, f"{topic}, batch {batch_id}")
     maybe_compact(table, batch_id)
 
