@@ -9,6 +9,7 @@ a single lookup.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,15 @@ def _of(cur: DataFrame, table: str) -> DataFrame:
     return cur.where(F.col("table_name") == table)
 
 
-def province(cur: DataFrame) -> DataFrame:
+def province(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Provinces from current rows, with the columns of those rows in `keep`; so for the other dimensions."""
     d = F.col("data")
     return _of(cur, "base_province").select(
         "id",
         J.field(d, "$.name").alias("name"),
         J.field(d, "$.area_code").alias("area_code"),
         J.field(d, "$.iso_code").alias("iso_code"),
+        *keep,
     )
 
 
@@ -62,35 +65,36 @@ def user_fields(d: Column) -> list[Column]:
     ]
 
 
-def labelled_users(users: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
+def labelled_users(users: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """The user dimension from typed users: age group on the day `as_of`, and gender label."""
     return users.select(
         "id", "user_level", "birthday", "gender",
         L.age_group(F.col("birthday"), as_of).alias("age_group"),
         L.gender_label(F.col("gender")).alias("gender_name"),
+        *keep,
     )
 
 
-def user(cur: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF) -> DataFrame:
-    return labelled_users(_of(cur, "user_info").select("id", *user_fields(F.col("data"))), as_of)
+def user(cur: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
+    return labelled_users(_of(cur, "user_info").select("id", *user_fields(F.col("data")), *keep), as_of, keep)
 
 
-def trademark(cur: DataFrame) -> DataFrame:
-    return _of(cur, "base_trademark").select("id", J.field(F.col("data"), "$.tm_name").alias("tm_name"))
+def trademark(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _of(cur, "base_trademark").select("id", J.field(F.col("data"), "$.tm_name").alias("tm_name"), *keep)
 
 
-def category3(cur: DataFrame) -> DataFrame:
+def category3(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     d = F.col("data")
     return _of(cur, "base_category3").select(
-        "id", J.field(d, "$.name").alias("name"), J.whole_number(d, "$.category2_id").alias("category2_id")
+        "id", J.field(d, "$.name").alias("name"), J.whole_number(d, "$.category2_id").alias("category2_id"), *keep
     )
 
 
-def spu(cur: DataFrame) -> DataFrame:
-    return _of(cur, "spu_info").select("id", J.field(F.col("data"), "$.spu_name").alias("spu_name"))
+def spu(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return _of(cur, "spu_info").select("id", J.field(F.col("data"), "$.spu_name").alias("spu_name"), *keep)
 
 
-def sku_base(cur: DataFrame) -> DataFrame:
+def sku_base(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     d = F.col("data")
     return _of(cur, "sku_info").select(
         "id",
@@ -100,6 +104,7 @@ def sku_base(cur: DataFrame) -> DataFrame:
         J.whole_number(d, "$.tm_id").alias("tm_id"),
         J.whole_number(d, "$.category3_id").alias("category3_id"),
         T.utc_wall_clock(J.field(d, "$.create_time")).alias("create_time"),
+        *keep,
     )
 
 

@@ -131,10 +131,10 @@ class TradeWarehouse:
 
     @cached_property
     def allocated(self) -> DataFrame:
-        """Lines of known orders with their order's day and totals and the amount paid for them."""
+        """Lines of known orders with their order's day, totals, buyer and province, and the amount paid for them."""
         totals = self.orders.select(
             F.col("id").alias("order_id"), T.instant_date(F.col("create_time")).alias("dt"),
-            "original_total_amount", "final_total_amount",
+            "original_total_amount", "final_total_amount", "user_id", "province_id",
         )
         lines = self.lines.withColumnRenamed("id", "order_detail_id")
         return allocate(lines.join(totals, "order_id"))
@@ -248,18 +248,22 @@ def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     count of accepted messages and whether any delete names the order.
     """
     w = TradeWarehouse(spark, data_dir)
-    rows = cdc.table_rows(w.trade_env, "order_info", types=(*cdc.ROW_TYPES, "delete"))
+    rows = cdc.table_rows(w.trade_env, "order_info", types=(*cdc.ROW_TYPES, "delete")).select(
+        "id", "type", "env_ts", "record_id",
+        F.try_variant_get("data", "$.order_status", "string").alias("order_status"),
+        T.utc_wall_clock(F.try_variant_get("data", "$.operate_time", "string")).alias("operate_time"),
+    )
     kept = F.col("type") != "delete"
     version = F.when(kept, F.struct(F.col("env_ts").isNotNull(), F.col("env_ts"), F.col("record_id")))
     per_order = rows.groupBy("id").agg(
-        F.max_by(F.col("data"), version).alias("data"),
+        F.max_by(F.struct("order_status", "operate_time"), version).alias("current"),
         F.count_distinct(F.when(kept, F.col("record_id"))).alias("versions"),
         F.bool_or(~kept).alias("is_deleted"),
     )
     return per_order.where(F.col("versions") > 0).select(
         F.col("id").alias("order_id"),
-        F.try_variant_get("data", "$.order_status", "string").alias("order_status"),
-        T.utc_wall_clock(F.try_variant_get("data", "$.operate_time", "string")).alias("operate_time"),
+        "current.order_status",
+        "current.operate_time",
         "versions",
         "is_deleted",
     )
@@ -391,17 +395,13 @@ def order_line_join_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_misses.unionByName(order_misses)
 
 
-def _wide_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TradeWarehouse(spark, data_dir).wide()
+def _per_order(w: TradeWarehouse) -> DataFrame:
+    """One row per order with lines: its day, buyer and province, and the amount paid.
 
-
-def _per_order(wide_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per order within `keys`, with its paid amount.
-
-    An order has one buyer, so grouping lines by order first leaves a
-    single distinct count (buyers) for the report, with no row expansion.
+    Only orders meet the dimension that a report needs, and an order has one
+    buyer, so the report has a single distinct count, with no row expansion.
     """
-    return wide_rows.groupBy(*keys, "order_id", "user_id").agg(F.sum("final_detail_amount").alias("paid"))
+    return w.allocated.groupBy("order_id", "dt", "user_id", "province_id").agg(F.sum("final_detail_amount").alias("paid"))
 
 
 def _orders_and_buyers(per_order: DataFrame, keys: list[str]) -> DataFrame:
@@ -413,8 +413,10 @@ def _orders_and_buyers(per_order: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def gmv_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = ["dt", "province_name"]
-    return _orders_and_buyers(_per_order(_wide_all(spark, data_dir), keys), keys)
+    w = TradeWarehouse(spark, data_dir, (ORDERS, LINES))
+    provinces = w.dim_snapshot.province().select(F.col("id").alias("province_id"), F.col("name").alias("province_name"))
+    named = joins.lookup(_per_order(w), provinces, "province_id", w.dim_snapshot.size("base_province"))
+    return _orders_and_buyers(named, ["dt", "province_name"])
 
 
 def gmv_by_category_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,8 +439,9 @@ def gmv_by_trademark_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = ["user_age_group", "user_gender"]
-    return _orders_and_buyers(_per_order(_wide_all(spark, data_dir), keys), keys)
+    w = TradeWarehouse(spark, data_dir)
+    users = w.users.select(F.col("id").alias("user_id"), F.col("age_group").alias("user_age_group"), F.col("gender_name").alias("user_gender"))
+    return _orders_and_buyers(joins.lookup(_per_order(w), users, "user_id", joins.PLANNER), ["user_age_group", "user_gender"])
 
 
 def top_skus_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -41,8 +41,12 @@ PROJECTIONS = {
 }
 
 
+# What tells versions of a row apart.
+VERSION = ("env_ts", "record_id")
+
+
 def _table(spark: SparkSession, root: str, name: str) -> sinks.KeyedTable:
-    return sinks.KeyedTable(spark, f"{root}/{name}", keys=["id"], order=["env_ts", "record_id"])
+    return sinks.KeyedTable(spark, f"{root}/{name}", keys=["id"], order=VERSION)
 
 
 def dimension_batch(batch: DataFrame, batch_id: int, root: str, tables=tuple(PROJECTIONS)) -> None:
@@ -52,7 +56,7 @@ def dimension_batch(batch: DataFrame, batch_id: int, root: str, tables=tuple(PRO
     try:
         for table in tables:
             rows = cur.where(F.col("table_name") == table)
-            typed = PROJECTIONS[table](rows).join(rows.select("id", "env_ts", "record_id"), "id")
+            typed = PROJECTIONS[table](rows, keep=VERSION)
             store = _table(spark, root, table)
             store.upsert(typed, batch_id)
             maybe_compact(store, batch_id)
@@ -91,14 +95,13 @@ def start_sku_dimension_stream(source: DataFrame, root: str, trigger: dict | Non
             names = {}
             for table, (project, key, name_col) in NAME_TABLES.items():
                 rows = cur.where(F.col("table_name") == table)
-                typed = project(rows).join(rows.select("id", "env_ts", "record_id"), "id")
+                typed = project(rows, keep=VERSION)
                 store = _table(spark, root, table)
                 store.upsert(typed, batch_id)
                 maybe_compact(store, batch_id)
                 current = store.read(before=batch_id + 1)
                 names[table] = None if current is None else current
-            sku = dims.sku_base(cur).join(
-                cur.where(F.col("table_name") == "sku_info").select("id", "env_ts", "record_id"), "id")
+            sku = dims.sku_base(cur, keep=VERSION)
             for table, (project, key, name_col) in NAME_TABLES.items():
                 current = names[table]
                 if current is None:
