@@ -17,7 +17,7 @@ Numbers only bring passages together; the automata compare the words themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.bits import are_set, bits_of, broadcast_bits, received
-from martflow.llm.tables import slices, store
+from martflow.llm.tables import scratch, slices, store
 from martflow.llm.words import letter_table, mixed, number_runs, number_words, text_bytes
 
 #: Space, tab and line ends part words.
@@ -232,8 +232,11 @@ def _stream_shard(window: int):
     return run
 
 
-def find_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """Spans of words that a document with a smaller id holds too: doc_id, version, start, end; they may overlap."""
+def find_repeats(docs: DataFrame, window: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Spans of words that a document with a smaller id holds too: doc_id, version, start, end; they may overlap.
+
+    `store` writes the tables that the spans are found from.
+    """
     shared = broadcast_bits(shared_marks(docs, window))
     passages = store(marked_passages(docs, window, shared).withColumn("passage", F.monotonically_increasing_id()), "marked_passages")
     windows = _windows(passages, window)
@@ -242,12 +245,15 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     found = windows.join(owners, "window").groupBy("passage").agg(F.collect_list(F.struct("place", "owner")).alias("found"))
     rows = store(_by_owner(passages.join(found, "passage"), window), "repeated_passages")
     # One automaton holds several short documents; those that stream through it are dealt over copies of it.
-    sizes = store(rows.groupBy("owner").agg(F.sum("words").alias("words")).withColumn("copies", F.ceil(F.col("words") / STREAM_WORDS)), "repeated_sizes")
+    # Only the few owners with several copies are joined, so the others' texts move once.
+    sizes = rows.groupBy("owner").agg(F.ceil(F.sum("words") / STREAM_WORDS).alias("copies")).where("copies > 1")
+    sizes = store(sizes, "repeated_sizes")
     reference = rows.where("owner = doc_id").agg(F.sum("words")).first()[0] or 0
     shards = max(1, reference // SHARD_WORDS)
     copy = F.when(F.col("owner") == F.col("doc_id"), F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id", "start"), F.col("copies"))))
     shard = F.when(F.col("copies") == 1, F.pmod(F.xxhash64("owner"), F.lit(shards))).otherwise(F.xxhash64("owner", "copy"))
-    dealt = rows.join(sizes.select("owner", "copies"), "owner").withColumn("copy", F.explode(copy)).withColumn("shard", shard)
+    rows = rows.join(sizes, "owner", "left").withColumn("copies", F.coalesce("copies", F.lit(1).cast("long")))
+    dealt = rows.withColumn("copy", F.explode(copy)).withColumn("shard", shard)
     return dealt.drop("copies", "copy").groupBy("shard").applyInArrow(_stream_shard(window), CUTS)
 
 
@@ -260,7 +266,8 @@ def cut_repeats(docs: DataFrame, window: int = 50, key: str = "doc_id", text: st
     cut nothing from each other; rows without an id stay whole and cut nothing.
     """
     keyed = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    cuts = find_repeats(keyed.where("doc_id is not null"), window)
+    with scratch(docs.sparkSession) as store_for_now:
+        cuts = store(find_repeats(keyed.where("doc_id is not null"), window, store_for_now), "repeated_spans")
     cuts = cuts.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
