@@ -23,6 +23,11 @@ def _two_digits(n: Column) -> Column:
     return F.lpad(n.cast("int").cast("string"), 2, "0")
 
 
+def in_calendar_ms(ms: Column) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999."""
+    return ms.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def day_start_ms(ms: Column) -> Column:
     """Epoch ms of the UTC midnight on or before `ms`."""
     return ms - F.pmod(ms, F.lit(DAY_MS))

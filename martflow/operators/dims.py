@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
@@ -79,6 +79,23 @@ def user(cur: DataFrame, as_of: _dt.date | str = L.DEFAULT_AS_OF, keep: Sequence
     return labelled_users(_of(cur, "user_info").select("id", *user_fields(F.col("data")), *keep), as_of, keep)
 
 
+def user_history(env: DataFrame) -> DataFrame:
+    """(id, user_level, birthday, gender, valid_from, valid_to): what held for a user, and when.
+
+    Versions that agree in all three fields make one period.  A user has at most one version
+    a second after the first aggregate, so even one who changes all the time is a small group.
+    """
+    d, fields = F.col("data"), ["user_level", "birthday", "gender"]
+    versions = cdc.table_rows(env, "user_info").select("id", "env_ts", F.struct("record_id", *user_fields(d)).alias("v"))
+    dated = versions.where(T.in_calendar_ms(F.col("env_ts") * 1000))
+    last = dated.groupBy("id", "env_ts").agg(F.max_by("v", "v.record_id").alias("v"))
+    rows = last.select("id", "env_ts", F.struct(*[f"v.{f}" for f in fields]).alias("state"))
+    in_order = Window.partitionBy("id").orderBy("env_ts")
+    changed = rows.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    start = F.timestamp_seconds("env_ts")
+    return changed.select("id", "state.*", start.alias("valid_from"), F.lead(start).over(in_order).alias("valid_to"))
+
+
 def trademark(cur: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _of(cur, "base_trademark").select("id", J.field(F.col("data"), "$.tm_name").alias("tm_name"), *keep)
 

@@ -31,6 +31,12 @@ ROUTE_START = "start"
 ROUTE_EVENT = "event"
 ROUTE_REJECT = "reject"
 
+
+def text_key(text: Column | str) -> Column:
+    """A digest that stands for a line's text when lines with the same text are found."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def parse_lines(raw: DataFrame, text_col: str = "value") -> DataFrame:
     """Adds `doc` (VARIANT of the line when it is a JSON object) and `route`."""
     return (

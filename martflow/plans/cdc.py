@@ -120,6 +120,11 @@ def dim_user(spark: SparkSession, data_dir: str, root: str | None = None,
     return dims.labelled_users(dim_stream.dimension_result(spark, root, "user_info"), as_of)
 
 
+def dim_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's level, birthday and gender with the period they held, to enrich facts as of their own time."""
+    return dims.user_history(cdc.parse_envelopes(read_table(spark, data_dir, "cdc_trade")))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over the landed tables.
 
@@ -208,6 +213,23 @@ SELECT *,
 FROM u
 """
 
+DIM_USER_HISTORY_SQL = KEYED_SQL + r"""
+, versions AS (
+  SELECT id, env_ts, data->>'user_level' AS user_level, TRY_CAST(data->>'birthday' AS DATE) AS birthday, data->>'gender' AS gender
+  FROM keyed JOIN cdc_trade USING (record_id)
+  WHERE table_name = 'user_info' AND id IS NOT NULL AND env_ts BETWEEN -62135596800 AND 253402300799
+  QUALIFY row_number() OVER (PARTITION BY id, env_ts ORDER BY record_id DESC) = 1
+), changed AS (
+  SELECT * FROM versions
+  WINDOW w AS (PARTITION BY id ORDER BY env_ts)
+  QUALIFY row_number() OVER w = 1 OR user_level IS DISTINCT FROM lag(user_level) OVER w
+    OR birthday IS DISTINCT FROM lag(birthday) OVER w OR gender IS DISTINCT FROM lag(gender) OVER w
+)
+SELECT id, user_level, birthday, gender, to_timestamp(env_ts) AS valid_from,
+       to_timestamp(lead(env_ts) OVER (PARTITION BY id ORDER BY env_ts)) AS valid_to
+FROM changed
+"""
+
 ODS_CANAL_ROUTE_SQL = r"""
 WITH env AS (
   SELECT record_id, value::JSON AS doc FROM cdc_canal
