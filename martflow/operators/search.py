@@ -17,7 +17,8 @@ from martflow.functions import json as J
 ACTORS_TYPE = "array<struct<id:string,name:string>>"
 # A title word is a maximal run of letters or digits.
 NON_WORD = r"[^\p{L}\p{N}]+"
-DEFAULT_PAGE_SALTS = 32
+# Matches of one request that a task sorts at once.
+SLICE_ROWS = 1_000_000
 
 
 def parse_puts(puts: DataFrame) -> DataFrame:
@@ -125,26 +126,24 @@ def search_highlight(docs: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def sorted_page(docs: DataFrame, requests: DataFrame, salts: int = DEFAULT_PAGE_SALTS) -> DataFrame:
+def sorted_page(docs: DataFrame, requests: DataFrame, matches: DataFrame | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """(request_id, position, doc_id, score): one page of each search's matches.
 
     Matches are ordered by score descending (nulls last), then doc_id; the
-    page holds positions page_from + 1 .. page_from + page_size.  A request
-    matching very many documents is ranked in two rounds: first within
-    `salts` slices of its matches, keeping each slice's top page_from +
-    page_size, then over those survivors, at most salts x (page_from + page_size)
-    rows of one request.
+    page holds positions page_from + 1 .. page_from + page_size.  A request's matches are
+    ranked in two rounds: first within slices of about `slice_rows` matches, as many as
+    it takes, keeping each slice's top page_from + page_size, then over what is left.
+    `matches` are those of `search`; they are read twice, so store them first.
     """
-    pages = requests.select("request_id", "page_from", "page_size")
+    matches = search(docs, requests) if matches is None else matches
+    slices = matches.groupBy("request_id").agg(F.ceil(F.count("doc_id") / slice_rows).alias("_slices"))
+    pages = requests.select("request_id", "page_from", (F.col("page_from") + F.col("page_size")).alias("_need")).join(slices, "request_id")
     matched = (
-        search(docs, requests)
-        .join(docs.select("doc_id", "score"), "doc_id")
-        .join(pages, "request_id")
-        .withColumn("_need", F.col("page_from") + F.col("page_size"))
-        .withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
+        matches.join(docs.select("doc_id", "score"), "doc_id").join(pages, "request_id")
+        .withColumn("_slice", F.pmod(F.xxhash64("doc_id"), F.col("_slices")))
     )
     order = [F.col("score").desc_nulls_last(), F.col("doc_id").asc()]
-    in_slice = F.row_number().over(Window.partitionBy("request_id", "_salt").orderBy(*order))
+    in_slice = F.row_number().over(Window.partitionBy("request_id", "_slice").orderBy(*order))
     survivors = matched.withColumn("_r", in_slice).where(F.col("_r") <= F.col("_need"))
     position = F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
     ranked = survivors.withColumn("position", position)

@@ -50,7 +50,8 @@ def doc_search_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.sorted_page(_docs(spark, data_dir), _requests(spark, data_dir))
+    docs, requests = _docs(spark, data_dir), _requests(spark, data_dir)
+    return search.sorted_page(docs, requests, materialize(spark, search.search(docs, requests), "search_matches"))
 
 
 # ---------------------------------------------------------------------------

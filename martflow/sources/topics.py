@@ -17,6 +17,9 @@ from martflow.sources.tables import MESSAGE_SCHEMA, SCHEMAS, SPREAD_MAX, is_file
 
 # Bits of a record's position that hold the offset; the partition stands above them.
 OFFSET_BITS = 44
+# Most that one micro-batch reads, so that the first run of a job takes a backlog in parts.
+BATCH_BYTES = 512 << 30
+BATCH_RECORDS = 500_000_000
 
 
 def topic_stream(spark: SparkSession, path: str, schema: str = MESSAGE_SCHEMA,
@@ -33,20 +36,22 @@ def table_stream(spark: SparkSession, path: str, table: str, segments_per_batch:
     return topic_stream(spark, path, SCHEMAS.get(table, MESSAGE_SCHEMA), segments_per_batch)
 
 
-def landed_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def landed_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A landed table as a stream: the files of its folder, or the one file that it is.
 
-    A single file has few splits, so its rows are dealt over the cores.
+    A micro-batch ends with the file that reaches `batch_bytes`.  A single file has few splits,
+    so its rows are dealt over the cores.
     """
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS.get(table, MESSAGE_SCHEMA))
+    reader = spark.readStream.schema(SCHEMAS.get(table, MESSAGE_SCHEMA)).option("maxBytesPerTrigger", batch_bytes)
     if not is_file(spark, path):
         return reader.parquet(path)
     rows = reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
     return rows.repartition(min(spark.sparkContext.defaultParallelism, SPREAD_MAX))
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+                 batch_records: int = BATCH_RECORDS) -> DataFrame:
     """A Kafka topic as a stream of messages (needs the Kafka connector).
 
     A record's position joins its partition and its offset, as offsets repeat across
@@ -58,6 +63,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", batch_records)
         .load()
     )
     return raw.select(

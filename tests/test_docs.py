@@ -50,9 +50,9 @@ def test_highlight_small_cases(spark):
     assert got == ["<em>Kettle</em> and the <em>KETTLE</em> kettles", "云星 <em>Lamp</em>-<em>lamp</em>", "<em>a</em>.b"]
 
 
-def test_sorted_page_small_salts_equal_default(spark, sf001):
+def test_sorted_page_is_the_same_in_any_number_of_slices(spark, sf001):
     d = docs._docs(spark, sf001)
     r = docs._requests(spark, sf001)
-    one = sorted(search.sorted_page(d, r, salts=1).collect())
-    many = sorted(search.sorted_page(d, r, salts=7).collect())
+    one = sorted(search.sorted_page(d, r, slice_rows=10**9).collect())
+    many = sorted(search.sorted_page(d, r, slice_rows=2).collect())
     assert one == many

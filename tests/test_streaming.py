@@ -12,10 +12,11 @@ import time
 from decimal import Decimal
 
 from martflow.operators import logs, reports
-from martflow.sources import sinks
+from martflow.sources import sinks, topics
 from martflow.sources.tables import MESSAGE_SCHEMA
 from martflow.sources.topics import topic_stream
 from martflow.streaming import dau as dau_stream
+from martflow.streaming import late_pairs
 from martflow.streaming import orders as order_stream
 
 UTC = dt.timezone.utc
@@ -300,3 +301,40 @@ def test_keyed_table_looks_up_chosen_keys_and_reads_only_new_batches(spark):
     assert sorted(table.read(keys=keys).collect()) == [(1, 2), (2, 8)]
     files = table.read().inputFiles()
     assert files and not any(f"batch_id={i}/" in f for f in files for i in range(3))
+
+
+def test_rows_read_days_late_still_find_their_partner(spark):
+    old, new = "2025-01-01 10:00:00", "2025-01-03 10:00:00"
+    segments = [
+        [(1, "2025-01-01T10:00:01", _env("order_info", "insert", _order(1, 1.0, 1.0, old), 1)),
+         (2, "2025-01-01T10:00:01", _env("order_detail", "insert", _line(11, 1, 1.0, old), 1)),
+         (3, "2025-01-01T10:00:01", _env("order_detail", "insert", _line(21, 2, 1.0, old), 1))],
+        [(4, "2025-01-03T10:00:01", _env("order_info", "insert", _order(3, 1.0, 1.0, new), 1))],
+        [(5, "2025-01-03T11:00:00", _env("order_detail", "insert", _line(31, 3, 1.0, new), 1))],
+        # Rows are dropped by the watermark of the batch before, so it takes one more batch.
+        [(9, "2025-01-03T11:30:00", _env("order_info", "insert", _order(4, 1.0, 1.0, new), 1))],
+        [(6, "2025-01-03T12:00:00", _env("order_info", "insert", _order(2, 1.0, 1.0, old), 1)),
+         (7, "2025-01-03T12:00:00", _env("order_detail", "insert", _line(12, 1, 1.0, old), 1)),
+         (8, "2025-01-03T12:00:00", _env("order_detail", "insert", _line(13, 1, 1.0, new), 1))],
+    ]
+    root = tempfile.mkdtemp(prefix="late-")
+    topic = os.path.join(root, "topic")
+    _land(spark, topic, segments)
+    order_stream.start_order_line_join(topic_stream(spark, topic, segments_per_batch=1), root).awaitTermination()
+    in_time = order_stream.join_result(spark, root)
+    assert sorted((r.order_id, r.order_detail_id) for r in in_time.collect()) == [(1, 11), (3, 31)]
+    late_pairs.start_late_pairs(topic_stream(spark, topic, segments_per_batch=1), f"{root}/late", order_stream.DEFAULT_LATENESS).awaitTermination()
+    # Replaying the last batch changes nothing.
+    late_pairs.late_batch(_segment_frame(spark, segments[4]), 4, f"{root}/late", order_stream.DEFAULT_LATENESS)
+    got = late_pairs.with_late_pairs(spark, in_time, f"{root}/late").collect()
+    assert sorted((r.order_id, r.order_detail_id, r.gap_ms) for r in got) == [(1, 11, 0), (1, 12, 0), (2, 21, 0), (3, 31, 0)]
+
+
+def test_a_backlog_is_read_in_batches_of_bounded_size(spark):
+    data, sizes = tempfile.mkdtemp(prefix="backlog-"), []
+    for rows in LAUNCH_SEGMENTS:
+        _segment_frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{data}/app_log.parquet")
+    stream = topics.landed_stream(spark, data, "app_log", batch_bytes=1)
+    stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{data}/checkpoint").foreachBatch(
+        lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert sizes == [len(rows) for rows in LAUNCH_SEGMENTS]
