@@ -87,11 +87,12 @@ def describe(text: str | None, learned: frozenset[str] = frozenset()) -> list[fl
     ]
 
 
-def learn_lexicon(labelled: DataFrame, strength: float = 30.0, most: int = 5000) -> frozenset[str]:
+def learn_lexicon(labelled: DataFrame, strength: float = 30.0) -> frozenset[str]:
     """Words and beginnings of words that are far more common in toxic texts than chance explains.
 
     `labelled` has text and label.  `strength` is the least likelihood ratio (G) of a
-    term; only the strongest `most` terms are kept.  A text counts each term once.
+    term, and every term that reaches it is kept; there are no more than the labelled
+    texts hold.  A text counts each term once.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def learn_lexicon(labelled: DataFrame, strength: float = 30.0, most: int = 5000)
     gain = 2 * (t * F.log(t / (n * mean)) + F.when(n > t, (n - t) * F.log((n - t) / (n * (1 - mean)))).otherwise(0.0))
     counted = labelled.select("text", "label").mapInArrow(count, "term string, n long, t long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
     strong = counted.where((t > 0) & (t / n > 0.5)).withColumn("gain", gain).where(F.col("gain") >= strength)
-    return frozenset(r.term for r in strong.orderBy(F.col("gain").desc(), "term").limit(most).collect())
+    return frozenset(r.term for r in strong.select("term").collect())
 
 
 def _described(docs: DataFrame, learned: frozenset[str], kept: str) -> DataFrame:
