@@ -23,8 +23,15 @@ from martflow.functions.money import CENTS, from_cents, half_up_share, line_amou
 
 def allocate(rows: DataFrame, order_col: str = "order_id", line_col: str = "order_detail_id",
              price_col: str = "order_price", qty_col: str = "sku_num",
-             original_col: str = "original_total_amount", final_col: str = "final_total_amount") -> DataFrame:
-    """Adds final_detail_amount (money) and is_closing / order_complete flags."""
+             original_col: str = "original_total_amount", final_col: str = "final_total_amount",
+             go_on: bool = False) -> DataFrame:
+    """Adds final_detail_amount (money) and is_closing / order_complete flags.
+
+    With `go_on`, `rows` are lines that come after others of their order.  They hold what those
+    added up to: sum_amounts and sum_shares in whole cents, and whether the order was `closed`.
+    """
+    amounts, shares, closed = (F.col("sum_amounts"), F.col("sum_shares"), F.col("closed")) if go_on else (
+        F.lit(0).cast(CENTS), F.lit(0).cast(CENTS), F.lit(False))
     a = line_amount_cents(F.col(price_col), F.col(qty_col))
     o = to_cents(F.col(original_col))
     p = to_cents(F.col(final_col))
@@ -38,13 +45,14 @@ def allocate(rows: DataFrame, order_col: str = "order_id", line_col: str = "orde
         .withColumn("_o", o)
         .withColumn("_p", p)
         .withColumn("_share", half_up_share(F.col("_p"), F.col("_a"), F.col("_o")))
-        .withColumn("_cum_a", F.sum("_a").over(running))
-        .withColumn("_shares_before", F.coalesce(F.sum("_share").over(before), F.lit(0).cast(CENTS)))
+        .withColumn("_cum_a", F.sum("_a").over(running) + amounts)
+        .withColumn("_shares_before", F.coalesce(F.sum("_share").over(before), F.lit(0).cast(CENTS)) + shares)
     )
-    closing_line = F.min(F.when(F.col("_cum_a") == F.col("_o"), F.col(line_col))).over(whole)
+    closing_line = F.min(F.when((F.col("_cum_a") == F.col("_o")) & ~closed, F.col(line_col))).over(whole)
     staged = staged.withColumn("_closing", closing_line)
     cents = (
-        F.when(F.col("_closing").isNull(), F.col("_share"))
+        F.when(closed, F.lit(0).cast(CENTS))
+        .when(F.col("_closing").isNull(), F.col("_share"))
         .when(F.col(line_col) == F.col("_closing"), F.col("_p") - F.col("_shares_before"))
         .when(F.col(line_col) > F.col("_closing"), F.lit(0).cast(CENTS))
         .otherwise(F.col("_share"))
@@ -52,6 +60,6 @@ def allocate(rows: DataFrame, order_col: str = "order_id", line_col: str = "orde
     return (
         staged.withColumn("final_detail_amount", from_cents(cents))
         .withColumn("is_closing", F.coalesce(F.col(line_col) == F.col("_closing"), F.lit(False)))
-        .withColumn("order_complete", F.col("_closing").isNotNull())
+        .withColumn("order_complete", F.col("_closing").isNotNull() | closed)
         .drop("_a", "_o", "_p", "_share", "_cum_a", "_shares_before", "_closing")
     )

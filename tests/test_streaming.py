@@ -132,6 +132,22 @@ def test_allocation_across_batches(spark):
     assert got == {11: Decimal("33.33"), 12: Decimal("33.33"), 13: Decimal("33.34")}
 
 
+def test_lines_of_many_orders_are_allocated_without_python_workers(spark):
+    pairs = spark.range(4).selectExpr(
+        "id + 1 as l_id", "id div 2 as o_id", "cast(40 as decimal(16,2)) as l_order_price", "1L as l_sku_num",
+        "cast(80 as decimal(16,2)) as o_original_total_amount", "cast(33.33 as decimal(16,2)) as o_final_total_amount",
+        "timestamp'2025-01-01 10:00:00' as l_event_time")
+    sums = order_stream.order_sums(spark, tempfile.mkdtemp(prefix="sums-"))
+    first = order_stream.allocate_batch(pairs.where("l_id != 2"), 0, sums)
+    assert "Python" not in first._jdf.queryExecution().executedPlan().toString()
+    got = {r.l_id: r.final_detail_amount for r in first.collect()}
+    assert got == {1: Decimal("16.67"), 3: Decimal("16.67"), 4: Decimal("16.66")}
+    # The order's second line comes in a later batch, which may be run again.
+    for _ in range(2):
+        later = order_stream.allocate_batch(pairs.where("l_id = 2"), 1, sums).collect()
+        assert [(r.l_id, r.line_amount, r.final_detail_amount) for r in later] == [(2, Decimal("40.00"), Decimal("16.66"))]
+
+
 def test_first_order_stream_remembers_buyers(spark):
     segments = [
         [(1, "2025-01-01T10:06:00", _env("order_info", "insert", _order(11, 1.0, 1.0, "2025-01-01 10:05:00"), 1)),
