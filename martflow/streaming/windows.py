@@ -8,6 +8,9 @@ window: each micro-batch counts the windows that it touched again and replaces t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,14 +22,21 @@ from martflow.streaming.dau import maybe_compact
 from martflow.streaming.orders import arrival_windows
 
 MEMBER = ["window_start", "is_order", "id", "order_id"]
+ARRIVALS = "arrival_ts timestamp, is_order boolean, id bigint, order_id bigint"
+# Arrivals whose windows one task takes in, so a large batch means more tasks, not larger ones.
+ARRIVALS_A_TASK = 250_000
 
 
-def window_members(messages: DataFrame) -> DataFrame:
-    """(window_start, is_order, id, order_id): the orders and lines of each window; an order names itself."""
+def arrivals(messages: DataFrame) -> DataFrame:
+    """(arrival_ts, is_order, id, order_id) of each message on an order or a line; an order names itself."""
     rows = cdc.table_rows(cdc.parse_envelopes(messages), keep=("arrival_ts",)).where(F.col("table_name").isin("order_info", "order_detail"))
     is_order = F.col("table_name") == "order_info"
     order_id = F.when(is_order, F.col("id")).otherwise(J.whole_number(F.col("data"), "$.order_id"))
-    named = rows.select("arrival_ts", is_order.alias("is_order"), "id", order_id.alias("order_id")).distinct()
+    return rows.select("arrival_ts", is_order.alias("is_order"), "id", order_id.alias("order_id"))
+
+
+def window_members(named: DataFrame) -> DataFrame:
+    """(window_start, is_order, id, order_id): the orders and lines of each window, from `arrivals`."""
     return arrival_windows(named).select(F.col("window.start").alias("window_start"), "is_order", "id", "order_id").distinct()
 
 
@@ -46,14 +56,38 @@ def _tables(spark: SparkSession, root: str) -> tuple[sinks.KeyedTable, sinks.Key
     return sinks.KeyedTable(spark, f"{root}/members", keys=MEMBER), sinks.KeyedTable(spark, f"{root}/windows", keys=["window_start"])
 
 
+@contextmanager
+def _tasks(spark: SparkSession, least: int) -> Iterator[None]:
+    """Within the block, shuffles deal rows to `least` tasks or more, and a task reads few files."""
+    held = {
+        "spark.sql.shuffle.partitions": max(least, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "8m",
+    }
+    before = {name: spark.conf.get(name) for name in held}
+    try:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def arrival_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    members, windows = _tables(batch.sparkSession, root)
-    # The stored value beside the keys says nothing but that the member was there.
-    members.upsert(window_members(batch).withColumn("seen", F.lit(True)), batch_id)
-    touched = members.read(before=batch_id + 1, keys=members.written(batch_id), on=["window_start"])
-    windows.upsert(count_windows(touched), batch_id)
-    for table in (members, windows):
-        maybe_compact(table, batch_id)
+    spark = batch.sparkSession
+    members, windows = _tables(spark, root)
+    # Typed rows are stored before anything is grouped: their number says how many tasks the groups need.
+    stored = f"{root}/arrivals/batch_id={batch_id}"
+    arrivals(batch).write.mode("overwrite").parquet(stored)
+    named = spark.read.schema(ARRIVALS).parquet(stored)
+    with _tasks(spark, named.count() // ARRIVALS_A_TASK):
+        # The stored value beside the keys says nothing but that the member was there.
+        members.upsert(window_members(named).withColumn("seen", F.lit(True)), batch_id)
+        touched = members.read(before=batch_id + 1, keys=members.written(batch_id), on=["window_start"])
+        windows.upsert(count_windows(touched), batch_id)
+        for table in (members, windows):
+            maybe_compact(table, batch_id)
 
 
 def start_arrival_windows(messages: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:

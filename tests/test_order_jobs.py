@@ -147,3 +147,20 @@ def test_a_batch_replaces_its_rows_over_jdbc_in_one_transaction(spark, monkeypat
     assert steps == [
         "overwrite wide_incoming ['id', 'batch_id']", "autocommit False", "DELETE FROM wide WHERE batch_id = 3",
         "INSERT INTO wide (id, batch_id) SELECT id, batch_id FROM wide_incoming", "commit", "close"]
+
+
+def test_large_batches_of_arrivals_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "ARRIVALS_A_TASK", 10, raising=False)
+    joined_up = "spark.sql.adaptive.coalescePartitions.enabled"
+    root = tempfile.mkdtemp(prefix="windows-")
+    line = """concat('{"table":"order_detail","type":"insert","ts":1,"data":{"order_id":1,"id":', id, '}}')"""
+    rows = spark.range(400).selectExpr("id as record_id", "0 as kafka_partition", "timestamp'2025-01-01 10:00:01' as arrival_ts", f"{line} as value")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(joined_up, False)
+    try:
+        windows.arrival_batch(rows, 0, root)
+    finally:
+        spark.conf.unset(joined_up)
+    assert len(spark.read.parquet(f"{root}/members/batch_id=0").inputFiles()) > int(tasks)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == tasks
+    assert {(r.orders, r.lines, r.pairs) for r in windows.arrival_result(spark, root).collect()} == {(0, 400, 0)}
