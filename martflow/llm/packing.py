@@ -26,8 +26,9 @@ from martflow.llm.tables import release_memory, slices, store
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 PLAN = "length long, first long, last long, sequence long, each int, at long"
-# Words whose ids a worker keeps; a full memory is emptied and fills again.
+# Words, and parts of words without punctuation, whose ids a worker keeps; a full memory is emptied and fills again.
 KEPT_WORDS = 250_000
+KEPT_PARTS = 250_000
 LONGEST_KEPT_WORD = 64
 # Up to here, Latin letters have composed forms only and a lower case of their own.
 LATIN_END = "\u0130"
@@ -75,11 +76,13 @@ class WordIds(dict):
         return ids
 
     def forget(self) -> None:
+        """Forgets words.  Their parts, which are fewer and cost more to find, stay for later texts and tasks."""
         self.clear()
-        self.parts.clear()
+        if len(self.parts) > KEPT_PARTS:
+            self.parts.clear()
 
     def encode(self, text: str) -> bytes:
-        if len(self) > KEPT_WORDS:
+        if len(self) > KEPT_WORDS or len(self.parts) > KEPT_PARTS:
             self.forget()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 

@@ -283,3 +283,12 @@ def test_packing_is_gapless_and_tight(spark):
         assert sum(n for _, n in pieces) <= 64
     assert len(places) <= 1.02 * sum(lengths.values()) / 64 + 1
     assert packing.pack_documents(_docs(spark, texts).limit(0), tokenizer("word_bpe_49k.json")).count() == 0
+
+
+def test_parts_of_words_stay_known_when_words_are_forgotten():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = words.encode("alpha beta")
+    words.forget()
+    assert not words
+    words.model = None  # so nothing can be looked up anew
+    assert words.encode("Alpha beta") == ids
