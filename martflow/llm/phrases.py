@@ -8,10 +8,13 @@ and a common prefix is no single task's work.
 A phrase can't occur more often than any part of it.  So counters for longer prefixes
 cover only phrases whose parts were all common enough.  Which ones were is told to the
 workers by bits of fixed number, not by a list that grows with the corpus; a bit set by
-another phrase only costs needless counting, as final counts are made of the words
-themselves.
+another phrase only costs needless counting.
 
-The final stripes hold all that scoring needs: how often a phrase occurs, what extends
+Texts give the spelling of single words only.  A common phrase gets its own from its
+prefix and last word, once for the whole corpus: if each worker spelled the phrases it
+meets, rows would grow with the number of workers times that of common phrases.
+
+The final counts hold all that scoring needs: how often a phrase occurs, what extends
 it, and its parts.
 """
 
@@ -21,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.bits import are_set, bit_numbers, broadcast_bits, received
+from martflow.llm.bits import are_set, bits_of, broadcast_bits, received
 from martflow.llm.tables import slices, store
 from martflow.llm.words import TURNS, letter_table, mixed, number_runs, number_words, text_bytes
 
@@ -34,11 +38,11 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 LETTERS = letter_table([*BREAKS, 0x20, 0x09], lower=True)
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 STRIPES = "lang string, prefix long, word long, n long"
-COUNTED = "lang string, phrase string, n long"
+COUNTED = "lang string, phrase string, word long, number long, n long"
 # Words whose counters a worker merges at a time.
 WORDS_AT_ONCE = 4_000_000
-# Different phrases whose spelling a worker keeps.
-PHRASES_AT_ONCE = 500_000
+# Bytes of spelled words and their counters that a worker merges at a time.
+SPELLED_AT_ONCE = 40_000_000
 NO_LANGUAGE = "und"
 
 
@@ -62,15 +66,60 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
             yield lang, batch.column(1).filter(pa.array(langs == lang))
 
 
-def count_stripes(docs: DataFrame, size: int, common: Broadcast | None = None) -> DataFrame:
+def _spelled(begins: np.ndarray, held: np.ndarray) -> pa.Array:
+    """The words that begin at some bytes, each followed by what stands between it and the next one."""
+    marks = np.append(np.flatnonzero(LETTERS[held] == 0), len(held))
+    # The next word may be another text's and follow without a mark.
+    ends = np.minimum(marks[np.searchsorted(marks, begins)], np.append(begins, len(held))[1:])
+    borders = np.append(np.stack([begins, ends], 1).ravel(), len(held)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), 2 * len(begins), [None, pa.py_buffer(borders), pa.py_buffer(np.ascontiguousarray(held))])
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs per `lang`, with its number and that of the phrase it is; the empty phrase counts all words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[tuple[np.ndarray, np.ndarray, pa.Array]]] = {}
+
+        def merge() -> Iterator[pa.RecordBatch]:
+            for lang, parts in found.items():
+                words, n = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+                order = np.argsort(words)
+                words = words[order]
+                first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+                words, n = words[first], np.add.reduceat(n[order], first)
+                spelled = pc.ascii_lower(pa.concat_arrays([part[2] for part in parts]).take(pa.array(order[first]))).cast(pa.string())
+                whole = pa.RecordBatch.from_arrays(
+                    [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8))), spelled, *map(pa.array, (words.view(np.int64), number_runs(words, 1).view(np.int64), n))],
+                    ["lang", "phrase", "word", "number", "n"],
+                )
+                yield from slices([whole], 50_000)
+            found.clear()
+
+        kept = 0
+        for lang, texts in _by_language(batches):
+            words, begins, _, held = _number(texts)
+            numbers, first, n = np.unique(words, return_index=True, return_counts=True)
+            spelled = pa.concat_arrays([pa.array([""], pa.large_string()), _spelled(begins, held).take(pa.array(2 * first))])
+            found.setdefault(lang, []).append((np.append(np.uint64(0), numbers), np.append(len(words), n), spelled))
+            kept += spelled.nbytes + numbers.nbytes + n.nbytes
+            if kept > SPELLED_AT_ONCE:
+                yield from merge()
+                kept = 0
+        yield from merge()
+
+    return docs.mapInArrow(run, COUNTED).groupBy("lang", "phrase", "word", "number").agg(F.sum("n").alias("n"))
+
+
+def count_stripes(docs: DataFrame, size: int, common: Broadcast) -> DataFrame:
     """How often each word follows each prefix of `size` - 1 words, both as numbers, per `lang`.
 
-    `common`: broadcast bits of the phrases one word shorter that were common; without them all count.
+    `common`: broadcast bits of the phrases one word shorter that were common.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-        bits = received(common) if common else None
+        bits = received(common)
 
         def merge() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
@@ -89,12 +138,10 @@ def count_stripes(docs: DataFrame, size: int, common: Broadcast | None = None) -
         n = 0
         for lang, texts in _by_language(batches):
             words, _, pieces, _ = _number(texts)
-            inside = _runs(words, pieces, size)
-            if bits is not None:
-                known = are_set(bits, number_runs(words, size - 1))
-                inside &= known[:-1] & known[1:]
-            at = np.flatnonzero(inside)
-            held.setdefault(lang, []).append((number_runs(words, size - 1)[at], words[at + size - 1]))
+            prefixes = number_runs(words, size - 1)
+            known = are_set(bits, prefixes)
+            at = np.flatnonzero(_runs(words, pieces, size) & known[:-1] & known[1:])
+            held.setdefault(lang, []).append((prefixes[at], words[at + size - 1]))
             n += len(at)
             if n > WORDS_AT_ONCE:
                 yield from merge()
@@ -104,56 +151,21 @@ def count_stripes(docs: DataFrame, size: int, common: Broadcast | None = None) -
     return docs.mapInArrow(run, STRIPES).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
 
 
-def _bits(stripes: DataFrame, size: int) -> DataFrame:
-    """The `bit` of each phrase of `size` words in stripes; of one word, for both words of a pair."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefix, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            runs = prefix + word * TURNS[size - 1] if size > 1 else np.append(prefix, word * TURNS[0])
-            yield pa.RecordBatch.from_arrays([pa.array(bit_numbers(runs))], ["bit"])
-
-    return stripes.select("prefix", "word").mapInArrow(run, "bit long")
-
+def spell(stripes: DataFrame, size: int, prefixes: DataFrame, words: DataFrame) -> DataFrame:
+    """Phrases of `size` words in stripes, spelled, with their number: lang, phrase, number, n.
 
-def count_common(docs: DataFrame, longest: int, common: Broadcast) -> DataFrame:
-    """How often phrases of up to `longest` words occur whose bits are set, spelled; the empty phrase counts all words."""
+    `prefixes`: the same of all common phrases one word shorter; `words`: common words from `count_words`.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = received(common)
-        counts: dict[str, dict[int, int]] = {}
-        spelled: dict[int, bytes] = {0: b""}
-
-        def merge() -> Iterator[pa.RecordBatch]:
-            for lang, found in counts.items():
-                whole = pa.RecordBatch.from_pydict({
-                    "lang": [lang] * len(found), "phrase": pa.array([spelled[x] for x in found], pa.binary()).cast(pa.string()), "n": list(found.values()),
-                })
-                yield from slices([whole], 50_000)
-            counts.clear()
-            spelled.clear()
-            spelled[0] = b""
-
-        for lang, texts in _by_language(batches):
-            words, begins, pieces, held = _number(texts)
-            mine = counts.setdefault(lang, {})
-            mine[0] = mine.get(0, 0) + len(words)
-            for size in range(1, longest + 1):
-                runs = number_runs(words, size)
-                at = np.flatnonzero(_runs(words, pieces, size) & are_set(bits, runs))
-                numbers, first, n = np.unique(runs[at], return_index=True, return_counts=True)
-                for number, where, times in zip(numbers.tolist(), at[first].tolist(), n.tolist()):
-                    mine[number] = mine.get(number, 0) + times
-                    if number not in spelled:
-                        last = begins[where + size - 1]
-                        end = begins[where + size] if where + size < len(begins) else len(held)
-                        end = last + int(np.argmax(np.append(LETTERS[held[last:end]], 0) == 0))
-                        spelled[number] = b" ".join(held[begins[where] : end].tobytes().lower().split())
-            if len(spelled) > PHRASES_AT_ONCE:
-                yield from merge()
-        yield from merge()
+        for batch in batches:
+            prefix, word = (batch[x].to_numpy().view(np.uint64) for x in ("prefix", "word"))
+            yield batch.append_column("number", pa.array((prefix + word * TURNS[size - 1]).view(np.int64)))
 
-    return docs.mapInArrow(run, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    numbered = stripes.mapInArrow(run, f"{STRIPES}, number long")
+    heads = prefixes.select("lang", F.col("number").alias("prefix"), F.col("phrase").alias("head"))
+    lasts = words.select("lang", "word", F.col("phrase").alias("last"))
+    return numbered.join(heads, ["lang", "prefix"]).join(lasts, ["lang", "word"]).select("lang", F.concat_ws(" ", "head", "last").alias("phrase"), "number", "n")
 
 
 def score_phrases(counted: DataFrame, least: int, subsumed: int) -> DataFrame:
@@ -187,12 +199,13 @@ def mine_phrases(docs: DataFrame, least: int = 100, subsumed: int = 100, longest
     `und`; null and empty texts have no words, and repeated rows count as often as they occur.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), text)
-    common = every = None
+    words = store(count_words(docs).where((F.col("phrase") == "") | (F.col("n") >= least)), "words")
+    counted, words = words.select("lang", "phrase", "n"), words.where("phrase != ''")
+    common = words
     for size in range(2, longest + 1):
-        stripes = store(count_stripes(docs, size, common).where(F.col("n") >= least), "stripes")
-        common = broadcast_bits(_bits(stripes, size))
-        every = (_bits(stripes, 1) if every is None else every).unionByName(_bits(stripes, size))
-    counted = store(count_common(docs, longest, broadcast_bits(every)), "phrase_counts")
+        stripes = count_stripes(docs, size, broadcast_bits(bits_of(common.select("number")))).where(F.col("n") >= least)
+        common = store(spell(stripes, size, common, words), "phrases")
+        counted = counted.unionByName(common.select("lang", "phrase", "n"))
     order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
     ranked = score_phrases(counted, least, subsumed).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

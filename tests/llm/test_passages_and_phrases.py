@@ -97,6 +97,26 @@ def test_phrases_are_those_of_a_full_count(spark):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_workers_spell_no_more_rows_when_more_phrases_are_common(spark, monkeypatch):
+    docs = _docs(spark, [" ".join(f"w{i}" for i in range(200))] * 60).repartition(4)
+    plain, spelling = type(docs).mapInArrow, []
+
+    def watched(self, func, schema, *more):
+        made = plain(self, func, schema, *more)
+        if "text" in self.columns and "phrase" in made.columns:
+            spelling.append(made)
+        return made
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    rows = []
+    for least, found in ((1000, 0), (10, 3)):
+        spelling.clear()
+        assert phrases.mine_phrases(docs, least=least, top=1).count() == found
+        rows.append(sum(made.count() for made in spelling))
+    # Three languages in four tasks, each with 200 words and their total.
+    assert 0 < rows[0] == rows[1] <= 3 * 4 * 201
+
+
 def _plain_cuts(rows, window):
     first, out = {}, []
     for i, text in rows:
